@@ -19,26 +19,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def ordinal(df: DataFrame, order: list[str], chunk_cols: list[Column | str],
-            name: str = "ord") -> DataFrame:
-    """Number rows 1..N in ``order`` without a single-partition window.
+def ordinal(df: DataFrame, order: list[Column | str], chunk_cols: list[Column | str],
+            name: str = "ord", partition: list[str] = ()) -> DataFrame:
+    """Number rows 1..N in ``order`` (per ``partition`` when given) without
+    sorting a whole partition in one task.
 
     Rows are grouped into chunks (``chunk_cols``, which must be monotone in
-    ``order``); a chunk's row count is aggregated, the running offset over
-    the small chunk table is computed, and each row gets its offset plus its
-    position inside the chunk."""
+    ``order``, such as a page or a block of line numbers); the chunk sizes
+    are aggregated, a running offset is computed over that much smaller
+    chunk table, and each row gets its chunk's offset plus its position
+    inside the chunk. A hot key is thereby spread over its chunks."""
     keyed = df.withColumns({f"_c{i}": (F.col(c) if isinstance(c, str) else c)
                             for i, c in enumerate(chunk_cols)})
     ckeys = [f"_c{i}" for i in range(len(chunk_cols))]
-    counts = keyed.groupBy(*ckeys).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per chunk: small by construction (rows / chunk size).
-    offsets = counts.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy(*ckeys).rowsBetween(
-            Window.unboundedPreceding, -1))).fillna(0, ["_off"]).drop("_n")
-    within = Window.partitionBy(*ckeys).orderBy(*order)
-    return (keyed.join(F.broadcast(offsets), ckeys)
+    part = list(partition)
+    counts = keyed.groupBy(*part, *ckeys).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*part) if part else Window.partitionBy()
+    offsets = (counts.withColumn("_off", F.sum("_n").over(
+        w.orderBy(*ckeys).rowsBetween(Window.unboundedPreceding, -1)))
+        .fillna(0, ["_off"]).drop("_n"))
+    offsets = offsets.select(*[F.col(k).alias(f"_o{k}") for k in part + ckeys], "_off")
+    cond = [keyed[k].eqNullSafe(offsets[f"_o{k}"]) for k in part + ckeys]
+    within = Window.partitionBy(*part, *ckeys).orderBy(*order)
+    return (keyed.join(offsets, cond)
             .withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("bigint"))
-            .drop("_off", *ckeys))
+            .drop("_off", *ckeys, *[f"_o{k}" for k in part + ckeys]))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
