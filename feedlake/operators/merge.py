@@ -40,10 +40,11 @@ def upsert_rows(target: DataFrame, writes: DataFrame, supplied: list[str], key:
     """Last write (largest capture_id) wins for every supplied column,
     nulls included; other columns and ``add_ts`` stay. New keys become one
     row with ``add_ts`` from their first write."""
-    per_key = writes.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    per_key = writes.groupBy(*keys).agg(
         F.max_by(F.struct(*supplied), F.col("capture_id")).alias("_last"),
         F.min_by(F.col("_at"), F.col("capture_id")).alias("_first_at"))
-    return _apply_writes(target, per_key, supplied, key, platform)
+    return _apply_writes(target, per_key, supplied, keys, platform)
 
 
 def upsert_guarded(target: DataFrame, writes: DataFrame, supplied: list[str], key: str = "post_id",
@@ -63,18 +64,19 @@ def _apply_writes(target: DataFrame, per_key: DataFrame, supplied: list[str], ke
                   platform: str | None, insert_if=None) -> DataFrame:
     """Join one write per key (``_last``, ``_first_at``) to the target:
     matched rows take the supplied columns, unmatched keys are inserted."""
-    t = target.join(per_key, key, "left")
+    keys = [key] if isinstance(key, str) else list(key)
+    t = target.join(per_key, keys, "left")
     cols = [F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c)
             if c in supplied else F.col(c) for c in target.columns]
     updated = t.select(*cols)
-    new = per_key.join(target.select(key).distinct(), key, "left_anti")
+    new = per_key.join(target.select(*keys).distinct(), keys, "left_anti")
     if insert_if is not None:
         new = new.where(insert_if)
     types = dict(target.dtypes)
     new_cols = []
     for c in target.columns:
-        if c == key:
-            new_cols.append(F.col(key))
+        if c in keys:
+            new_cols.append(F.col(c))
         elif c in supplied:
             new_cols.append(F.col(f"_last.{c}").cast(types[c]).alias(c))
         elif c == "add_ts":
