@@ -90,6 +90,52 @@ def upsert_columns(spark: SparkSession, root: str) -> DataFrame:
     return merge.upsert_columns(target, merge.xhs_detail_writes(t.captures), merge.XHS_MUTABLE, platform="xhs")
 
 
+# ---- DuckDB statements of the same results (used by the tests) -------------
+
+_SECONDS = "(CASE WHEN create_time > 1000000000000 THEN create_time // 1000 ELSE create_time END)"
+_DIGITS = "coalesce(try_cast(regexp_extract({c}, '[0-9]+') AS BIGINT), 0)"
+
+FIND_CAMPING_GEAR_POSTS_SQL = "SELECT * FROM note_store WHERE platform = 'dy' AND source_keyword = '露营装备'"
+
+PUBLISHED_MARCH_5_TO_6_SQL = (f"SELECT post_id, platform, create_time FROM note_store "
+                              f"WHERE {_SECONDS} BETWEEN 1709568000 AND 1709740799")
+
+PUBLISHED_WEEK_BEFORE_APRIL_15_SQL = (f"SELECT post_id, platform, create_time FROM note_store "
+                                      f"WHERE {_SECONDS} BETWEEN 1713110400 - 604800 AND 1713110400")
+
+PARSE_COUNTS_SQL = ("SELECT post_id, platform, liked_count, " + _DIGITS.format(c="liked_count") + " AS likes, "
+                    "comment_count, " + _DIGITS.format(c="comment_count") + " AS comments, "
+                    "share_count, " + _DIGITS.format(c="share_count") + " AS shares FROM note_store")
+
+PREVIEW_SQL = ("SELECT post_id, platform, title, add_ts, (SELECT count(*) FROM note_store) AS total "
+               "FROM note_store ORDER BY add_ts, platform, post_id, last_modify_ts LIMIT 100")
+
+COMMENTS_OF_CAMPING_GEAR_POSTS_SQL = (
+    "SELECT comment_id, platform, post_id, content FROM comment_store c WHERE EXISTS ("
+    "SELECT 1 FROM note_store n WHERE n.source_keyword = '露营装备' AND n.platform = c.platform "
+    "AND n.post_id = c.post_id)")
+
+COMMENT_DATES_SQL = (
+    "SELECT comment_id, platform, create_time, "
+    f"coalesce(strftime(make_timestamp(({_SECONDS} + 28800) * 1000000), '%Y-%m-%d'), '') AS date, "
+    f"coalesce(strftime(make_timestamp(({_SECONDS} + 28800) * 1000000), '%Y-%m-%d %H:%M:%S'), '') AS date_time "
+    "FROM comment_store")
+
+UNIFIED_COMMENTS_SQL = (
+    "SELECT platform, comment_id, post_id, CASE WHEN parent_comment_id IS NULL OR parent_comment_id IN ('', '0') "
+    "OR parent_comment_id = comment_id THEN NULL ELSE parent_comment_id END AS parent_comment_id, "
+    f"user_id AS author_id, content, make_timestamp({_SECONDS} * 1000000) AS created_at, "
+    + _DIGITS.format(c="like_count") + " AS likes, " + _DIGITS.format(c="sub_comment_count") + " AS replies, "
+    "ip_location FROM comment_store")
+
+_STRICT = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN try_cast(trim({c}) AS BIGINT) END")
+
+CONFORMED_POSTS_SQL = (
+    "SELECT post_id, platform, title, " + _STRICT.format(c="liked_count") + " AS liked_count, "
+    + _STRICT.format(c="comment_count") + " AS comment_count, " + _STRICT.format(c="share_count")
+    + " AS share_count, CAST(NULL AS BIGINT) AS collected_count, add_ts, last_modify_ts FROM note_store")
+
+
 def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     docs = merge.row_documents(t.note_store.where(F.col("platform") == "xhs"), "post_id", "last_modify_ts")
