@@ -17,13 +17,15 @@ from feedlake.sources import sinks
 from feedlake.sources.captures import classify
 from feedlake.sources.tables import Tables
 
-NOTE_STORE_FROM_POSTS = {
-    "post_id": F.col("post_id"), "platform": F.col("platform"), "user_id": F.col("author_id"),
-    "nickname": F.lit(None).cast("string"), "title": F.col("title"), "desc": F.col("text"),
-    "create_time": F.unix_seconds(F.col("created_at")), "liked_count": F.col("likes").cast("string"),
-    "comment_count": F.col("comments").cast("string"), "share_count": F.col("shares").cast("string"),
-    "ip_location": F.col("ip_location"), "note_url": F.col("url"), "source_keyword": F.col("source_keyword"),
-}
+def note_store_columns() -> dict:
+    """Stored post table columns from unified posts."""
+    return {
+        "post_id": F.col("post_id"), "platform": F.col("platform"), "user_id": F.col("author_id"),
+        "nickname": F.lit(None).cast("string"), "title": F.col("title"), "desc": F.col("text"),
+        "create_time": F.unix_seconds(F.col("created_at")), "liked_count": F.col("likes").cast("string"),
+        "comment_count": F.col("comments").cast("string"), "share_count": F.col("shares").cast("string"),
+        "ip_location": F.col("ip_location"), "note_url": F.col("url"), "source_keyword": F.col("source_keyword"),
+    }
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -48,10 +50,11 @@ def search_crawl_store(spark: SparkSession, root: str) -> DataFrame:
     return search_found(t.captures, t.note_store)
 
 
-def posts_as_stored(posts: DataFrame, captured_at: DataFrame | None = None) -> DataFrame:
+def posts_as_stored(posts: DataFrame) -> DataFrame:
     """Unified posts in the stored post table's columns, with a write
     order (``capture_id``) and time (``_at``) for upserts."""
-    return posts.select(*[c.alias(n) for n, c in NOTE_STORE_FROM_POSTS.items()], "capture_id", "_at")
+    return posts.select(*[c.alias(n) for n, c in note_store_columns().items()], "capture_id", "_at",
+                        F.col("_at").alias("last_modify_ts"))
 
 
 def run_search_crawl(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -66,9 +69,8 @@ def run_search_crawl(spark: SparkSession, root: str, out: str) -> DataFrame:
                                                     ["platform", "post_id"], "left_semi")
     sinks.write_jsonl(posts.withColumn("mode", F.lit("search")).drop("capture_id", "_at"),
                       f"{out}/posts_jsonl", ts="created_at")
-    stored = merge.upsert_rows(t.note_store, posts_as_stored(posts), [c for c in NOTE_STORE_FROM_POSTS
-                                                                      if c not in ("post_id", "platform")],
-                               key=["platform", "post_id"])
+    supplied = [c for c in note_store_columns() if c not in ("post_id", "platform")] + ["last_modify_ts"]
+    stored = merge.upsert_rows(t.note_store, posts_as_stored(posts), supplied, key=["platform", "post_id"])
     sinks.write_version(stored, f"{out}/note_store")
     return found
 
@@ -132,13 +134,15 @@ def creator_crawl_store(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- comments ---------------------------------------------------------------------------------------
 
-COMMENT_STORE_FROM_UNIFIED = {
-    "comment_id": F.col("comment_id"), "platform": F.col("platform"), "post_id": F.col("post_id"),
-    "parent_comment_id": F.col("parent_comment_id"), "user_id": F.col("author_id"),
-    "nickname": F.lit(None).cast("string"), "content": F.col("content"),
-    "create_time": F.unix_seconds(F.col("created_at")), "like_count": F.col("likes").cast("string"),
-    "sub_comment_count": F.col("replies").cast("string"), "ip_location": F.col("ip_location"),
-}
+def comment_store_columns() -> dict:
+    """Stored comment table columns from unified comments."""
+    return {
+        "comment_id": F.col("comment_id"), "platform": F.col("platform"), "post_id": F.col("post_id"),
+        "parent_comment_id": F.col("parent_comment_id"), "user_id": F.col("author_id"),
+        "nickname": F.lit(None).cast("string"), "content": F.col("content"),
+        "create_time": F.unix_seconds(F.col("created_at")), "like_count": F.col("likes").cast("string"),
+        "sub_comment_count": F.col("replies").cast("string"), "ip_location": F.col("ip_location"),
+    }
 
 
 def collected_comments(captures: DataFrame, posts: DataFrame, budget: int = 500) -> DataFrame:
@@ -172,7 +176,8 @@ def comment_crawl_store(spark: SparkSession, root: str) -> DataFrame:
     comment table by (platform, comment_id); returns the new table."""
     t = Tables(spark, root)
     got = collected_comments(t.captures, t.note_store)
-    writes = got.select(*[c.alias(n) for n, c in COMMENT_STORE_FROM_UNIFIED.items()], "capture_id", "_at",
+    cols = comment_store_columns()
+    writes = got.select(*[c.alias(n) for n, c in cols.items()], "capture_id", "_at",
                         F.col("_at").alias("last_modify_ts"))
-    supplied = [n for n in COMMENT_STORE_FROM_UNIFIED if n not in ("comment_id", "platform")] + ["last_modify_ts"]
+    supplied = [n for n in cols if n not in ("comment_id", "platform")] + ["last_modify_ts"]
     return merge.upsert_rows(t.comment_store, writes, supplied, key=["platform", "comment_id"])
