@@ -10,8 +10,9 @@ from collections import Counter
 import pytest
 
 import brute
+import brute_more
 from compare import _norm, diff, rows_of_spark
-from feedlake.plans import captured, selection
+from feedlake.plans import captured, exports, selection, stored_posts, streams
 
 CASES = {
     "unwrap_responses": (captured.unwrap_responses, brute.unwrap_responses),
@@ -29,6 +30,32 @@ CASES = {
 }
 
 
+CASES.update({
+    "new_records": (selection.new_records, brute_more.new_records),
+    "page_range": (selection.page_range, brute_more.page_range),
+    "owner_feed": (selection.owner_feed, brute_more.owner_feed),
+    "thread_budget": (selection.thread_budget, brute_more.thread_budget),
+    "attach_replies": (selection.attach_replies, brute_more.attach_replies),
+    "cap_per_parent": (captured.cap_per_parent, brute_more.cap_per_parent),
+    "follow_graph_build": (captured.follow_graph_build, brute_more.follow_graph_build),
+    "daily_quota": (selection.daily_quota, brute_more.daily_quota),
+    "select_posts": (selection.select_posts, brute_more.select_posts),
+    "resolve_short_links": (selection.resolve_short_links, brute_more.resolve_short_links),
+    "require_keys": (exports.require_keys, brute_more.require_keys),
+    "export_comments_csv": (exports.export_comments_csv, brute_more.export_comments_csv),
+    "merge_report": (exports.merge_report, brute_more.merge_report),
+    "renumber_ids": (exports.renumber_ids, brute_more.renumber_ids),
+    "dataset_inventory": (exports.dataset_inventory, brute_more.dataset_inventory),
+    "dataset_stats": (exports.dataset_stats, brute_more.dataset_stats),
+    "media_urls": (captured.media_urls, brute_more.media_urls),
+    "stream_log_levels": (streams.stream_log_levels, brute_more.stream_log_levels),
+    "stream_new_records": (streams.stream_new_records, brute_more.stream_new_records),
+    "stream_upsert": (streams.stream_upsert, brute_more.stream_upsert),
+    "stream_cap_per_parent": (streams.stream_cap_per_parent, brute_more.stream_cap_per_parent),
+    "rank_comments": (stored_posts.rank_comments, brute_more.rank_comments),
+})
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
@@ -40,3 +67,14 @@ def test_matches_plain_python(spark, folder, name):
     got = rows_of_spark(job(spark, folder))
     want = Counter(tuple(_norm(v) for v in r) for r in statement(folder))
     assert got == want, diff(got, want)
+
+
+def _open_record_keys(rows):
+    return Counter(tuple("record" if isinstance(v, str) and v.startswith("record:") else v for v in r)
+                   for r in rows)
+
+
+def test_merge_order(spark, folder):
+    got = _open_record_keys(tuple(_norm(v) for v in r) for r in exports.merge_comment_exports(spark, folder).collect())
+    want = _open_record_keys(brute_more.merge_comment_exports_without_record_keys(folder))
+    assert got == want, diff(got, want)
