@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.refs import creator_ref
 from feedlake.operators import bili, dy, ks, merge, search, selection, threads, unify, wb, xhs, zhihu
 from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
+from feedlake.session import cut_lineage
 from feedlake.sources import sinks
 from feedlake.sources.captures import classify
 from feedlake.sources.tables import Tables
@@ -154,8 +155,10 @@ def collected_comments(captures: DataFrame, posts: DataFrame, budget: int = 500)
     meta = captures.select("capture_id", "page_no", F.unix_millis("captured_at").alias("_at")) \
         .dropDuplicates(["capture_id"])
     frames = [unify.comments(f(captures), p, unify.COMMENT_MAPS[p]) for p, f in sources.items()]
-    c = unify.union_all(frames).join(meta, "capture_id").join(
-        posts.select("platform", "post_id").distinct(), ["platform", "post_id"], "left_semi")
+    # Normalised once and stored: the comments feed the root ranking, the
+    # kept roots and the replies below.
+    c = cut_lineage(unify.union_all(frames).join(meta, "capture_id").join(
+        posts.select("platform", "post_id").distinct(), ["platform", "post_id"], "left_semi"))
     roots = c.where(F.col("parent_comment_id").isNull())
     first = earliest_per_key(roots.select("platform", "post_id", "comment_id", "page_no", "capture_id"),
                              ["platform", "post_id", "comment_id"], ["page_no", "capture_id"])

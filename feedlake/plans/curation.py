@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from feedlake.operators import curate
 from feedlake.operators.common import ordinal
 from feedlake.plans.exports import CURATION_FIELDS, CURATION_SCHEMA, LINE_CHUNK, export_date, merged_records
+from feedlake.session import cut_lineage
 from feedlake.sources.tables import Tables
 
 
-def curated_comments(lines: DataFrame, region_map: DataFrame) -> DataFrame:
-    """Curated rows in merge order with region, advert tags and new ids."""
+def tagged_comments(lines: DataFrame, region_map: DataFrame) -> DataFrame:
+    """Curated rows in merge order (``ord``) with region and advert tags."""
     merged = merged_records(lines)
     f = F.from_json("rec", CURATION_SCHEMA)
     rows = merged.select("ord", *[F.coalesce(f[c], F.lit("")).alias(c) for c in CURATION_FIELDS]) \
@@ -25,9 +26,17 @@ def curated_comments(lines: DataFrame, region_map: DataFrame) -> DataFrame:
     rows = rows.withColumn("content", F.col("clean")).drop("clean")
     kept = curate.split_by_location(rows, region_map).where(F.col("side") == "kept").drop("side", "unknown")
     regioned = curate.attach_region(kept, region_map)
-    first = curate.dedupe_content(regioned, keys=("aweme_id", "content"), order=("ord",))
-    deduped = regioned.join(first.select("ord"), "ord", "left_semi")
-    tagged = curate.tag_ads(deduped)
+    # First row per (post, text) in merge order, carried whole by the aggregate.
+    others = [c for c in regioned.columns if c not in ("ord", "aweme_id", "content")]
+    deduped = (regioned.groupBy("aweme_id", "content").agg(F.min(F.struct("ord", *others)).alias("_f"))
+               .select("_f.ord", "aweme_id", "content", *[F.col(f"_f.{c}") for c in others]))
+    return curate.tag_ads(deduped)
+
+
+def curated_comments(lines: DataFrame, region_map: DataFrame) -> DataFrame:
+    """Curated rows in merge order with region, advert tags and new ids
+    (1..N in merge order, zero-padded to the digits of N)."""
+    tagged = cut_lineage(tagged_comments(lines, region_map))
     numbered = ordinal(tagged, ["ord"], [F.floor(F.col("ord") / LINE_CHUNK)], "_n")
     total = numbered.agg(F.count(F.lit(1)).alias("_total"))
     width = F.length(F.col("_total").cast("string"))
@@ -47,6 +56,6 @@ def region_advert_summary(spark: SparkSession, root: str) -> DataFrame:
     """Real comments per region after the full curation, and how many of
     them are adverts."""
     t = Tables(spark, root)
-    c = curated_comments(t.export_lines, t.region_map)
+    c = tagged_comments(t.export_lines, t.region_map)
     return c.groupBy("region").agg(F.count(F.lit(1)).alias("comments"),
                                    F.count_if("is_ad_promo").alias("adverts"))

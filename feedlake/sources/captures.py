@@ -67,9 +67,13 @@ def parsed(captures: DataFrame, schema: str, name: str = "p") -> DataFrame:
 
 
 def explode_items(df: DataFrame, items: Column, name: str = "it") -> DataFrame:
-    """One row per array element with its position ``pos`` (from 0)."""
-    return df.select("*", F.posexplode(items).alias("pos", name)).withColumn(
-        "pos", F.col("pos").cast("int"))
+    """One row per array element with its position ``pos`` (from 0).
+
+    The outer form is used so the optimizer does not infer a "non-empty
+    array" filter from the generator and push a second parse of the body
+    below a repartition; empty arrays are dropped right after."""
+    return (df.select("*", F.posexplode_outer(items).alias("pos", name))
+            .where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int")))
 
 
 def audit_ms(col: str = "captured_at") -> Column:
