@@ -11,8 +11,9 @@ import pytest
 
 import brute
 import brute_more
+import brute_records
 from compare import _norm, diff, rows_of_spark
-from feedlake.plans import captured, exports, selection, stored_posts, streams
+from feedlake.plans import captured, exports, selection, stored_posts, streams, words_media
 
 CASES = {
     "unwrap_responses": (captured.unwrap_responses, brute.unwrap_responses),
@@ -56,6 +57,30 @@ CASES.update({
 })
 
 
+CASES.update({
+    "xhs_notes": (captured.xhs_notes, brute_records.xhs_notes),
+    "xhs_comments": (captured.xhs_comments, brute_records.xhs_comments),
+    "dy_creators": (captured.dy_creators, brute_records.dy_creators),
+    "ks_videos": (captured.ks_videos, brute_records.ks_videos),
+    "ks_creators": (captured.ks_creators, brute_records.ks_creators),
+    "bili_videos": (captured.bili_videos, brute_records.bili_videos),
+    "bili_creators": (captured.bili_creators, brute_records.bili_creators),
+    "bili_dynamics": (captured.bili_dynamics, brute_records.bili_dynamics),
+    "wb_notes": (captured.wb_notes, brute_records.wb_notes),
+    "wb_creators": (captured.wb_creators, brute_records.wb_creators),
+    "parse_offset_times": (captured.parse_offset_times, brute_records.parse_offset_times),
+    "zhihu_contents": (captured.zhihu_contents, brute_records.zhihu_contents),
+    "parse_creator_refs": (selection.parse_creator_refs, brute_records.parse_creator_refs),
+    "url_params": (selection.url_params, brute_records.url_params),
+    "upsert_rows": (stored_posts.upsert_rows, brute_records.upsert_rows),
+    "upsert_columns": (stored_posts.upsert_columns, brute_records.upsert_columns),
+    "upsert_guarded": (stored_posts.upsert_guarded, brute_records.upsert_guarded),
+    "keyword_search": (stored_posts.keyword_search, brute_records.keyword_search),
+    "media_catalog_store": (words_media.media_catalog_store, brute_records.media_catalog_store),
+    "media_manifest": (words_media.media_manifest, brute_records.media_manifest),
+})
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
@@ -74,6 +99,18 @@ def _open_record_keys(rows):
                    for r in rows)
 
 
+def test_jdbc_round_trip_keeps_newest_row(spark, folder):
+    got = words_media.jdbc_store_roundtrip(spark, folder).collect()
+    keys = Counter((r["platform"], r["comment_id"]) for r in got)
+    assert max(keys.values()) == 1
+    want = Counter(tuple(_norm(v) for v in r) for r in brute_records.jdbc_store_roundtrip_untied(folder))
+    untied = {(r[1], r[0]) for r in want}
+    got_untied = Counter(tuple(_norm(v) for v in r) for r in got if (r["platform"], r["comment_id"]) in untied)
+    assert got_untied == want, diff(got_untied, want)
+    stored = {(r["platform"], r["comment_id"]) for r in brute.table(folder, "comment_store")}
+    assert set(keys) == stored
+
+
 def test_merge_order(spark, folder):
     got = _open_record_keys(tuple(_norm(v) for v in r) for r in exports.merge_comment_exports(spark, folder).collect())
     want = _open_record_keys(brute_more.merge_comment_exports_without_record_keys(folder))
