@@ -136,6 +136,14 @@ CONFORMED_POSTS_SQL = (
     + " AS share_count, CAST(NULL AS BIGINT) AS collected_count, add_ts, last_modify_ts FROM note_store")
 
 
+PAGE_TEXT_SQL = (
+    "SELECT page_id, regexp_replace(regexp_replace(regexp_replace(regexp_replace(html, "
+    "'(?s)<script[^>]*>.*?</script>', '', 'g'), '(?s)<style[^>]*>.*?</style>', '', 'g'), '<[^>]+>', '', 'g'), "
+    "'^[\\t\\n\\x{0b}\\f\\r \\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}"
+    "\\x{205f}\\x{3000}]+|[\\t\\n\\x{0b}\\f\\r \\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}"
+    "\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g') AS text FROM page_captures")
+
+
 def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     docs = merge.row_documents(t.note_store.where(F.col("platform") == "xhs"), "post_id", "last_modify_ts")

@@ -499,6 +499,20 @@ def stream_cap_per_parent(folder, n=500):
     return rows
 
 
+def search_crawl_store(folder):
+    stored = {(r["platform"], r["post_id"]) for r in table(folder, "note_store")}
+    first = {}
+    for r, d in successful(folder, kinds=["search_page"]):
+        if r["mode"] != "search":
+            continue
+        for pid in search_hit_ids(r["platform"], d):
+            if pid is None:
+                continue
+            key = (r["platform"], r["source_keyword"], txt(pid))
+            first[key] = min(first.get(key, r["capture_id"]), r["capture_id"])
+    return [(p, kw, pid, (p, pid) not in stored, cid) for (p, kw, pid), cid in first.items()]
+
+
 def rank_comments(folder, n=10):
     latest = {}
     for r in table(folder, "comment_store"):

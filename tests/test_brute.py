@@ -13,7 +13,7 @@ import brute
 import brute_more
 import brute_records
 from compare import _norm, diff, rows_of_spark
-from feedlake.plans import captured, exports, selection, stored_posts, streams, words_media
+from feedlake.plans import captured, crawl, exports, selection, stored_posts, streams, words_media
 
 CASES = {
     "unwrap_responses": (captured.unwrap_responses, brute.unwrap_responses),
@@ -54,6 +54,7 @@ CASES.update({
     "stream_upsert": (streams.stream_upsert, brute_more.stream_upsert),
     "stream_cap_per_parent": (streams.stream_cap_per_parent, brute_more.stream_cap_per_parent),
     "rank_comments": (stored_posts.rank_comments, brute_more.rank_comments),
+    "search_crawl_store": (crawl.search_crawl_store, brute_more.search_crawl_store),
 })
 
 

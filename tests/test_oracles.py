@@ -35,6 +35,7 @@ CASES = {
     "format_epochs": (sp.format_epochs, sp.COMMENT_DATES_SQL),
     "unify_platforms": (sp.unify_platforms, sp.UNIFIED_COMMENTS_SQL),
     "conform_table": (sp.conform_table, sp.CONFORMED_POSTS_SQL),
+    "html_to_text": (sp.html_to_text, sp.PAGE_TEXT_SQL),
 }
 
 
