@@ -9,14 +9,14 @@ import os
 import re
 
 import pandas as pd
+import pyarrow.parquet as pq
 
 CN = dt.timezone(dt.timedelta(hours=8))
 
 
 def table(folder: str, name: str) -> list[dict]:
-    df = pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
-    df = df.astype(object).where(df.notna(), None)
-    return df.to_dict("records")
+    """Rows as dicts of plain Python values (nullable integers stay ints)."""
+    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
 def loads(text):

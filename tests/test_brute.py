@@ -11,6 +11,7 @@ import pytest
 
 import brute
 import brute_more
+import brute_pages
 import brute_records
 from compare import _norm, diff, rows_of_spark
 from feedlake.plans import captured, crawl, exports, selection, stored_posts, streams, words_media
@@ -55,6 +56,13 @@ CASES.update({
     "stream_cap_per_parent": (streams.stream_cap_per_parent, brute_more.stream_cap_per_parent),
     "rank_comments": (stored_posts.rank_comments, brute_more.rank_comments),
     "search_crawl_store": (crawl.search_crawl_store, brute_more.search_crawl_store),
+    "xhs_page_state": (captured.xhs_page_state, brute_pages.xhs_page_notes),
+    "xhs_creators": (captured.xhs_creators, brute_pages.xhs_creators),
+    "wb_page_state": (captured.wb_page_state, brute_pages.wb_page_state),
+    "zhihu_page_contents": (captured.zhihu_page_contents, brute_pages.zhihu_page_contents),
+    "hydrate_hits": (selection.hydrate_hits, brute_pages.hydrate_hits),
+    "expand_long_text": (selection.expand_long_text, brute_pages.expand_long_text),
+    "upsert_documents": (stored_posts.upsert_documents, brute_pages.upsert_documents),
 })
 
 
