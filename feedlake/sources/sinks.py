@@ -25,8 +25,15 @@ def write_jsonl(df: DataFrame, out: str, ts: str | None = None,
     """Append JSON lines under ``platform=/mode=/dt=``; non-ASCII stays
     unescaped and null fields are written."""
     d = _with_day(df, ts)
-    (d.write.mode("append").option("ignoreNullFields", "false")
-     .partitionBy(*[p for p in partition if p in d.columns]).json(out))
+    keys = [p for p in partition if p in d.columns]
+    (_rebalanced(d, keys).write.mode("append").option("ignoreNullFields", "false")
+     .partitionBy(*keys).json(out))
+
+
+def _rebalanced(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Group rows by output partition so each gets few files; adaptive
+    execution splits a hot partition and merges small ones."""
+    return df.hint("rebalance", *keys) if keys else df
 
 
 def write_csv(df: DataFrame, out: str, ts: str | None = None,
@@ -34,9 +41,10 @@ def write_csv(df: DataFrame, out: str, ts: str | None = None,
     """Append headed CSV files (one header per file), quotes escaped by
     doubling, white space kept."""
     d = _with_day(df, ts)
-    (d.write.mode("append").option("header", "true").option("escape", '"')
+    keys = [p for p in partition if p in d.columns]
+    (_rebalanced(d, keys).write.mode("append").option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .partitionBy(*[p for p in partition if p in d.columns]).csv(out))
+     .partitionBy(*keys).csv(out))
 
 
 def write_json_array(df: DataFrame, out: str, order: str, ts: str | None = None) -> None:

@@ -227,16 +227,20 @@ def stream_capture_ingest(spark: SparkSession, captures_path: str, root_out: str
     records and append them to ``entity/platform/dt`` partitions."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds three record kinds; read it once.
+        batch = batch.persist()
         parts = {"post": unify.all_posts(batch), "comment": unify.all_comments(batch),
                  "creator": unify.all_creators(batch)}
         for entity, df in parts.items():
             day = (F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit("unknown"))
                    if "created_at" in df.columns else F.lit("unknown"))
-            # Partitions carry the batch id, so a replayed batch replaces
-            # exactly what it wrote before.
-            (df.withColumn("dt", day).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id", "platform", "dt").parquet(f"{root_out}/{entity}"))
+            # Each batch owns one folder, so a replayed batch replaces exactly
+            # what it wrote before. Rows are rebalanced by day partition so
+            # each partition gets few files (a hot day is split by AQE).
+            (df.withColumn("dt", day).hint("rebalance", "platform", "dt")
+             .write.mode("overwrite").partitionBy("platform", "dt")
+             .parquet(f"{root_out}/{entity}/batch_id={batch_id}"))
+        batch.unpersist()
 
     run_to_completion(file_stream(spark, captures_path, max_files).writeStream.foreachBatch(process), checkpoint)
     posts = spark.read.parquet(f"{root_out}/post").withColumn("entity", F.lit("post"))
