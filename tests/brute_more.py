@@ -513,6 +513,53 @@ def search_crawl_store(folder):
     return [(p, kw, pid, (p, pid) not in stored, cid) for (p, kw, pid), cid in first.items()]
 
 
+def keyword_daily_hits(folder):
+    stored = {(r["platform"], r["post_id"]) for r in table(folder, "note_store")}
+    found = set()
+    for r, d in successful(folder, kinds=["search_page"]):
+        day = r["captured_at"].astimezone(CN).date()
+        for pid in search_hit_ids(r["platform"], d):
+            if pid is not None:
+                found.add((r["platform"], r["source_keyword"], day, txt(pid)))
+    counts = defaultdict(lambda: [0, 0])
+    for p, kw, day, pid in found:
+        counts[(p, kw, day)][0] += 1
+        counts[(p, kw, day)][1] += (p, pid) not in stored
+    return [(p, kw, day, a, b) for (p, kw, day), (a, b) in counts.items()]
+
+
+def _key(v):
+    return (v is not None, v)
+
+
+def creator_post_stats(folder):
+    latest = {}
+    for r in table(folder, "note_store"):
+        key = (r["platform"], r["post_id"])
+        order = tuple(_key(r[c]) for c in ("last_modify_ts", "user_id", "liked_count", "comment_count",
+                                           "share_count", "create_time"))
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, r)
+    agg = defaultdict(list)
+    for _, r in latest.values():
+        if r["user_id"] is not None:
+            agg[(r["platform"], r["user_id"])].append(r)
+
+    def digits(v):
+        m = re.search(r"[0-9]+", v or "")
+        return int(m.group(0)) if m else 0
+
+    def secs(v):
+        return None if v is None else (v // 1000 if v > 10 ** 12 else v)
+    rows = []
+    for (p, u), rs in agg.items():
+        ts = [secs(r["create_time"]) for r in rs if r["create_time"] is not None]
+        rows.append((p, u, len(rs), sum(digits(r["liked_count"]) for r in rs),
+                     sum(digits(r["comment_count"]) for r in rs), sum(digits(r["share_count"]) for r in rs),
+                     min(ts) if ts else None, max(ts) if ts else None))
+    return rows
+
+
 def rank_comments(folder, n=10):
     latest = {}
     for r in table(folder, "comment_store"):

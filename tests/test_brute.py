@@ -14,7 +14,7 @@ import brute_more
 import brute_pages
 import brute_records
 from compare import _norm, diff, rows_of_spark
-from feedlake.plans import captured, crawl, exports, selection, stored_posts, streams, words_media
+from feedlake.plans import activity, captured, crawl, exports, selection, stored_posts, streams, words_media
 
 CASES = {
     "unwrap_responses": (captured.unwrap_responses, brute.unwrap_responses),
@@ -56,6 +56,8 @@ CASES.update({
     "stream_cap_per_parent": (streams.stream_cap_per_parent, brute_more.stream_cap_per_parent),
     "rank_comments": (stored_posts.rank_comments, brute_more.rank_comments),
     "search_crawl_store": (crawl.search_crawl_store, brute_more.search_crawl_store),
+    "keyword_daily_hits": (activity.keyword_daily_hits, brute_more.keyword_daily_hits),
+    "creator_post_stats": (activity.creator_post_stats, brute_more.creator_post_stats),
     "xhs_page_state": (captured.xhs_page_state, brute_pages.xhs_page_notes),
     "xhs_creators": (captured.xhs_creators, brute_pages.xhs_creators),
     "wb_page_state": (captured.wb_page_state, brute_pages.wb_page_state),
