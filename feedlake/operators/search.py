@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators import bili, dy, ks, wb, xhs
+from feedlake.operators import bili, dy, wb, xhs
 from feedlake.sources.captures import successful
 
 ZHIHU_SEARCH = "data ARRAY<STRUCT<type: STRING, object: STRUCT<id: STRING>>>"

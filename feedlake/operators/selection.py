@@ -12,8 +12,7 @@ from feedlake.functions.text import strip_inline_tags, trim_ws
 from feedlake.functions.values import CHINA_TZ, first_digits
 from feedlake.operators import bili, wb, xhs
 from feedlake.operators.common import bounded_broadcast, earliest_per_key, latest_per_key, ordinal
-from feedlake.operators.search import search_hits
-from feedlake.sources.captures import explode_items, parsed, successful
+from feedlake.sources.captures import explode_items, successful
 
 PAGE_SIZE = {"xhs": 20, "ks": 20, "bili": 20, "zhihu": 20, "dy": 10, "wb": 10}
 

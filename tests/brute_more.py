@@ -7,7 +7,7 @@ import json
 import re
 from collections import defaultdict
 
-from brute import (CN, _as_list, captures, get, loads, ms, num, search_hit_ids, successful, table, txt,
+from brute import (CN, _as_list, get, loads, ms, num, search_hit_ids, successful, table, txt,
                    wb_cards)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
 
 from brute import (_as_list, get, loads, ms, num, strip_inline_tags, successful, table, txt, wb_cards)
 

@@ -3,12 +3,11 @@ upserts and reference parsing."""
 
 from __future__ import annotations
 
-import json
 import re
 import urllib.parse
 from collections import defaultdict
 
-from brute import (_as_list, _filled, get, html_text, loads, ms, num, strip_inline_tags, successful, table, txt,
+from brute import (_as_list, get, html_text, ms, num, strip_inline_tags, successful, table, txt,
                    wb_cards, wb_time)
 
 
