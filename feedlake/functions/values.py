@@ -82,10 +82,11 @@ def is_json_object(col: Column) -> Column:
     """True when the whole text is one JSON object (no trailing text).
 
     Wrapping the text in an array with a sentinel element makes any
-    trailing or truncated text invalid; ``json_object_keys`` is non-null only
-    for objects."""
+    trailing, truncated or second value invalid, so one parse checks the
+    whole text; the value is an object when its first non-blank character
+    is an opening brace."""
     wrapped = F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]")))
-    return F.coalesce((wrapped == 2) & F.json_object_keys(col).isNotNull(), F.lit(False))
+    return F.coalesce((wrapped == 2) & col.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
 def has_key(body: Column, key: str) -> Column:
