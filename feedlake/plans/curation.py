@@ -38,9 +38,9 @@ def curated_comments(lines: DataFrame, region_map: DataFrame) -> DataFrame:
     (1..N in merge order, zero-padded to the digits of N)."""
     tagged = cut_lineage(tagged_comments(lines, region_map))
     numbered = ordinal(tagged, ["ord"], [F.floor(F.col("ord") / LINE_CHUNK)], "_n")
-    total = numbered.agg(F.count(F.lit(1)).alias("_total"))
-    width = F.length(F.col("_total").cast("string"))
-    out = numbered.crossJoin(F.broadcast(total)).withColumn(
+    total = tagged.agg(F.count(F.lit(1))).scalar()
+    width = F.length(total.cast("string"))
+    out = numbered.withColumn(
         "new_id", F.lpad(F.col("_n").cast("string"), width, "0"))
     return out.select("ord", "new_id", F.col("comment_id").alias("old_id"), "aweme_id", "content", "create_time",
                       "user_id", "like_count", "sub_comment_count", "ip_location", "region", "is_ad_promo",

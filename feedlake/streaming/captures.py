@@ -221,23 +221,35 @@ def stream_cap_per_parent(spark: SparkSession, captures_path: str, out: str, che
 
 # ---- ingest ---------------------------------------------------------------------------------------
 
+# Most files one micro-batch writes into one platform/day partition.
+INGEST_SALT = 4
+
 def stream_capture_ingest(spark: SparkSession, captures_path: str, root_out: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Normalise each arriving page into unified post, comment and creator
     records and append them to ``entity/platform/dt`` partitions."""
 
+    keys = {"post": "post_id", "comment": "comment_id", "creator": "user_id"}
+
     def process(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch feeds three record kinds; read it once.
         batch = batch.persist()
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         parts = {"post": unify.all_posts(batch), "comment": unify.all_comments(batch),
                  "creator": unify.all_creators(batch)}
         for entity, df in parts.items():
             day = (F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit("unknown"))
                    if "created_at" in df.columns else F.lit("unknown"))
             # Each batch owns one folder, so a replayed batch replaces exactly
-            # what it wrote before. Rows are rebalanced by day partition so
-            # each partition gets few files (a hot day is split by AQE).
-            (df.withColumn("dt", day).hint("rebalance", "platform", "dt")
+            # what it wrote before. Rows are hash-partitioned by day partition
+            # plus a salt taken from the record key: each partition gets at
+            # most INGEST_SALT files and a hot day is spread over that many
+            # tasks. The count is explicit so that a small batch is not
+            # coalesced into one task opening every partition's file in turn.
+            # The salt is a hash, not a random number, so a retried task
+            # sends every row where the first attempt did.
+            salt = F.pmod(F.xxhash64(F.col(keys[entity])), F.lit(INGEST_SALT))
+            (df.withColumn("dt", day).repartition(tasks, "platform", "dt", salt)
              .write.mode("overwrite").partitionBy("platform", "dt")
              .parquet(f"{root_out}/{entity}/batch_id={batch_id}"))
         batch.unpersist()
