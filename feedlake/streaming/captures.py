@@ -77,7 +77,11 @@ def log_levels(lines: DataFrame) -> DataFrame:
 
 
 def stream_log_levels(spark: SparkSession, logs_path: str, out: str, checkpoint: str) -> DataFrame:
-    labelled = log_levels(file_stream(spark, logs_path))
+    """Labelled log lines, one per (run_id, line_no). A redelivered line is
+    an exact copy, so the first arrival is kept; the keys seen are held in
+    the checkpointed state store and survive restarts."""
+    lines = file_stream(spark, logs_path).dropDuplicates(["run_id", "line_no"])
+    labelled = log_levels(lines)
     run_to_completion(labelled.writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
 

@@ -91,6 +91,23 @@ def test_new_ids_stream_survives_restart(spark, sf):
     assert {r.comment_id for r in rows} == batch
 
 
+def test_log_stream_keeps_one_row_per_line_across_restart(spark):
+    src = tempfile.mkdtemp(prefix="log-src-")
+    out = tempfile.mkdtemp(prefix="log-out-")
+    ckpt = os.path.join(out, "ckpt")
+    schema = "run_id bigint, line_no bigint, logged_at timestamp, line string"
+    first = [(1, 1, None, "[ERROR] request failed"), (1, 2, None, "爬取完成"), (1, 3, None, "   "),
+             (1, 2, None, "爬取完成"), (2, 1, None, "debug: page 3"), (2, 2, None, "Warn: proxy slow")]
+    # The second file repeats lines already delivered and adds new ones.
+    second = [(1, 1, None, "[ERROR] request failed"), (2, 2, None, "Warn: proxy slow"), (2, 3, None, "done")]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
+    streams.stream_log_levels(spark, src, os.path.join(out, "rows"), ckpt)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
+    rows = streams.stream_log_levels(spark, src, os.path.join(out, "rows"), ckpt).collect()
+    got = sorted((r.run_id, r.line_no, r.level) for r in rows)
+    assert got == [(1, 1, "error"), (1, 2, "success"), (2, 1, "debug"), (2, 2, "warning"), (2, 3, "info")]
+
+
 def selection_new_ids(spark, sf) -> set[str]:
     recs = streams.dy_comment_records(Tables(spark, sf).captures)
     hist = Tables(spark, sf).comment_store.where(F.col("platform") == "dy").select("comment_id")
