@@ -93,3 +93,15 @@ def html_to_text(col: Column) -> Column:
 def strip_inline_tags(col: Column) -> Column:
     """Remove tags that do not span a line; entities stay."""
     return F.regexp_replace(col, r"(?d)<.*?>", "")
+
+
+def log_level(line: Column) -> Column:
+    """Level of a crawl log line, first match wins, any case: error (ERROR
+    or FAILED), warning (WARN), success (SUCCESS, 完成 or 成功), debug
+    (DEBUG), else info."""
+    u = F.upper(line)
+    return (F.when(u.contains("ERROR") | u.contains("FAILED"), "error")
+            .when(u.contains("WARN"), "warning")
+            .when(u.contains("SUCCESS") | line.contains("完成") | line.contains("成功"), "success")
+            .when(u.contains("DEBUG"), "debug")
+            .otherwise("info"))

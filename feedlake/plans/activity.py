@@ -1,14 +1,16 @@
 """Activity summaries over the captured and stored data: what each search
-keyword found per day, and how active and popular each stored creator is.
+keyword found per day, how active and popular each stored creator is, and
+how each crawl run went by its log.
 
-Both are single aggregations with map-side combining, so a hot keyword or
-creator is pre-aggregated before the shuffle."""
+Each is an aggregation with map-side combining, so a hot keyword, creator
+or run is pre-aggregated before the shuffle."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import log_level, trim_ws
 from feedlake.functions.values import CHINA_TZ, epoch_seconds, first_digits
 from feedlake.operators import search
 from feedlake.operators.common import latest_per_key
@@ -48,3 +50,58 @@ def creator_post_stats(spark: SparkSession, root: str) -> DataFrame:
         F.sum(first_digits(F.col("comment_count"))).alias("comments"),
         F.sum(first_digits(F.col("share_count"))).alias("shares"),
         F.min(t).alias("first_published"), F.max(t).alias("last_published"))
+
+
+LEVELS = [("error", "errors"), ("warning", "warnings"), ("success", "successes"), ("debug", "debugs"),
+          ("info", "infos")]
+
+
+def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl run: its non-blank log lines counted by level, the first
+    and last log time, and the level of its last line (largest line
+    number). A redelivered line is counted once."""
+    logs = Tables(spark, root).run_logs
+    names = F.array(*[F.lit(lvl) for lvl, _ in LEVELS])
+    # The level travels as its 1-based position in LEVELS so that every
+    # aggregation buffer is fixed-width (hash aggregation, no sort).
+    labelled = (logs.where(trim_ws(F.col("line")) != "")
+                .select("run_id", "line_no", "logged_at",
+                        F.array_position(names, log_level(F.col("line"))).cast("int").alias("code")))
+    # Copies share (run_id, line_no); dropping them first spreads a hot run
+    # over many tasks, and the per-run totals then combine map-side.
+    lines = labelled.groupBy("run_id", "line_no").agg(F.min("logged_at").alias("logged_at"),
+                                                      F.min("code").alias("code"))
+    return lines.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("code") == i + 1).alias(name) for i, (_, name) in enumerate(LEVELS)],
+        F.min("logged_at").alias("first_logged_at"), F.max("logged_at").alias("last_logged_at"),
+        F.max_by("code", "line_no").alias("_last")
+    ).withColumn("last_level", F.element_at(names, F.col("_last"))).drop("_last")
+
+
+# DuckDB statement of run_log_summary (tests compare the two). Unicode white
+# space is spelled out for RE2, which reads \s as ASCII only.
+_WS = (r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+       r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+RUN_LOG_SUMMARY_SQL = f"""
+WITH kept AS (
+  SELECT DISTINCT run_id, line_no, logged_at, line FROM run_logs
+  WHERE regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') <> ''),
+levelled AS (
+  SELECT run_id, line_no, logged_at,
+         CASE WHEN upper(line) LIKE '%ERROR%' OR upper(line) LIKE '%FAILED%' THEN 'error'
+              WHEN upper(line) LIKE '%WARN%' THEN 'warning'
+              WHEN upper(line) LIKE '%SUCCESS%' OR line LIKE '%完成%' OR line LIKE '%成功%' THEN 'success'
+              WHEN upper(line) LIKE '%DEBUG%' THEN 'debug'
+              ELSE 'info' END AS level
+  FROM kept)
+SELECT run_id, count(*) AS lines,
+       count(*) FILTER (WHERE level = 'error') AS errors,
+       count(*) FILTER (WHERE level = 'warning') AS warnings,
+       count(*) FILTER (WHERE level = 'success') AS successes,
+       count(*) FILTER (WHERE level = 'debug') AS debugs,
+       count(*) FILTER (WHERE level = 'info') AS infos,
+       min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at,
+       arg_max(level, line_no) AS last_level
+FROM levelled GROUP BY run_id
+"""

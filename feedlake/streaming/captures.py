@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feedlake.functions.text import trim_ws
+from feedlake.functions.text import log_level, trim_ws
 from feedlake.operators import dy, unify
 from feedlake.operators.common import earliest_per_key
 from feedlake.session import ship_package
@@ -66,14 +66,8 @@ def _batch_exists(spark: SparkSession, path: str) -> bool:
 
 def log_levels(lines: DataFrame) -> DataFrame:
     """Level of each non-blank log line, first match wins, any case."""
-    u = F.upper(F.col("line"))
-    level = (F.when(u.contains("ERROR") | u.contains("FAILED"), "error")
-             .when(u.contains("WARN"), "warning")
-             .when(u.contains("SUCCESS") | F.col("line").contains("完成") | F.col("line").contains("成功"), "success")
-             .when(u.contains("DEBUG"), "debug")
-             .otherwise("info"))
     return (lines.where(F.col("line").isNotNull() & (trim_ws(F.col("line")) != ""))
-            .select("run_id", "line_no", "line", level.alias("level")))
+            .select("run_id", "line_no", "line", log_level(F.col("line")).alias("level")))
 
 
 def stream_log_levels(spark: SparkSession, logs_path: str, out: str, checkpoint: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from feedlake.plans import activity
 from feedlake.plans import stored_comments as sc
 from feedlake.plans import stored_posts as sp
 
@@ -36,6 +37,7 @@ CASES = {
     "unify_platforms": (sp.unify_platforms, sp.UNIFIED_COMMENTS_SQL),
     "conform_table": (sp.conform_table, sp.CONFORMED_POSTS_SQL),
     "html_to_text": (sp.html_to_text, sp.PAGE_TEXT_SQL),
+    "run_log_summary": (activity.run_log_summary, activity.RUN_LOG_SUMMARY_SQL),
 }
 
 
