@@ -4,14 +4,14 @@ short links, hydrated hits and long-text expansion."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.refs import is_dy_short, post_ref
 from feedlake.functions.text import strip_inline_tags, trim_ws
 from feedlake.functions.values import CHINA_TZ, first_digits
 from feedlake.operators import bili, wb, xhs
-from feedlake.operators.common import bounded_broadcast, earliest_per_key, latest_per_key, ordinal
+from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
 from feedlake.sources.captures import explode_items, successful
 
 PAGE_SIZE = {"xhs": 20, "ks": 20, "bili": 20, "zhihu": 20, "dy": 10, "wb": 10}
@@ -189,19 +189,57 @@ def expand_long_text(captures: DataFrame, pages: DataFrame) -> DataFrame:
                     strip_inline_tags(text).alias("content"))
 
 
-def keyword_search(posts: DataFrame, n: int = 20) -> DataFrame:
+# Keyword lists up to this many entries are broadcast and every post is
+# tested against every keyword inside the JVM; longer lists are matched
+# through an equi-join on leading characters (``_gram_matches``).
+NESTED_KEYWORDS = 2_000
+# Leading characters of a keyword used as its join key.
+KEY_CHARS = 3
+
+
+def _nested_matches(texts: DataFrame, kws: DataFrame) -> DataFrame:
+    match = F.coalesce(F.col("_t").contains(F.col("_k")), F.lit(False)) | \
+        F.coalesce(F.col("_d").contains(F.col("_k")), F.lit(False))
+    return texts.join(F.broadcast(kws), match)
+
+
+def _grams(text: str) -> Column:
+    """Every substring of 0..KEY_CHARS characters of ``text``; null for a
+    null text. (The empty string is the key of an empty keyword, which
+    every text contains.)"""
+    t = F.col(text)
+    n = F.length(t)
+    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+    subs = F.flatten(F.transform(starts, lambda i: F.array(
+        *[F.when(i + size - 1 <= n, F.substring(t, i, size)) for size in range(1, KEY_CHARS + 1)])))
+    return F.when(t.isNotNull(), F.concat(F.array(F.lit("")), F.filter(subs, lambda g: g.isNotNull())))
+
+
+def _gram_matches(texts: DataFrame, kws: DataFrame) -> DataFrame:
+    """Exact substring matches without comparing all pairs: a keyword can
+    only occur in a text that contains its first KEY_CHARS characters, so
+    texts are joined to keywords on those characters and each candidate is
+    then checked in full."""
+    keyed = kws.withColumn("_g", F.substring("_k", 1, KEY_CHARS))
+    grams = (texts.select("platform", "post_id", F.explode(F.array_distinct(F.concat(
+        F.coalesce(_grams("_t"), F.array()), F.coalesce(_grams("_d"), F.array())))).alias("_g")))
+    cand = grams.join(keyed, "_g").select("platform", "post_id", "keyword", "_k").distinct()
+    match = F.coalesce(F.col("_t").contains(F.col("_k")), F.lit(False)) | \
+        F.coalesce(F.col("_d").contains(F.col("_k")), F.lit(False))
+    return cand.join(texts, ["platform", "post_id"]).where(match)
+
+
+def keyword_search(posts: DataFrame, n: int = 20, nested_limit: int = NESTED_KEYWORDS) -> DataFrame:
     """Posts per stored search keyword by case-insensitive substring match
     on title or desc, ranked by likes."""
     kws = posts.where(F.col("source_keyword").isNotNull()).select(
-        F.col("source_keyword").alias("keyword")).distinct()
+        F.col("source_keyword").alias("keyword")).distinct().withColumn("_k", F.lower("keyword"))
     latest = latest_per_key(posts.select("platform", "post_id", "title", "desc", "liked_count",
                                          "last_modify_ts"), ["platform", "post_id"], ["last_modify_ts"])
-    latest = latest.select("platform", "post_id", F.lower(F.col("title")).alias("_t"),
-                           F.lower(F.col("desc")).alias("_d"), first_digits(F.col("liked_count")).alias("likes"))
-    k = bounded_broadcast(kws.withColumn("_k", F.lower("keyword")), 100_000)
-    match = F.coalesce(F.col("_t").contains(F.col("_k")), F.lit(False)) | \
-        F.coalesce(F.col("_d").contains(F.col("_k")), F.lit(False))
-    pairs = latest.join(k, match)
+    texts = latest.select("platform", "post_id", F.lower(F.col("title")).alias("_t"),
+                          F.lower(F.col("desc")).alias("_d"), first_digits(F.col("liked_count")).alias("likes"))
+    few = kws.limit(nested_limit + 1).count() <= nested_limit
+    pairs = _nested_matches(texts, kws) if few else _gram_matches(texts, kws)
     w = Window.partitionBy("keyword").orderBy(F.desc("likes"), "platform", "post_id")
     return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("keyword", F.col("rank").cast("int"), "platform", "post_id", "likes"))

@@ -19,6 +19,11 @@ DEFAULT_CONF = {
     # large pages well inside a worker's memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every DataFrame call costs several
+    # JVM round trips per call; the per-platform normalisers make thousands
+    # of calls, so this is a large share of the planning time of a job (and
+    # of every streaming micro-batch).
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

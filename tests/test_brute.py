@@ -14,6 +14,7 @@ import brute_more
 import brute_pages
 import brute_records
 from compare import _norm, diff, rows_of_spark
+from feedlake.operators import selection as select_ops
 from feedlake.plans import activity, captured, crawl, exports, selection, stored_posts, streams, words_media
 
 CASES = {
@@ -126,3 +127,28 @@ def test_merge_order(spark, folder):
     got = _open_record_keys(tuple(_norm(v) for v in r) for r in exports.merge_comment_exports(spark, folder).collect())
     want = _open_record_keys(brute_more.merge_comment_exports_without_record_keys(folder))
     assert got == want, diff(got, want)
+
+
+def test_keyword_search_by_leading_characters(spark, folder):
+    # Force the equi-join path that long keyword lists take.
+    posts = spark.read.parquet(os.path.join(folder, "note_store.parquet"))
+    got = rows_of_spark(select_ops.keyword_search(posts, n=20, nested_limit=0))
+    want = Counter(tuple(_norm(v) for v in r) for r in brute_records.keyword_search(folder))
+    assert got == want, diff(got, want)
+
+
+def test_keyword_search_paths_agree_on_short_and_empty_keywords(spark):
+    # Made-up posts: one- and two-character keywords, an empty keyword and
+    # a keyword that only appears across the title/desc boundary.
+    rows = [("dy", "p1", "露营装备清单", "好", "12", 1, "露营"),
+            ("dy", "p2", "AB", "cd", "3万", 1, "b"),
+            ("dy", "p3", None, "帐篷", None, 1, ""),
+            ("dy", "p4", "ab", "cd", "7", 1, "bc"),
+            ("xhs", "p5", "露营", None, "9", 1, "营装备")]
+    posts = spark.createDataFrame(rows, "platform string, post_id string, title string, desc string, "
+                                        "liked_count string, last_modify_ts bigint, source_keyword string")
+    nested = rows_of_spark(select_ops.keyword_search(posts, n=20))
+    grams = rows_of_spark(select_ops.keyword_search(posts, n=20, nested_limit=0))
+    assert nested == grams
+    assert not any(r[0] == "bc" for r in grams)
+    assert {r[3] for r in grams if r[0] == ""} == {"p1", "p2", "p3", "p4", "p5"}
