@@ -219,9 +219,6 @@ def stream_cap_per_parent(spark: SparkSession, captures_path: str, out: str, che
 
 # ---- ingest ---------------------------------------------------------------------------------------
 
-# Most files one micro-batch writes into one platform/day partition.
-INGEST_SALT = 4
-
 def stream_capture_ingest(spark: SparkSession, captures_path: str, root_out: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Normalise each arriving page into unified post, comment and creator
@@ -239,21 +236,26 @@ def stream_capture_ingest(spark: SparkSession, captures_path: str, root_out: str
             day = (F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit("unknown"))
                    if "created_at" in df.columns else F.lit("unknown"))
             # Each batch owns one folder, so a replayed batch replaces exactly
-            # what it wrote before. Rows are hash-partitioned by day partition
-            # plus a salt taken from the record key: each partition gets at
-            # most INGEST_SALT files and a hot day is spread over that many
-            # tasks. The count is explicit so that a small batch is not
+            # what it wrote before. Rows are range-partitioned on day
+            # partition plus record key: consecutive small days share a task
+            # and get one file each, while a hot day is cut into several
+            # key ranges, one task and one file each. (Hashing a salt into
+            # every day instead gives each small day several tiny files.)
+            # The task count is explicit so that a small batch is not
             # coalesced into one task opening every partition's file in turn.
-            # The salt is a hash, not a random number, so a retried task
-            # sends every row where the first attempt did.
-            salt = F.pmod(F.xxhash64(F.col(keys[entity])), F.lit(INGEST_SALT))
-            (df.withColumn("dt", day).repartition(tasks, "platform", "dt", salt)
+            # Range bounds come from a sampling pass, so the records are
+            # kept once and both passes read them instead of parsing twice.
+            records = df.withColumn("dt", day).persist()
+            (records.repartitionByRange(tasks, "platform", "dt", keys[entity])
              .write.mode("overwrite").partitionBy("platform", "dt")
              .parquet(f"{root_out}/{entity}/batch_id={batch_id}"))
+            records.unpersist()
         batch.unpersist()
 
     run_to_completion(file_stream(spark, captures_path, max_files).writeStream.foreachBatch(process), checkpoint)
-    posts = spark.read.parquet(f"{root_out}/post").withColumn("entity", F.lit("post"))
-    comments = spark.read.parquet(f"{root_out}/comment").withColumn("entity", F.lit("comment"))
-    creators = spark.read.parquet(f"{root_out}/creator").withColumn("entity", F.lit("creator"))
-    return unify.union_all([posts, comments, creators])
+    # Partition discovery reads day folders as dates, but a kind whose rows
+    # have no creation time only has "unknown"; keep the day as its text so
+    # the three kinds line up.
+    return unify.union_all([spark.read.parquet(f"{root_out}/{entity}")
+                            .withColumn("dt", F.col("dt").cast("string"))
+                            .withColumn("entity", F.lit(entity)) for entity in keys])

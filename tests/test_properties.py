@@ -112,3 +112,33 @@ def selection_new_ids(spark, sf) -> set[str]:
     recs = streams.dy_comment_records(Tables(spark, sf).captures)
     hist = Tables(spark, sf).comment_store.where(F.col("platform") == "dy").select("comment_id")
     return {r.comment_id for r in recs.select("comment_id").distinct().join(hist, "comment_id", "left_anti").collect()}
+
+
+def test_capture_ingest_stream_equals_batch_records_across_restart(spark, tiny):
+    from feedlake.operators import unify
+    src = tempfile.mkdtemp(prefix="ingest-src-")
+    out = tempfile.mkdtemp(prefix="ingest-out-")
+    caps = spark.read.parquet(os.path.join(tiny, "captures.parquet"))
+    cut = caps.approxQuantile("capture_id", [0.5], 0.0)[0]
+    halves = [caps.where(F.col("capture_id") <= cut), caps.where(F.col("capture_id") > cut)]
+    halves[0].coalesce(1).write.mode("overwrite").parquet(os.path.join(src, "a"))
+    streams.stream_capture_ingest(spark, os.path.join(src, "a"), os.path.join(out, "rows"),
+                                  os.path.join(out, "ckpt")).count()
+    # The second half arrives after a restart; each half is one micro-batch.
+    halves[1].coalesce(1).write.mode("append").parquet(os.path.join(src, "a"))
+    got = streams.stream_capture_ingest(spark, os.path.join(src, "a"), os.path.join(out, "rows"),
+                                        os.path.join(out, "ckpt")).persist()
+    assert got.select("batch_id").distinct().count() == 2
+    # Every record sits in the day partition of its own creation time.
+    day = F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit("unknown"))
+    assert got.where(F.col("entity") != "creator").where(F.col("dt") != day).count() == 0
+    for entity, build in [("post", unify.all_posts), ("comment", unify.all_comments),
+                          ("creator", unify.all_creators)]:
+        want_df = build(halves[0]).unionByName(build(halves[1]))
+        mine = got.where(F.col("entity") == entity).select(*want_df.columns)
+        assert rows_of_spark(mine) == rows_of_spark(want_df), entity
+    got.unpersist()
+    # A third start with no new files writes nothing more.
+    again = streams.stream_capture_ingest(spark, os.path.join(src, "a"), os.path.join(out, "rows"),
+                                          os.path.join(out, "ckpt"))
+    assert again.count() == got.count()
