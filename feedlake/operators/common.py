@@ -59,3 +59,15 @@ def earliest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFr
     cols = [c for c in df.columns if c not in keys]
     picked = F.min_by(F.struct(*cols), F.struct(*order))
     return df.groupBy(*keys).agg(picked.alias("_r")).select(*keys, "_r.*")
+
+
+def rows_at_min(df: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Rows whose ``col`` equals the smallest ``col`` of their key group.
+
+    The minimum is a map-side combined aggregate and the rows are matched
+    back on the keys plus ``col`` itself, so a hot key is neither sorted
+    nor gathered in one task."""
+    mins = df.groupBy(*keys).agg(F.min(col).alias("_m"))
+    mins = mins.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)], "_m")
+    cond = [df[k].eqNullSafe(mins[f"_g{i}"]) for i, k in enumerate(keys)] + [df[col] == mins["_m"]]
+    return df.join(mins, cond, "left_semi")

@@ -11,7 +11,7 @@ from feedlake.functions.refs import is_dy_short, post_ref
 from feedlake.functions.text import strip_inline_tags, trim_ws
 from feedlake.functions.values import CHINA_TZ, first_digits
 from feedlake.operators import bili, wb, xhs
-from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
+from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal, rows_at_min
 from feedlake.sources.captures import explode_items, successful
 
 PAGE_SIZE = {"xhs": 20, "ks": 20, "bili": 20, "zhihu": 20, "dy": 10, "wb": 10}
@@ -32,10 +32,8 @@ def page_range(hits: DataFrame, start: int = 1, max_items: int = 100) -> DataFra
     ``max_items`` would fetch; only the first capture of a page counts."""
     size = F.create_map(*[x for p, z in PAGE_SIZE.items() for x in (F.lit(p), F.lit(z))])[F.col("platform")]
     pages = F.floor(F.greatest(F.lit(max_items), size) / size)
-    page_key = Window.partitionBy("platform", "run_id", "source_keyword", "page_no")
-    h = hits.withColumn("_first", F.min("capture_id").over(page_key))
-    return (h.where((F.col("capture_id") == F.col("_first"))
-                    & (F.col("page_no") >= start) & (F.col("page_no") <= start + pages - 1))
+    h = rows_at_min(hits, ["platform", "run_id", "source_keyword", "page_no"], "capture_id")
+    return (h.where((F.col("page_no") >= start) & (F.col("page_no") <= start + pages - 1))
             .select("platform", "run_id", "source_keyword", "page_no", "pos", "post_id"))
 
 

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.values import first_digits
 from feedlake.operators import dy
-from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
+from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal, rows_at_min
 from feedlake.sources.captures import explode_items, parsed, successful
 
 
 def first_capture_per_page(pages: DataFrame, chain: list[str]) -> DataFrame:
     """One capture per (chain, page_no): the smallest capture_id."""
-    w = Window.partitionBy(*chain, "page_no")
-    return pages.withColumn("_min", F.min("capture_id").over(w)) \
-        .where(F.col("capture_id") == F.col("_min")).drop("_min")
+    return rows_at_min(pages, [*chain, "page_no"], "capture_id")
 
 
 def dy_roots(captures: DataFrame) -> DataFrame:
