@@ -63,25 +63,57 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers on every executor
     (needed by the ``mapInPandas`` and ``applyInPandasWithState`` steps).
-    The archive is built once per session under the shared folder."""
+
+    Nothing is done when the package already travels with the application
+    (``--py-files``). Otherwise the archive is built once per session and
+    written under the shared folder, from where Spark hands it to every
+    executor."""
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    shipped = spark.conf.get("spark.submit.pyFiles", "") or ""
+    if "feedlake" in shipped:
+        _SHIPPED.add(app)
+        return
+    import io
     import os
     import zipfile
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = tempfile.mkdtemp(prefix="feedlake-pkg-")
-    archive = os.path.join(target, "feedlake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    archive = f"{scratch_path(spark, 'pkg')}/feedlake.zip"
+    _write_bytes(spark, archive, buf.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file to ``path``: directly for a local folder, through
+    the Hadoop file system of the session for a storage URI."""
+    import os
+    from urllib.parse import urlparse
+    scheme = urlparse(path).scheme
+    if scheme in ("", "file"):
+        local = urlparse(path).path if scheme else path
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as out:
+            out.write(data)
+        return
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to reliable storage so a lost executor does not
     force recomputation of the whole upstream plan."""
