@@ -19,6 +19,8 @@ from feedlake.llm.rows import named
 from feedlake.session import ship_package
 
 UNDETERMINED = "und"
+#: Digits and marks tell the layout of a text rather than its language.
+IGNORED = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalpha())
 LETTER = re.compile(r"[^\W\d_]")
 LEVEL = 3
 
@@ -40,10 +42,15 @@ def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str
               .dropDuplicates(["lang", "ord"]))
     found: dict[str, list[bytes]] = {}
     for row in sample.orderBy("lang", "ord").collect():
-        found.setdefault(row.lang, []).append(row.text.lower().encode()[:share])
+        found.setdefault(row.lang, []).append(plain(row.text)[:share])
     return {lang: b"\n".join(texts) for lang, texts in found.items()}
 
 
+def plain(text: str) -> bytes:
+    """Lower-case words of ``text`` without ASCII digits and marks."""
+    return b" ".join(text.lower().encode("utf-8", "replace").translate(None, IGNORED).split())
+
+
 class Classifier:
     """Compressors for a set of languages."""
 
@@ -59,7 +66,7 @@ class Classifier:
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         if not self.compressors or not text or not LETTER.search(text):
             return UNDETERMINED, 0.0, False
-        data = text.lower().encode("utf-8", "replace")
+        data = plain(text)
         sizes = sorted((len(c.compress(data)), lang) for lang, c in self.compressors.items())
         best, lang = sizes[0]
         # Each further byte halves the odds of a language.

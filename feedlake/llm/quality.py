@@ -75,7 +75,7 @@ def measured(text: Column) -> Column:
 
 
 def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-           max_documents: int = 100, min_words: int = 20, min_share: float = 0.1) -> DataFrame:
+           max_documents: int = 100, min_words: int = 10, min_share: float = 0.1) -> DataFrame:
     """One row per input row: ``doc`` (id and text hash), the measures of the
     text, ``common_lines`` (numbers of the lines to remove; null for none),
     ``words_left``, ``base_failed`` and ``kept``.
