@@ -36,10 +36,12 @@ def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str
     share = -(-dictionary_bytes // texts_per_language)
     text, lang = named(text_col), named(lang_col)
     order = Window.partitionBy("lang").orderBy("ord")
-    sample = (docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
-              .select(lang.alias("lang"), F.xxhash64(text).alias("ord"), F.substring(text, 1, 4 * share).alias("text"))
-              .withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= texts_per_language)
-              .dropDuplicates(["lang", "ord"]))
+    rows = (docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
+            .select(lang.alias("lang"), F.xxhash64(text).alias("ord"), F.substring(text, 1, 4 * share).alias("text")))
+    chosen = (rows.select("lang", "ord").distinct().withColumn("rank", F.row_number().over(order))
+              .where(F.col("rank") <= texts_per_language).drop("rank"))
+    # At most texts_per_language rows for each language.
+    sample = rows.join(F.broadcast(chosen), ["lang", "ord"]).dropDuplicates(["lang", "ord"])
     found: dict[str, list[bytes]] = {}
     for row in sample.orderBy("lang", "ord").collect():
         found.setdefault(row.lang, []).append(plain(row.text)[:share])
