@@ -10,6 +10,7 @@ distance."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ ENTRIES = "entry long, line long, sketch long, indexed boolean"
 REMEMBERED = 500_000
 #: Groups beyond this size are split by parts of the sketch before comparing.
 LARGE = 512
+#: Bits of the filter by which lines are picked whose texts are compared.
+FILTER_BITS = 1 << 24
 
 
 def normal_lines(text: str | None, min_chars: int) -> list[tuple[int, str]]:
@@ -41,18 +44,20 @@ def line_hash(line: str) -> int:
     return xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - (1 << 63)
 
 
-def sketch(line: str) -> int:
-    """One bit for each class of characters: whether it occurs an odd number
-    of times. An edit changes two bits at most."""
-    counts = np.bincount(np.frombuffer(line.encode("utf-16-le", "replace"), dtype=np.uint16) % 64, minlength=64)
-    return int(np.packbits(counts & 1).view(">i8")[0])
+def sketch(raw: bytes) -> int:
+    """One bit for each class of characters of a UTF-32 text: whether it
+    occurs an odd number of times. An edit changes two bits at most."""
+    counts = np.bincount(np.frombuffer(raw, dtype=np.uint32) & 63, minlength=64)
+    return int(np.packbits(counts.astype(np.uint8) & 1).view(">i8")[0])
 
 
-def entries_of(line: str, max_edits: int) -> Iterator[tuple[int, bool]]:
-    """Entries of a line as (hash, whether it is a segment of the line
-    itself). Others are places where a segment of a line up to ``max_edits``
-    characters shorter may lie."""
-    parts, size = max_edits + 1, len(line)
+@lru_cache(maxsize=20_000)
+def places(size: int, max_edits: int) -> tuple[list[tuple[int, int, int]], list[bool]]:
+    """Where the entries of a line of ``size`` characters lie: (start, end,
+    seed for the hash), and for each whether it is a segment of the line
+    itself. The others are places where a segment of a line up to
+    ``max_edits`` characters shorter may lie."""
+    parts, found, own = max_edits + 1, [], []
     for gap in range(min(max_edits, size - parts) + 1):
         other = size - gap
         for i in range(parts):
@@ -60,27 +65,40 @@ def entries_of(line: str, max_edits: int) -> Iterator[tuple[int, bool]]:
             low = max(start - i, start + gap - (max_edits - i), 0)
             high = min(start + i, start + gap + (max_edits - i), size - (end - start))
             for at in range(low, high + 1):
-                key = xxhash.xxh64_intdigest(line[at:at + end - start].encode("utf-8", "replace"), other * parts + i)
-                yield key - (1 << 63), gap == 0 and at == start
+                found.append((at, at + end - start, other * parts + i))
+                own.append(gap == 0 and at == start)
+    return found, own
 
 
-def _emit_entries(batches: Iterator[pd.DataFrame], min_chars: int, max_edits: int) -> Iterator[pd.DataFrame]:
+def _emit_entries(batches: Iterator[pa.RecordBatch], min_chars: int, max_edits: int) -> Iterator[pa.RecordBatch]:
     handled: set[int] = set()
-    names = [x.split()[0] for x in ENTRIES.split(", ")]
+    digest = xxhash.xxh64_intdigest
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            for _, line in normal_lines(text, min_chars):
-                if (own := line_hash(line)) not in handled:
-                    if len(handled) > REMEMBERED:
-                        handled.clear()
-                    handled.add(own)
-                    bits = sketch(line)
-                    rows += [(entry, own, bits, indexed) for entry, indexed in entries_of(line, max_edits)]
-            if len(rows) > 200_000:
-                yield pd.DataFrame(rows, columns=names)
-                rows = []
-        yield pd.DataFrame(rows, columns=names)
+        entries, indexed, own_hashes, sketches, counts = [], [], [], [], []
+
+        def made() -> pa.RecordBatch:
+            columns = [np.array(entries, dtype=np.uint64).view(np.int64), np.repeat(np.array(own_hashes, dtype=np.int64), counts),
+                       np.repeat(np.array(sketches, dtype=np.int64), counts), np.array(indexed, dtype=bool)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "line", "sketch", "indexed"])
+
+        for text in batch.column("text"):
+            for _, line in normal_lines(text.as_py(), min_chars):
+                if (own := line_hash(line)) in handled:
+                    continue
+                if len(handled) > REMEMBERED:
+                    handled.clear()
+                handled.add(own)
+                raw = line.encode("utf-32-le", "replace")
+                found, is_own = places(len(line), max_edits)
+                entries += [digest(raw[4 * start:4 * end], seed) for start, end, seed in found]
+                indexed += is_own
+                own_hashes.append(own)
+                sketches.append(sketch(raw))
+                counts.append(len(found))
+            if len(entries) > 200_000:
+                yield made()
+                entries, indexed, own_hashes, sketches, counts = [], [], [], [], []
+        yield made()
 
 
 def _close(line: np.ndarray, bits: np.ndarray, indexed: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,11 +160,39 @@ def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
 def close_lines(docs: DataFrame, text_col: str, min_chars: int, max_edits: int) -> DataFrame:
     """Candidate pairs ``a``, ``b`` of line hashes, without repeats. Every
     pair of different lines within ``max_edits`` edits is among them."""
-    entries = docs.select(named(text_col).alias("text")).mapInPandas(lambda b: _emit_entries(b, min_chars, max_edits), ENTRIES)
+    entries = docs.select(named(text_col).alias("text")).mapInArrow(lambda b: _emit_entries(b, min_chars, max_edits), ENTRIES)
     ordered = entries.repartition("entry").sortWithinPartitions("entry", "line", F.desc("indexed"))
     return ordered.mapInArrow(lambda b: _meet(b, 2 * max_edits), "a long, b long").distinct()
 
 
+def filter_of(hashes: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each hash. Many hashes make
+    it let other lines through as well, never miss one."""
+    slot = F.pmod(column, F.lit(FILTER_BITS))
+    words = hashes.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")).alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    return bitmap
+
+
+def _picked_texts(batches: Iterator[pd.DataFrame], min_chars: int, bitmap) -> Iterator[pd.DataFrame]:
+    wanted, given = bitmap.value, set()
+    for batch in batches:
+        rows = []
+        for text in batch["text"]:
+            numbered = normal_lines(text, min_chars)
+            hashes = np.array([line_hash(line) for _, line in numbered], dtype=np.int64)
+            slots = hashes % FILTER_BITS
+            for i in np.flatnonzero(wanted[slots >> 6] >> (slots & 63) & 1).tolist():
+                if (own := int(hashes[i])) not in given:
+                    if len(given) > REMEMBERED:
+                        given.clear()
+                    given.add(own)
+                    rows.append((own, numbered[i][1]))
+        yield pd.DataFrame(rows, columns=["line", "text"])
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_chars: int = 30, max_edits: int = 2) -> DataFrame:
     """The lines to remove from each document: ``doc`` (id and text hash) and
@@ -168,19 +214,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        normal = [[" ".join(x.split()).lower() for x in side] for side in (a, b)]
-        return pd.Series([within(x, y, max_edits) for x, y in zip(*normal)], dtype=bool)
+        return pd.Series([within(x, y, max_edits) for x, y in zip(a, b)], dtype=bool)
 
     lines = stored(docs.select(document_key(id_col, text_col).alias("doc"), F.explode(hashed(named(text_col))).alias("x"))
                    .select("doc", "x.no", "x.line"), "lines")
     place = F.struct("doc", "no")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), (F.min(place) < F.max(place)).alias("repeats"))
     pairs = stored(close_lines(docs, text_col, min_chars, max_edits), "close-lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = stored(firsts.join(wanted, "line").select("line", "first", F.col("first.doc").alias("doc")), "wanted-lines")
-    texts = (docs.select(document_key(id_col, text_col).alias("doc"), named(text_col).alias("text")).join(wanted, "doc")
-             .select("line", "first", F.get(F.split("text", "\n", -1), F.col("first.no")).alias("text"))
-             .dropDuplicates(["line"]))
+    bitmap = spark.sparkContext.broadcast(filter_of(pairs.select(F.explode(F.array("a", "b")).alias("line")), "line"))
+    texts = (docs.select(named(text_col).alias("text")).mapInPandas(lambda b: _picked_texts(b, min_chars, bitmap), "line long, text string")
+             .dropDuplicates(["line"]).join(firsts.select("line", "first"), "line"))
     texts = stored(texts, "line-texts")
     a, b = (texts.select(F.col("line").alias(x), F.struct("first", "text").alias(f"{x}_line")) for x in "ab")
     later = (pairs.join(a, "a").join(b, "b").where(close("a_line.text", "b_line.text"))
