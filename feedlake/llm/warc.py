@@ -31,10 +31,15 @@ RECORD = ("record_id string, type string, refers_to string, digest string, origi
 def base32_sha1(data: Column) -> Column:
     """Base-32 text of the SHA-1 digest: four groups of 40 bits, each with
     eight characters."""
-    hexed = F.sha1(data)
-    groups = [F.conv(F.substring(hexed, 1 + 10 * i, 10), 16, 10).cast("long") for i in range(4)]
-    return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(g, 35 - 5 * k).bitwiseAND(31).cast("int") + 1, F.lit(1))
-                      for g in groups for k in range(8)])
+    def groups(hexed: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.conv(F.substring(hexed, 1 + 10 * i, F.lit(10)), 16, 10).cast("long"))
+
+    def characters(group: Column) -> Column:
+        return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(group, shift).bitwiseAND(31).cast("int") + 1, F.lit(1))
+                          for shift in range(35, -1, -5)])
+
+    # The digest is an array's only item, so that it is computed once.
+    return F.get(F.transform(F.array(F.sha1(data)), lambda hexed: F.array_join(F.transform(groups(hexed), characters), "")), F.lit(0))
 
 
 def pieces(text: Column, size: int) -> Column:
@@ -80,11 +85,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     block = F.when(revisit, F.concat(F.lit(http + "Content-Length: "), octets(F.col("html")).cast("string"), F.lit(CRLF * 2))).otherwise(
         F.concat(F.lit(http + "Transfer-Encoding: chunked" + CRLF * 2), chunks, F.lit("0" + CRLF * 2)))
-    rows = rows.select(
+    # Parts of a record refer to the block more than once.
+    rows = rows.withColumn("block", block).select(
         record_id(F.col("id")).alias("record_id"), F.when(revisit, record_id(F.col("original"))).alias("refers_to"),
         F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20").alias("url"),
-        base32_sha1(F.col("html").cast("binary")).alias("digest"), octets(block).alias("total"),
-        F.posexplode(pieces(block, SEGMENT)).alias("no", "piece"), octets(block).alias("length"), F.length(block).alias("chars"))
+        base32_sha1(F.col("html").cast("binary")).alias("digest"), octets(F.col("block")).alias("total"),
+        F.length("block").alias("chars"), F.posexplode(pieces(F.col("block"), SEGMENT)).alias("no", "piece"))
     first, many = F.col("no") == 0, F.col("chars") > SEGMENT
     last = (F.col("no") + 1) * SEGMENT >= F.col("chars")
     name = F.when(first, F.col("record_id")).otherwise(F.concat(F.expr("left(record_id, length(record_id) - 1)"), F.lit(":"), F.col("no") + 1, F.lit(">")))
