@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -70,7 +72,9 @@ class Codec:
         forced_ascii = forced.copy()
         forced_ascii[0x80:, :] = False
         self.forced_ascii = forced_ascii.ravel()
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.merges = self.tokenizer.model
+        self.characters = {b: c for c, b in alphabet.items()}
 
     def fragments(self, text: str) -> list[bytes]:
         raw = text.encode()
@@ -80,32 +84,41 @@ class Codec:
         cuts = [0, *(np.flatnonzero(forced[pairs]) + 1).tolist(), len(raw)]
         return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _ordinary(self, text: str) -> list[int]:
+    def _fragment(self, fragment: bytes) -> bytes:
+        text = fragment.decode()
+        if text.removeprefix(" ").isalpha():  # one word, which needs no splitting
+            ids = [t.id for t in self.merges.tokenize(fragment.decode("latin-1").translate(self.characters))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("i", ids).tobytes()
+
+    def _ordinary(self, text: str) -> bytes:
         if not text:
-            return []
+            return b""
         fragments, known = self.fragments(text), self.known
-        if missing := [f for f in dict.fromkeys(fragments) if f not in known]:
+        try:
+            return b"".join([known[f] for f in fragments])
+        except KeyError:
             if len(known) > REMEMBERED:
                 known.clear()
-                missing = list(dict.fromkeys(fragments))
-            found = self.tokenizer.encode_batch([f.decode() for f in missing], add_special_tokens=False)
-            known.update(zip(missing, (e.ids for e in found)))
-        return [i for f in fragments for i in known[f]]
+            missing = [f for f in set(fragments) if f not in known]
+            known.update(zip(missing, map(self._fragment, missing)))
+            return b"".join([known[f] for f in fragments])
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of ``text``; none for a null text. The strings of added
         tokens become those tokens."""
         ids, at, text = [], 0, text or ""
         for m in self.added_pattern.finditer(text):
-            ids += self._ordinary(text[at:m.start()])
-            ids.append(self.added[m[0]])
+            ids += [self._ordinary(text[at:m.start()]), array("i", [self.added[m[0]]]).tobytes()]
             at = m.end()
-        return ids + self._ordinary(text[at:])
+        ids.append(self._ordinary(text[at:]))
+        return np.frombuffer(b"".join(ids), dtype=np.int32)
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Text of token ids, those of added tokens included; bytes that form
         no character become U+FFFD."""
-        return b"".join([self.bytes_of[i] for i in ids]).decode(errors="replace")
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -124,15 +137,7 @@ class BytePairCoder:
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text column as an array; empty for null."""
-        definition = self.definition
-
-        @F.pandas_udf("array<int>")
-        def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _codec(definition.value)
-            for batch in texts:
-                yield pd.Series([np.array(codec.encode(t), dtype=np.int32) for t in batch], dtype=object)
-
-        return ids(text)
+        return self.round_trip(text)["ids"]
 
     def decode(self, ids: Column) -> Column:
         """Text of a column of token id arrays; empty for null."""
@@ -142,6 +147,24 @@ class BytePairCoder:
         def text(arrays: Iterator[pd.Series]) -> Iterator[pd.Series]:
             codec = _codec(definition.value)
             for batch in arrays:
-                yield pd.Series(["" if a is None else codec.decode(a.tolist()) for a in batch], dtype=object)
+                yield pd.Series(["" if a is None else codec.decode(a) for a in batch], dtype=object)
 
         return text(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` of a text column, and the ``text`` decoded from them. Ids
+        pass to Spark only, so a row's tokens are never Python objects all at
+        once."""
+        definition = self.definition
+
+        @F.arrow_udf("struct<ids:array<int>,text:string>")
+        def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(definition.value)
+            for batch in texts:
+                ids = [codec.encode(t.as_py()) for t in batch]
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.array([], dtype=np.int32)]))
+                decoded = pa.array((codec.decode(i) for i in ids), type=pa.string(), size=len(ids))
+                yield pa.StructArray.from_arrays([tokens, decoded], names=["ids", "text"])
+
+        return both(text)

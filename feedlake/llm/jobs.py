@@ -47,10 +47,10 @@ def tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, and digests of its token ids and of the
     text decoded from them. TOKENIZER_DIR names the folder of tokenizers."""
     coder = BytePairCoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    docs = read_table(spark, folder, "documents").select("doc_id", coder.encode(F.col("text")).alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    docs = read_table(spark, folder, "documents").select("doc_id", coder.round_trip(F.col("text")).alias("t"))
+    return docs.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("t.text", 256).alias("decoded_sha256"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -115,7 +116,6 @@ def test_line_dedup_keeps_first_and_unlike_lines(spark):
 
 
 def test_large_groups_of_lines_lose_no_pair(monkeypatch):
-    import numpy as np
     rng = np.random.default_rng(1)
     bits = rng.integers(0, 2**63, 60, dtype=np.uint64)
     bits = np.concatenate([bits, bits ^ np.uint64(0b1011), bits ^ np.uint64(1 << 60)])
@@ -142,9 +142,9 @@ def test_bpe_equals_whole_text_encoding(spark, tokenizer_path):
         codec = Codec(f.read())
     for t in texts:
         ids = plain.encode(t, add_special_tokens=False).ids
-        assert codec.encode(t) == ids, repr(t)
-        assert codec.decode(ids) == plain.decode(ids, skip_special_tokens=False) == t
-        assert codec.decode(ids[1:]) == plain.decode(ids[1:], skip_special_tokens=False)
+        assert codec.encode(t).tolist() == ids, repr(t)
+        assert codec.decode(np.array(ids)) == plain.decode(ids, skip_special_tokens=False) == t
+        assert codec.decode(np.array(ids[1:], dtype=int)) == plain.decode(ids[1:], skip_special_tokens=False)
     coder = BytePairCoder(spark, tokenizer_path)
     rows = table(spark, texts[:50] + [None, ""]).select("text", coder.encode(F.col("text")).alias("ids")).select("*", coder.decode(F.col("ids")).alias("back"))
     assert all(r.back == (r.text or "") for r in rows.collect())
