@@ -1,24 +1,10 @@
-"""Shared building blocks: size-checked broadcast and distributed ordinals."""
+"""Shared building blocks: distributed ordinals and choices per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup tables below this many rows are broadcast; larger ones are joined
-# with a shuffle (AQE may still pick a broadcast from runtime statistics).
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the row count of ``df``.
-
-    The count runs on the (small) lookup side only; beyond the limit the
-    frame is returned unhinted and Spark uses a shuffled join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def ordinal(df: DataFrame, order: list[Column | str], chunk_cols: list[Column | str],
             name: str = "ord", partition: list[str] = ()) -> DataFrame:
     """Number rows 1..N in ``order`` (per ``partition`` when given) without

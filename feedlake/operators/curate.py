@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import (ad_hits, clean_text, is_advert, is_filler,
                                      mentions_bot, trim_ws)
-from feedlake.operators.common import bounded_broadcast
 
 UNKNOWN_LOCATION = "IP未知"
 
@@ -37,8 +36,7 @@ def drop_filler(cleaned: DataFrame, clean: str = "clean") -> DataFrame:
 
 
 def _regions(region_map: DataFrame) -> DataFrame:
-    return bounded_broadcast(region_map.select(
-        F.col("location").alias("_loc"), F.col("region").alias("_region")), 10_000)
+    return region_map.select(F.col("location").alias("_loc"), F.col("region").alias("_region"))
 
 
 def with_region(df: DataFrame, region_map: DataFrame, location: str = "ip_location") -> DataFrame:

@@ -36,15 +36,18 @@ def dy_detail_writes(captures: DataFrame) -> DataFrame:
 
 
 def upsert_rows(target: DataFrame, writes: DataFrame, supplied: list[str], key: str = "post_id",
-                platform: str | None = None) -> DataFrame:
+                platform: str | None = None, keep_known: bool = False) -> DataFrame:
     """Last write (largest capture_id) wins for every supplied column,
     nulls included; other columns and ``add_ts`` stay. New keys become one
-    row with ``add_ts`` from their first write."""
+    row with ``add_ts`` from their first write.
+
+    With ``keep_known``, a null in a write leaves the stored value, and a
+    write older than the stored row's ``last_modify_ts`` changes nothing."""
     keys = [key] if isinstance(key, str) else list(key)
     per_key = writes.groupBy(*keys).agg(
         F.max_by(F.struct(*supplied), F.col("capture_id")).alias("_last"),
         F.min_by(F.col("_at"), F.col("capture_id")).alias("_first_at"))
-    return _apply_writes(target, per_key, supplied, keys, platform)
+    return _apply_writes(target, per_key, supplied, keys, platform, keep_known=keep_known)
 
 
 def upsert_guarded(target: DataFrame, writes: DataFrame, supplied: list[str], key: str = "post_id",
@@ -61,12 +64,15 @@ def upsert_guarded(target: DataFrame, writes: DataFrame, supplied: list[str], ke
 
 
 def _apply_writes(target: DataFrame, per_key: DataFrame, supplied: list[str], key: str,
-                  platform: str | None, insert_if=None) -> DataFrame:
+                  platform: str | None, insert_if=None, keep_known: bool = False) -> DataFrame:
     """Join one write per key (``_last``, ``_first_at``) to the target:
     matched rows take the supplied columns, unmatched keys are inserted."""
     keys = [key] if isinstance(key, str) else list(key)
     t = target.join(per_key, keys, "left")
-    cols = [F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c)
+    applies = F.col("_last").isNotNull()
+    if keep_known:
+        applies &= F.coalesce(F.col("_last.last_modify_ts") >= F.col("last_modify_ts"), F.lit(True))
+    cols = [F.when(applies, F.coalesce(f"_last.{c}", c) if keep_known else F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c)
             if c in supplied else F.col(c) for c in target.columns]
     updated = t.select(*cols)
     new = per_key.join(target.select(*keys).distinct(), keys, "left_anti")

@@ -11,7 +11,7 @@ from feedlake.functions.refs import is_dy_short, post_ref
 from feedlake.functions.text import strip_inline_tags, trim_ws
 from feedlake.functions.values import CHINA_TZ, first_digits
 from feedlake.operators import bili, wb, xhs
-from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal, rows_at_min
+from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
 from feedlake.sources.captures import explode_items, successful
 
 PAGE_SIZE = {"xhs": 20, "ks": 20, "bili": 20, "zhihu": 20, "dy": 10, "wb": 10}
@@ -27,12 +27,14 @@ def new_records(hits: DataFrame, history: DataFrame, key: str = "post_id") -> Da
     return first.join(seen, "_k", "left_anti")
 
 
-def page_range(hits: DataFrame, start: int = 1, max_items: int = 100) -> DataFrame:
+def page_range(hits: DataFrame, captured: DataFrame, start: int = 1, max_items: int = 100) -> DataFrame:
     """Hits on the page window a crawl from page ``start`` aiming at
-    ``max_items`` would fetch; only the first capture of a page counts."""
+    ``max_items`` would fetch. Of the successful captures of a page
+    (``captured``) only the first counts, also when it shows no hits."""
     size = F.create_map(*[x for p, z in PAGE_SIZE.items() for x in (F.lit(p), F.lit(z))])[F.col("platform")]
     pages = F.floor(F.greatest(F.lit(max_items), size) / size)
-    h = rows_at_min(hits, ["platform", "run_id", "source_keyword", "page_no"], "capture_id")
+    first = captured.groupBy("platform", "run_id", "source_keyword", "page_no").agg(F.min("capture_id").alias("capture_id"))
+    h = hits.join(first.select("capture_id"), "capture_id", "left_semi")
     return (h.where((F.col("page_no") >= start) & (F.col("page_no") <= start + pages - 1))
             .select("platform", "run_id", "source_keyword", "page_no", "pos", "post_id"))
 

@@ -7,7 +7,7 @@ into folders the caller names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.refs import creator_ref
@@ -18,14 +18,21 @@ from feedlake.sources import sinks
 from feedlake.sources.captures import classify
 from feedlake.sources.tables import Tables
 
+
+def place_name(location: Column) -> Column:
+    """The place alone, without the label that some platforms put before it."""
+    return F.regexp_replace(location, r"^IP ?属地[:：]?\s*", "")
+
+
 def note_store_columns() -> dict:
-    """Stored post table columns from unified posts."""
+    """Stored post table columns from unified posts. Payloads carry no
+    nickname in the unified form, so the stored one stays."""
     return {
         "post_id": F.col("post_id"), "platform": F.col("platform"), "user_id": F.col("author_id"),
         "nickname": F.lit(None).cast("string"), "title": F.col("title"), "desc": F.col("text"),
         "create_time": F.unix_seconds(F.col("created_at")), "liked_count": F.col("likes").cast("string"),
         "comment_count": F.col("comments").cast("string"), "share_count": F.col("shares").cast("string"),
-        "ip_location": F.col("ip_location"), "note_url": F.col("url"), "source_keyword": F.col("source_keyword"),
+        "ip_location": place_name(F.col("ip_location")), "note_url": F.col("url"), "source_keyword": F.col("source_keyword"),
     }
 
 
@@ -71,7 +78,7 @@ def run_search_crawl(spark: SparkSession, root: str, out: str) -> DataFrame:
     sinks.write_jsonl(posts.withColumn("mode", F.lit("search")).drop("capture_id", "_at"),
                       f"{out}/posts_jsonl", ts="created_at")
     supplied = [c for c in note_store_columns() if c not in ("post_id", "platform")] + ["last_modify_ts"]
-    stored = merge.upsert_rows(t.note_store, posts_as_stored(posts), supplied, key=["platform", "post_id"])
+    stored = merge.upsert_rows(t.note_store, posts_as_stored(posts), supplied, key=["platform", "post_id"], keep_known=True)
     sinks.write_version(stored, f"{out}/note_store")
     return found
 
@@ -141,8 +148,8 @@ def comment_store_columns() -> dict:
         "comment_id": F.col("comment_id"), "platform": F.col("platform"), "post_id": F.col("post_id"),
         "parent_comment_id": F.col("parent_comment_id"), "user_id": F.col("author_id"),
         "nickname": F.lit(None).cast("string"), "content": F.col("content"),
-        "create_time": F.unix_seconds(F.col("created_at")), "like_count": F.col("likes").cast("string"),
-        "sub_comment_count": F.col("replies").cast("string"), "ip_location": F.col("ip_location"),
+        "create_time": F.unix_seconds(F.col("created_at")), "like_count": F.when(F.col("platform") != "ks", F.col("likes").cast("string")),
+        "sub_comment_count": F.col("replies").cast("string"), "ip_location": place_name(F.col("ip_location")),
     }
 
 
@@ -183,4 +190,4 @@ def comment_crawl_store(spark: SparkSession, root: str) -> DataFrame:
     writes = got.select(*[c.alias(n) for n, c in cols.items()], "capture_id", "_at",
                         F.col("_at").alias("last_modify_ts"))
     supplied = [n for n in cols if n not in ("comment_id", "platform")] + ["last_modify_ts"]
-    return merge.upsert_rows(t.comment_store, writes, supplied, key=["platform", "comment_id"])
+    return merge.upsert_rows(t.comment_store, writes, supplied, key=["platform", "comment_id"], keep_known=True)

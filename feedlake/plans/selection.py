@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.refs import creator_ref, post_ref, query_params
 from feedlake.functions.text import trim_ws
 from feedlake.operators import search, selection, threads
+from feedlake.sources.captures import successful
 from feedlake.sources.tables import Tables
 
 
@@ -20,8 +21,9 @@ def new_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_range(spark: SparkSession, root: str) -> DataFrame:
-    hits = search.search_hits(Tables(spark, root).captures)
-    return selection.page_range(hits, start=1, max_items=100)
+    captures = Tables(spark, root).captures
+    pages = successful(captures, kinds=["search_page"])
+    return selection.page_range(search.search_hits(captures), pages, start=1, max_items=100)
 
 
 def daily_quota(spark: SparkSession, root: str) -> DataFrame:

@@ -55,11 +55,10 @@ def run_to_completion(query_builder, checkpoint: str):
 
 
 def _batch_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether anything was written to ``path`` yet. Storage errors surface:
+    taking them for a missing table would drop what it holds."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 # ---- log levels ------------------------------------------------------------------------
