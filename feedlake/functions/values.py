@@ -65,6 +65,16 @@ def first_digits(col: Column) -> Column:
     return F.coalesce(digits.try_cast("bigint"), F.lit(0)).cast("bigint")
 
 
+def compact_count(col: Column, missing: int | None = None) -> Column:
+    """The first number of a counter with its unit: ``1.2万`` gives 12000,
+    ``10+`` gives 10; ``missing`` when there is no ASCII digit."""
+    pattern = r"([0-9]+(?:\.[0-9]+)?)(万|亿)?"
+    unit = F.regexp_extract(col, pattern, 2)
+    factor = F.when(unit == "万", 10_000).when(unit == "亿", 100_000_000).otherwise(1)
+    number = F.regexp_extract(col, pattern, 1).try_cast("decimal(28,9)")
+    return F.coalesce(F.floor(number * factor).try_cast("bigint"), F.lit(missing).cast("bigint"))
+
+
 def strict_bigint(col: Column) -> Column:
     """Optional sign and ASCII digits only (after trimming), else null."""
     t = trim_ws(col)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.refs import is_dy_short, post_ref
 from feedlake.functions.text import strip_inline_tags, trim_ws
-from feedlake.functions.values import CHINA_TZ, first_digits
+from feedlake.functions.values import CHINA_TZ, compact_count, first_digits
 from feedlake.operators import bili, wb, xhs
-from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
+from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal, substrings
 from feedlake.sources.captures import explode_items, successful
 
+#: Posts of one day are numbered together when posts are ranked by time.
+RANK_CHUNK_MS = 86_400_000
+
 PAGE_SIZE = {"xhs": 20, "ks": 20, "bili": 20, "zhihu": 20, "dy": 10, "wb": 10}
 
 
@@ -151,25 +154,48 @@ def resolve_short_links(refs: DataFrame, short_links: DataFrame) -> DataFrame:
             .select("ref_id", "short_url", "post_id"))
 
 
-def hydrate_hits(captures: DataFrame, pages: DataFrame) -> DataFrame:
-    """xhs search hits with their detail: API detail first, page detail as
-    fallback; hits with neither are dropped."""
+def detailed_hits(captures: DataFrame, pages: DataFrame) -> DataFrame:
+    """xhs search hits with their detail ``d``: API detail first, page
+    detail as fallback; hits with neither are dropped."""
     hits = explode_items(xhs.search_items(captures), F.col("hits")).select(
         "capture_id", "pos", F.col("it.id").alias("note_id"), "source_keyword",
         F.col("it.xsec_token").alias("xsec_token")).dropDuplicates(["capture_id", "pos"])
+
+    def detail(source: str, likes: Column, prefix: str = "") -> Column:
+        fields = [F.col(prefix + c).alias(c) for c in ("title", "type")]
+        return F.struct(F.lit(source).alias("source"), *fields, F.col(prefix + "time").try_cast("bigint").alias("time"),
+                        likes.alias("liked_count"))
+
     api = xhs.note_cards(captures).select(F.col("parent_id").alias("note_id"), "capture_id",
-                                          F.col("n.title").alias("title"))
-    api = latest_per_key(api.withColumnRenamed("capture_id", "_cid"), ["note_id"], ["_cid"]) \
-        .select("note_id", F.col("title").alias("api_title"), F.lit(True).alias("_api"))
-    page = xhs.page_notes(pages)[0].select("note_id", "page_id", "title")
-    page = latest_per_key(page, ["note_id"], ["page_id"]).select("note_id", F.col("title").alias("page_title"),
-                                                                F.lit(True).alias("_page"))
-    j = hits.join(api, "note_id", "left").join(page, "note_id", "left")
-    source = F.when(F.col("_api"), "api").when(F.col("_page"), "page")
-    title = F.when(F.col("_api"), F.col("api_title")).otherwise(F.col("page_title"))
-    return (j.where(source.isNotNull())
-            .select("capture_id", "pos", "note_id", "source_keyword", "xsec_token",
-                    source.alias("detail_source"), title.alias("title")))
+                                          detail("api", F.col("n.interact_info.liked_count"), "n.").alias("_api"))
+    page = xhs.page_notes(pages)[0].select("note_id", "page_id", detail("page", F.col("liked_count")).alias("_page"))
+    api = latest_per_key(api.withColumnRenamed("capture_id", "_order"), ["note_id"], ["_order"]).drop("_order")
+    page = latest_per_key(page, ["note_id"], ["page_id"]).drop("page_id")
+    return (hits.join(api, "note_id", "left").join(page, "note_id", "left")
+            .withColumn("d", F.coalesce("_api", "_page")).where(F.col("d").isNotNull()).drop("_api", "_page"))
+
+
+def hydrate_hits(captures: DataFrame, pages: DataFrame) -> DataFrame:
+    """xhs search hits with where their detail comes from, and its title."""
+    return detailed_hits(captures, pages).select(
+        "capture_id", "pos", "note_id", "source_keyword", "xsec_token", F.col("d.source").alias("detail_source"), "d.title")
+
+
+def search_rankings(captures: DataFrame, pages: DataFrame) -> DataFrame:
+    """The xhs posts found for each keyword, ranked within their type by
+    time (newest first) and by likes (most first)."""
+    found = detailed_hits(captures, pages).where(F.col("source_keyword").isNotNull())
+    # All hits of a post carry the same detail.
+    posts = found.groupBy("source_keyword", "note_id").agg(F.any_value("d").alias("d")).select(
+        "source_keyword", "note_id", "d.type", "d.time", compact_count(F.col("d.liked_count"), 0).alias("likes"))
+    newest = F.coalesce(-F.floor(F.col("time") / RANK_CHUNK_MS), F.lit(2 ** 62))
+    by_time = ordinal(posts, [F.col("time").desc_nulls_last(), F.col("note_id")], [newest], "latest_rank",
+                      partition=["source_keyword", "type"])
+    # Equal like counts share a chunk, and a keyword has few posts per count.
+    ranked = ordinal(by_time, [F.desc("likes"), F.col("note_id")], [-F.col("likes")], "popular_rank",
+                     partition=["source_keyword", "type"])
+    return ranked.select("source_keyword", "note_id", "type", "time", "likes", F.col("latest_rank").cast("int"),
+                         F.col("popular_rank").cast("int"))
 
 
 def expand_long_text(captures: DataFrame, pages: DataFrame) -> DataFrame:
@@ -189,57 +215,22 @@ def expand_long_text(captures: DataFrame, pages: DataFrame) -> DataFrame:
                     strip_inline_tags(text).alias("content"))
 
 
-# Keyword lists up to this many entries are broadcast and every post is
-# tested against every keyword inside the JVM; longer lists are matched
-# through an equi-join on leading characters (``_gram_matches``).
-NESTED_KEYWORDS = 2_000
-# Leading characters of a keyword used as its join key.
-KEY_CHARS = 3
-
-
-def _nested_matches(texts: DataFrame, kws: DataFrame) -> DataFrame:
-    match = F.coalesce(F.col("_t").contains(F.col("_k")), F.lit(False)) | \
-        F.coalesce(F.col("_d").contains(F.col("_k")), F.lit(False))
-    return texts.join(F.broadcast(kws), match)
-
-
-def _grams(text: str) -> Column:
-    """Every substring of 0..KEY_CHARS characters of ``text``; null for a
-    null text. (The empty string is the key of an empty keyword, which
-    every text contains.)"""
-    t = F.col(text)
-    n = F.length(t)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    subs = F.flatten(F.transform(starts, lambda i: F.array(
-        *[F.when(i + size - 1 <= n, F.substring(t, i, size)) for size in range(1, KEY_CHARS + 1)])))
-    return F.when(t.isNotNull(), F.concat(F.array(F.lit("")), F.filter(subs, lambda g: g.isNotNull())))
-
-
-def _gram_matches(texts: DataFrame, kws: DataFrame) -> DataFrame:
-    """Exact substring matches without comparing all pairs: a keyword can
-    only occur in a text that contains its first KEY_CHARS characters, so
-    texts are joined to keywords on those characters and each candidate is
-    then checked in full."""
-    keyed = kws.withColumn("_g", F.substring("_k", 1, KEY_CHARS))
-    grams = (texts.select("platform", "post_id", F.explode(F.array_distinct(F.concat(
-        F.coalesce(_grams("_t"), F.array()), F.coalesce(_grams("_d"), F.array())))).alias("_g")))
-    cand = grams.join(keyed, "_g").select("platform", "post_id", "keyword", "_k").distinct()
-    match = F.coalesce(F.col("_t").contains(F.col("_k")), F.lit(False)) | \
-        F.coalesce(F.col("_d").contains(F.col("_k")), F.lit(False))
-    return cand.join(texts, ["platform", "post_id"]).where(match)
-
-
-def keyword_search(posts: DataFrame, n: int = 20, nested_limit: int = NESTED_KEYWORDS) -> DataFrame:
+def keyword_search(posts: DataFrame, n: int = 20) -> DataFrame:
     """Posts per stored search keyword by case-insensitive substring match
-    on title or desc, ranked by likes."""
+    on title or desc, ranked by likes.
+
+    Every substring of a post that is as long as some keyword is joined to
+    the keywords, so posts are never compared with keywords they lack."""
     kws = posts.where(F.col("source_keyword").isNotNull()).select(
-        F.col("source_keyword").alias("keyword")).distinct().withColumn("_k", F.lower("keyword"))
+        F.col("source_keyword").alias("keyword")).distinct().withColumn("word", F.lower("keyword"))
     latest = latest_per_key(posts.select("platform", "post_id", "title", "desc", "liked_count",
                                          "last_modify_ts"), ["platform", "post_id"], ["last_modify_ts"])
-    texts = latest.select("platform", "post_id", F.lower(F.col("title")).alias("_t"),
-                          F.lower(F.col("desc")).alias("_d"), first_digits(F.col("liked_count")).alias("likes"))
-    few = kws.limit(nested_limit + 1).count() <= nested_limit
-    pairs = _nested_matches(texts, kws) if few else _gram_matches(texts, kws)
+    texts = latest.select("platform", "post_id", first_digits(F.col("liked_count")).alias("likes"),
+                          F.explode(F.array("title", "desc")).alias("_text"))
+    texts = texts.withColumn("_text", F.lower("_text"))
+    lengths = kws.agg(F.collect_set(F.char_length("word"))).scalar()
+    pairs = (substrings(texts, "_text", lengths).join(kws, "word")
+             .select("keyword", "platform", "post_id", "likes").distinct())
     w = Window.partitionBy("keyword").orderBy(F.desc("likes"), "platform", "post_id")
     return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("keyword", F.col("rank").cast("int"), "platform", "post_id", "likes"))

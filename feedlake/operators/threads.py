@@ -3,7 +3,7 @@ per-post ranking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.values import first_digits
@@ -125,3 +125,31 @@ def rank_comments(comments: DataFrame, n: int = 10) -> DataFrame:
 def comments_of_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Comments of the selected posts, each kept once."""
     return comments.join(posts.select("platform", "post_id").distinct(), ["platform", "post_id"], "left_semi")
+
+
+def comment_threads(comments: DataFrame) -> DataFrame:
+    """Each post's comments as threads: ``thread_no`` counts the threads of a
+    post from 1, newest first; ``pos`` is 0 for the root and counts the
+    replies to it in order of time. Missing times come last."""
+    cols = ["platform", "comment_id", "post_id", "parent_comment_id", "create_time", "content", "last_modify_ts"]
+    latest = latest_per_key(comments.select(*cols), ["platform", "comment_id"], ["last_modify_ts"])
+    parent = F.coalesce("parent_comment_id", F.lit(""))
+    c = latest.withColumn("_root", parent.isin("", "0") | (parent == F.col("comment_id")))
+    c = c.withColumn("thread_id", F.when(F.col("_root"), F.col("comment_id")).otherwise(parent)) \
+        .drop("parent_comment_id", "last_modify_ts")
+
+    def day(time: str) -> Column:
+        return F.floor(F.col(time) / 86_400)
+
+    last = F.lit(2 ** 62)
+    thread = ["platform", "post_id", "thread_id"]
+    threads = c.groupBy(*thread).agg(
+        F.when(F.max("_root"), F.max(F.when(F.col("_root"), F.col("create_time"))))
+        .otherwise(F.min("create_time")).alias("_time"))
+    threads = ordinal(threads, [F.col("_time").desc_nulls_last(), F.col("thread_id")],
+                      [F.coalesce(-day("_time"), last)], "thread_no", partition=["platform", "post_id"])
+    replies = ordinal(c.where(~F.col("_root")), [F.col("create_time").asc_nulls_last(), F.col("comment_id")],
+                      [F.coalesce(day("create_time"), last)], "pos", partition=thread)
+    placed = c.where("_root").withColumn("pos", F.lit(0).cast("bigint")).unionByName(replies)
+    return placed.join(threads.drop("_time"), thread).select(
+        "platform", "comment_id", "post_id", F.col("thread_no").cast("int"), F.col("pos").cast("int"), "thread_id", "content")

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import strip_inline_tags
-from feedlake.functions.values import china_offset_text, parse_offset_time
+from feedlake.functions.values import china_offset_text, is_json_object, parse_offset_time
 from feedlake.sources.captures import audit_ms, explode_items, parsed, successful
 
 USER = "STRUCT<id: STRING, screen_name: STRING, gender: STRING, profile_url: STRING, profile_image_url: STRING>"
 MBLOG = f"""id STRING, text STRING, created_at STRING, attitudes_count STRING,
  comments_count STRING, reposts_count STRING, region_name STRING, isLongText STRING,
- user {USER}"""
+ pics ARRAY<STRING>, user {USER}"""
 CARD = f"card_type STRING, mblog STRUCT<{MBLOG}>"
 CARDS = f"data STRUCT<cards: ARRAY<STRUCT<{CARD}, card_group: ARRAY<STRUCT<{CARD}>>>>>"
 
@@ -49,7 +49,7 @@ def flatten_cards(captures: DataFrame) -> DataFrame:
 
 def _mblog_type() -> str:
     return ("id:string,text:string,created_at:string,attitudes_count:string,comments_count:string,"
-            "reposts_count:string,region_name:string,isLongText:string,user:struct<id:string,"
+            "reposts_count:string,region_name:string,isLongText:string,pics:array<string>,user:struct<id:string,"
             "screen_name:string,gender:string,profile_url:string,profile_image_url:string>")
 
 
@@ -83,6 +83,22 @@ def notes(captures: DataFrame) -> DataFrame:
     return out.where(F.col("note_id").isNotNull()).dropDuplicates(["capture_id", "note_id"])
 
 
+def pictures(captures: DataFrame) -> DataFrame:
+    """The pictures of each post, in order (``pos`` of the post, ``entry`` of
+    the picture): named by a record with ``url`` and ``pid``, or a bare URL,
+    whose last path segment starts with the pid."""
+    posts = flatten_cards(captures).where(F.col("mblog.id").isNotNull())
+    p = posts.select("capture_id", "captured_at", F.col("mblog.id").alias("post_id"), "pos",
+                     F.posexplode("mblog.pics").alias("entry", "_pic"))
+    record = F.when(is_json_object(F.col("_pic")), F.from_json("_pic", "url STRING, pid STRING"))
+    url = F.when(record.isNotNull(), record["url"]).otherwise(F.col("_pic"))
+    pid = F.when(record.isNotNull(), record["pid"]).otherwise(
+        F.substring_index(F.substring_index("_pic", "/", -1), ".", 1))
+    name = F.concat(F.coalesce(pid, F.lit("")), F.lit("."), F.substring_index(url, ".", -1))
+    return p.select("capture_id", "captured_at", "post_id", "pos", "entry", name.alias("file_name"),
+                    url.alias("url")).where(F.col("url") != "")
+
+
 def comment_items(captures: DataFrame) -> DataFrame:
     """Each comment of a comment page followed by its inline replies."""
     c = parsed(successful(captures, "wb", ["comment_page"]), COMMENT_PAGE)

@@ -7,12 +7,14 @@ or run is pre-aggregated before the shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import log_level, trim_ws
-from feedlake.functions.values import CHINA_TZ, epoch_seconds, first_digits
-from feedlake.operators import search
+from feedlake.functions.values import CHINA_TZ, compact_count, epoch_seconds, first_digits
+from feedlake.operators import bili, dy, ks, search, wb, xhs, zhihu
 from feedlake.operators.common import latest_per_key
 from feedlake.sources.tables import Tables
 
@@ -52,6 +54,48 @@ def creator_post_stats(spark: SparkSession, root: str) -> DataFrame:
         F.min(t).alias("first_published"), F.max(t).alias("last_published"))
 
 
+def post_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Likes of each post at the end of every day (UTC+8) it was captured,
+    and how many it ``gained`` since the captured day before."""
+    captures = Tables(spark, root).captures
+    sources = [("xhs", xhs.notes, "note_id", "liked_count"), ("dy", dy.posts, "aweme_id", "liked_count"),
+               ("ks", ks.videos, "video_id", "liked_count"), ("bili", bili.videos, "video_id", "liked_count"),
+               ("wb", wb.notes, "note_id", "liked_count"), ("zhihu", zhihu.contents, "content_id", "voteup_count")]
+    records = reduce(DataFrame.unionByName, [
+        posts(captures).select("capture_id", F.lit(platform).alias("platform"), F.col(key).alias("post_id"),
+                               compact_count(F.col(likes).cast("string")).alias("likes"))
+        for platform, posts, key, likes in sources])
+    times = captures.select("capture_id", "captured_at").dropDuplicates(["capture_id"])
+    dated = (records.where(F.col("likes").isNotNull()).join(times, "capture_id")
+             .withColumn("day", F.to_date(F.from_utc_timestamp("captured_at", CHINA_TZ))))
+    daily = latest_per_key(dated, ["platform", "post_id", "day"], ["captured_at", "capture_id", "likes"])
+    before = F.lag("likes").over(Window.partitionBy("platform", "post_id").orderBy("day"))
+    return daily.select("platform", "post_id", "day", "likes", (F.col("likes") - before).alias("gained"))
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many commenters each two creators of a platform share."""
+    t = Tables(spark, root)
+    creators = t.note_store.where(F.col("user_id").isNotNull()).select(
+        "platform", "post_id", F.col("user_id").alias("creator")).distinct()
+    # Who commented on a post is settled before its creators are joined, so
+    # a post with very many comments is small by then.
+    commenters = t.comment_store.where(F.col("user_id").isNotNull()).select("platform", "post_id", "user_id").distinct()
+    members = (commenters.join(creators, ["platform", "post_id"]).where(F.col("user_id") != F.col("creator"))
+               .select("platform", "creator", "user_id").distinct())
+    sizes = members.groupBy("platform", "creator").agg(F.count(F.lit(1)).alias("size"))
+    a = members.withColumnRenamed("creator", "creator_a")
+    b = members.withColumnRenamed("creator", "creator_b")
+    shared = (a.join(b, ["platform", "user_id"]).where(F.col("creator_a") < F.col("creator_b"))
+              .groupBy("platform", "creator_a", "creator_b").agg(F.count(F.lit(1)).alias("shared")))
+    for side in ("a", "b"):
+        shared = shared.join(sizes.select("platform", F.col("creator").alias(f"creator_{side}"),
+                                          F.col("size").alias(f"audience_{side}")), ["platform", f"creator_{side}"])
+    either = F.col("audience_a") + F.col("audience_b") - F.col("shared")
+    return shared.select("platform", "creator_a", "creator_b", "shared", "audience_a", "audience_b",
+                         (F.col("shared") / either).alias("similarity"))
+
+
 LEVELS = [("error", "errors"), ("warning", "warnings"), ("success", "successes"), ("debug", "debugs"),
           ("info", "infos")]
 

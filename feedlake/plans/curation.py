@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import curate
 from feedlake.operators.common import ordinal
-from feedlake.plans.exports import CURATION_FIELDS, CURATION_SCHEMA, LINE_CHUNK, export_date, merged_records
+from feedlake.plans.exports import CURATION_FIELDS, LINE_CHUNK, csv_rows, merged_records
 from feedlake.session import cut_lineage
 from feedlake.sources.tables import Tables
 
 
 def tagged_comments(lines: DataFrame, region_map: DataFrame) -> DataFrame:
     """Curated rows in merge order (``ord``) with region and advert tags."""
-    merged = merged_records(lines)
-    f = F.from_json("rec", CURATION_SCHEMA)
-    rows = merged.select("ord", *[F.coalesce(f[c], F.lit("")).alias(c) for c in CURATION_FIELDS]) \
-        .withColumn("create_time", export_date(F.col("create_time")))
+    rows = csv_rows(merged_records(lines), CURATION_FIELDS, ["ord"])
     rows = curate.drop_bot_mentions(rows)
     rows = curate.drop_filler(curate.drop_empty_text(curate.with_clean(rows)))
     rows = rows.withColumn("content", F.col("clean")).drop("clean")

@@ -49,6 +49,12 @@ def hydrate_hits(spark: SparkSession, root: str) -> DataFrame:
     return selection.hydrate_hits(t.captures, t.page_captures)
 
 
+def search_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The xhs posts found for each keyword by time and by popularity."""
+    t = Tables(spark, root)
+    return selection.search_rankings(t.captures, t.page_captures)
+
+
 def expand_long_text(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return selection.expand_long_text(t.captures, t.page_captures)

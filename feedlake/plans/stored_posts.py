@@ -48,6 +48,11 @@ def rank_comments(spark: SparkSession, root: str) -> DataFrame:
     return threads.rank_comments(Tables(spark, root).comment_store, n=10)
 
 
+def comment_threads(spark: SparkSession, root: str) -> DataFrame:
+    """The stored comments of every post as readable threads."""
+    return threads.comment_threads(Tables(spark, root).comment_store)
+
+
 def format_epochs(spark: SparkSession, root: str) -> DataFrame:
     return stored.format_epochs(Tables(spark, root).comment_store)
 

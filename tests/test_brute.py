@@ -129,15 +129,7 @@ def test_merge_order(spark, folder):
     assert got == want, diff(got, want)
 
 
-def test_keyword_search_by_leading_characters(spark, folder):
-    # Force the equi-join path that long keyword lists take.
-    posts = spark.read.parquet(os.path.join(folder, "note_store.parquet"))
-    got = rows_of_spark(select_ops.keyword_search(posts, n=20, nested_limit=0))
-    want = Counter(tuple(_norm(v) for v in r) for r in brute_records.keyword_search(folder))
-    assert got == want, diff(got, want)
-
-
-def test_keyword_search_paths_agree_on_short_and_empty_keywords(spark):
+def test_keyword_search_with_short_and_empty_keywords(spark):
     # Made-up posts: one- and two-character keywords, an empty keyword and
     # a keyword that only appears across the title/desc boundary.
     rows = [("dy", "p1", "露营装备清单", "好", "12", 1, "露营"),
@@ -147,8 +139,6 @@ def test_keyword_search_paths_agree_on_short_and_empty_keywords(spark):
             ("xhs", "p5", "露营", None, "9", 1, "营装备")]
     posts = spark.createDataFrame(rows, "platform string, post_id string, title string, desc string, "
                                         "liked_count string, last_modify_ts bigint, source_keyword string")
-    nested = rows_of_spark(select_ops.keyword_search(posts, n=20))
-    grams = rows_of_spark(select_ops.keyword_search(posts, n=20, nested_limit=0))
-    assert nested == grams
-    assert not any(r[0] == "bc" for r in grams)
-    assert {r[3] for r in grams if r[0] == ""} == {"p1", "p2", "p3", "p4", "p5"}
+    found = {(r.keyword, r.post_id) for r in select_ops.keyword_search(posts, n=20).collect()}
+    assert found == {("露营", "p1"), ("露营", "p5"), ("营装备", "p1"), ("b", "p2"), ("b", "p4"),
+                     *(("", f"p{i}") for i in range(1, 6))}
