@@ -30,6 +30,12 @@ def new_records(hits: DataFrame, history: DataFrame, key: str = "post_id") -> Da
     return first.join(seen, "_k", "left_anti")
 
 
+def append_history(found: DataFrame, history: str, key: str = "post_id") -> None:
+    """Add the keys of ``found``, a result of ``new_records``, to the Parquet
+    table at the path ``history``, so that a later run skips them."""
+    found.select(F.col("_k").alias(key)).write.mode("append").parquet(history)
+
+
 def page_range(hits: DataFrame, captured: DataFrame, start: int = 1, max_items: int = 100) -> DataFrame:
     """Hits on the page window a crawl from page ``start`` aiming at
     ``max_items`` would fetch. Of the successful captures of a page

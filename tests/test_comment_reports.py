@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from feedlake.operators import media, threads, words
+from feedlake.operators import media, selection, threads, words
 from feedlake.plans import activity, exports
 from feedlake.session import scratch_path
 
@@ -121,3 +121,12 @@ def test_exported_fields_and_file_counts(spark):
     assert (rows[0].aweme_id, rows[0].liked_count, rows[0].title, rows[0].nickname) == ("7", "12345678.5", "1E5", "")
     assert [r.invalid for r in exports.invalid_per_file(df, "contents").collect()] == [1]
     assert {r.format: r.records for r in exports.file_inventory(df).collect()} == {"jsonl": 5, "json": 2}
+
+
+def test_found_posts_are_skipped_once_in_the_history(spark):
+    path = scratch_path(spark, "history-test")
+    spark.createDataFrame([("1",)], "post_id string").write.parquet(path)
+    hits = spark.createDataFrame([("1", 1, 0), (" 2", 1, 1), ("2", 2, 0), ("", 2, 1)], "post_id string, capture_id bigint, pos int")
+    selection.append_history(selection.new_records(hits, spark.read.parquet(path)), path)
+    assert sorted(r.post_id for r in spark.read.parquet(path).collect()) == ["1", "2"]
+    assert selection.new_records(hits, spark.read.parquet(path)).isEmpty()
