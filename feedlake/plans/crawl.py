@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.refs import creator_ref
-from feedlake.operators import bili, dy, ks, merge, search, selection, threads, unify, wb, xhs, zhihu
+from feedlake.functions.refs import creator_ref, last_segment, param
+from feedlake.functions.text import trim_ws
+from feedlake.functions.values import parse_local_time
+from feedlake.operators import bili, dy, ks, merge, search, selection, threads, tieba, unify, wb, xhs, zhihu
 from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
 from feedlake.session import cut_lineage
 from feedlake.sources import sinks
@@ -77,10 +79,16 @@ def run_search_crawl(spark: SparkSession, root: str, out: str) -> DataFrame:
                                                     ["platform", "post_id"], "left_semi")
     sinks.write_jsonl(posts.withColumn("mode", F.lit("search")).drop("capture_id", "_at"),
                       f"{out}/posts_jsonl", ts="created_at")
+    store_posts(t.note_store, posts, out)
+    return found
+
+
+def store_posts(note_store: DataFrame, posts: DataFrame, out: str) -> None:
+    """Write the stored post table with ``posts`` upserted as a new version
+    under ``out``."""
     supplied = [c for c in note_store_columns() if c not in ("post_id", "platform")] + ["last_modify_ts"]
-    stored = merge.upsert_rows(t.note_store, posts_as_stored(posts), supplied, key=["platform", "post_id"], keep_known=True)
+    stored = merge.upsert_rows(note_store, posts_as_stored(posts), supplied, key=["platform", "post_id"], keep_known=True)
     sinks.write_version(stored, f"{out}/note_store")
-    return found
 
 
 def unified_posts_with_order(captures: DataFrame) -> DataFrame:
@@ -95,43 +103,89 @@ def unified_posts_with_order(captures: DataFrame) -> DataFrame:
 
 # ---- detail mode ----------------------------------------------------------------------------
 
-def detail_posts(refs: DataFrame, short_links: DataFrame, captures: DataFrame) -> DataFrame:
+def page_posts(pages: DataFrame) -> DataFrame:
+    """Unified posts that have a detail page of their own (xhs, wb, zhihu,
+    tieba); ``capture_id`` is the page's id, and the latest page wins."""
+    threads = tieba.records(pages, "thread_details").withColumn(
+        "created_at", F.nullif(parse_local_time(F.col("publish_time")), F.lit(0)))
+    sources = {"xhs": xhs.page_notes(pages)[0], "wb": wb.page_posts(pages).select("page_id", *wb.note_fields(F.col("s"))),
+               "zhihu": zhihu.page_contents(pages), "tieba": threads}
+    posts = unify.union_all([unify.posts(df.withColumnRenamed("page_id", "capture_id"), p, unify.POST_MAPS[p])
+                             for p, df in sources.items()])
+    at = pages.select(F.col("page_id").alias("capture_id"), F.unix_millis("captured_at").alias("_at")).dropDuplicates(["capture_id"])
+    return latest_per_key(posts.join(at, "capture_id"), ["platform", "post_id"], ["capture_id"])
+
+
+def detail_posts(refs: DataFrame, short_links: DataFrame, captures: DataFrame, pages: DataFrame) -> DataFrame:
     """Referenced posts (ids, URLs and resolved short links) with their
-    captured detail, normalised to the unified post shape."""
+    captured detail, normalised to the unified post shape. ``detail`` tells
+    whether it came from an ``api`` response or, failing that, a ``page``."""
     chosen = selection.select_posts(refs, captures).select("platform", "post_id")
     short = selection.resolve_short_links(refs, short_links).select(F.lit("dy").alias("platform"), "post_id")
-    xrefs = (selection.parsed_refs(refs).where(F.col("platform").isin("xhs", "zhihu"))
-             .select("platform", F.col("r.post_id").alias("post_id")).where(F.col("post_id").isNotNull()))
-    wanted = chosen.unionByName(short).unionByName(xrefs).distinct()
-    details = captures.where(F.col("kind").isin("detail", "video_detail", "search_page", "creator_feed"))
-    return unified_posts_with_order(details).join(wanted, ["platform", "post_id"], "left_semi")
+    named = selection.parsed_refs(refs).where(F.col("platform").isin("xhs", "zhihu", "wb", "tieba")).select(
+        "platform", F.when(F.col("platform").isin("wb", "tieba"), last_segment(trim_ws(F.col("ref"))))
+        .otherwise(F.col("r.post_id")).alias("post_id")).where(F.col("post_id").isNotNull())
+    wanted = chosen.unionByName(short).unionByName(named).distinct()
+    key = ["platform", "post_id"]
+    api = unified_posts_with_order(captures.where(F.col("kind").isin("detail", "video_detail"))).join(wanted, key, "left_semi")
+    page = page_posts(pages).join(wanted, key, "left_semi").join(api, key, "left_anti")
+    return api.withColumn("detail", F.lit("api")).unionByName(page.withColumn("detail", F.lit("page")))
+
+
+def _marked_new(posts: DataFrame, note_store: DataFrame) -> DataFrame:
+    return (posts.join(_stored(note_store), ["platform", "post_id"], "left")
+            .withColumn("is_new", F.col("_stored").isNull()).drop("_stored", "_at"))
 
 
 def detail_crawl_store(spark: SparkSession, root: str) -> DataFrame:
+    """The referenced posts in full, and whether each is new to the store."""
     t = Tables(spark, root)
-    posts = detail_posts(t.post_refs, t.short_links, t.captures)
-    return (posts.join(_stored(t.note_store), ["platform", "post_id"], "left")
-            .withColumn("is_new", F.col("_stored").isNull()).drop("_stored", "_at"))
+    return _marked_new(detail_posts(t.post_refs, t.short_links, t.captures, t.page_captures), t.note_store)
+
+
+def run_detail_crawl(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Detail mode with its write: the upserted post table under ``out``."""
+    t = Tables(spark, root)
+    posts = cut_lineage(detail_posts(t.post_refs, t.short_links, t.captures, t.page_captures))
+    store_posts(t.note_store, posts, out)
+    return _marked_new(posts, t.note_store)
 
 
 # ---- creator mode -------------------------------------------------------------------------------
 
 def creator_profiles(captures: DataFrame, pages: DataFrame) -> DataFrame:
-    """Unified creator profiles from API captures and profile pages."""
-    api = unify.all_creators(captures)
-    xp = unify.creators(xhs.page_creators(pages)[0], "xhs", unify.CREATOR_MAPS["xhs"])
-    zp = unify.creators(zhihu.page_creators(pages), "zhihu", dict(unify.CREATOR_MAPS["zhihu"], user_id="url_token"))
-    return unify.union_all([api, xp, zp]).dropDuplicates(["platform", "user_id"])
+    """Unified creator profiles, each from its latest capture: an API
+    response or, on xhs, zhihu and tieba, a profile page."""
+    maps = dict(unify.CREATOR_MAPS, zhihu=dict(unify.CREATOR_MAPS["zhihu"], user_id="url_token"))
+    sources = {"xhs": xhs.page_creators(pages)[0], "zhihu": zhihu.page_creators(pages), "tieba": tieba.records(pages, "creators")}
+    on_pages = [unify.creators(df.withColumnRenamed("page_id", "capture_id"), p, maps[p]) for p, df in sources.items()]
+    every = unify.union_all([unify.all_creators(captures), *on_pages])
+    return latest_per_key(every, ["platform", "user_id"], ["capture_id"])
+
+
+def tieba_feed(pages: DataFrame) -> DataFrame:
+    """The threads that tieba creator pages list, at their first place."""
+    listed = tieba.records(pages, "creator_threads").select(
+        F.lit("tieba").alias("platform"), param(F.col("creator_link"), "id").alias("creator_id"),
+        F.col("note_id").alias("post_id"), "page_id", "pos").where(F.col("post_id").isNotNull())
+    first = earliest_per_key(listed, ["platform", "creator_id", "post_id"], ["page_id", "pos"])
+    return ordinal(first, ["page_id", "pos"], ["page_id"], "rank", partition=["platform", "creator_id"]).select(
+        "platform", "creator_id", "post_id", F.col("rank").cast("int"))
+
+
+def creator_feeds(refs: DataFrame, captures: DataFrame, pages: DataFrame) -> DataFrame:
+    """The posts of the referenced creators, in the order of their feeds."""
+    creator = F.when(F.col("platform") == "tieba", param(F.col("ref"), "id")).otherwise(creator_ref(F.col("platform"), F.col("ref")))
+    wanted = (refs.where(F.col("entity") == "creator").select("platform", creator.alias("creator_id"))
+              .where(F.col("creator_id").isNotNull()).distinct())
+    return selection.owner_feed(captures).unionByName(tieba_feed(pages)).join(wanted, ["platform", "creator_id"], "left_semi")
 
 
 def creator_crawl_store(spark: SparkSession, root: str) -> DataFrame:
     """Posts of the referenced creators' feeds with the creator's profile
     and whether each post is new to the store."""
     t = Tables(spark, root)
-    refs = (t.post_refs.where(F.col("entity") == "creator")
-            .select("platform", creator_ref(F.col("platform"), F.col("ref")).alias("creator_id"))
-            .where(F.col("creator_id").isNotNull()).distinct())
-    feed = selection.owner_feed(t.captures).join(refs, ["platform", "creator_id"], "left_semi")
+    feed = creator_feeds(t.post_refs, t.captures, t.page_captures)
     prof = creator_profiles(t.captures, t.page_captures).select(
         "platform", F.col("user_id").alias("creator_id"), "nickname", "fans")
     return (feed.join(prof, ["platform", "creator_id"], "left")
@@ -140,6 +194,19 @@ def creator_crawl_store(spark: SparkSession, root: str) -> DataFrame:
                     F.col("_stored").isNull().alias("is_new")))
 
 
+def run_creator_crawl(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Creator mode with its writes: the profiles of the referenced creators
+    and the post table with their posts upserted, both under ``out``."""
+    t = Tables(spark, root)
+    feed = cut_lineage(creator_crawl_store(spark, root))
+    creators = feed.select("platform", F.col("creator_id").alias("user_id")).distinct()
+    profiles = creator_profiles(t.captures, t.page_captures).join(creators, ["platform", "user_id"], "left_semi")
+    sinks.write_version(profiles.drop("capture_id"), f"{out}/creators")
+    posts = unified_posts_with_order(t.captures.where(F.col("kind") == "creator_feed"))
+    store_posts(t.note_store, posts.join(feed, ["platform", "post_id"], "left_semi"), out)
+    return feed
+
+
 # ---- comments ---------------------------------------------------------------------------------------
 
 def comment_store_columns() -> dict:

@@ -116,47 +116,25 @@ def stream_new_records(spark: SparkSession, captures_path: str, history: DataFra
 
 # ---- current record per comment ------------------------------------------------------------
 
-STATE_COLS = ["comment_id", "post_id", "content", "like_count", "first_seen_ts", "last_modify_ts",
-              "_first_cid", "_last_cid"]
-
-
-def merge_current(current: DataFrame | None, batch_records: DataFrame) -> DataFrame:
-    """Fold a batch into the current records: the largest capture_id
-    supplies the values, the smallest the first-seen time."""
-    agg = batch_records.groupBy("comment_id").agg(
-        F.max_by(F.struct("post_id", "content", "like_count", F.col("at").alias("last_modify_ts")),
-                 "capture_id").alias("_l"),
-        F.max("capture_id").alias("_last_cid"),
-        F.min_by("at", "capture_id").alias("first_seen_ts"), F.min("capture_id").alias("_first_cid"))
-    rows = agg.select("comment_id", "_l.post_id", "_l.content", "_l.like_count", "first_seen_ts",
-                      "_l.last_modify_ts", "_first_cid", "_last_cid")
-    if current is None:
-        return rows
-    both = current.select(*STATE_COLS).unionByName(rows)
-    return both.groupBy("comment_id").agg(
-        F.max_by(F.struct("post_id", "content", "like_count", "last_modify_ts"), "_last_cid").alias("_l"),
-        F.max("_last_cid").alias("_last_cid"),
-        F.min_by("first_seen_ts", "_first_cid").alias("first_seen_ts"),
-        F.min("_first_cid").alias("_first_cid")).select(
-        "comment_id", "_l.post_id", "_l.content", "_l.like_count", "first_seen_ts", "_l.last_modify_ts",
-        "_first_cid", "_last_cid")
+def merged_batch(records: DataFrame) -> DataFrame:
+    """One row per comment: the largest capture_id supplies the values, the
+    smallest the first-seen time."""
+    return records.groupBy("comment_id").agg(
+        F.max_by(F.struct("post_id", "content", "like_count", F.col("at").alias("last_modify_ts")), "capture_id").alias("last"),
+        F.max("capture_id").alias("last_capture"), F.min_by("at", "capture_id").alias("first_seen_ts"),
+        F.min("capture_id").alias("first_capture")).select(
+        "comment_id", "last.*", "last_capture", "first_seen_ts", "first_capture")
 
 
 def stream_upsert(spark: SparkSession, captures_path: str, table: str, checkpoint: str,
                   max_files: int | None = None) -> DataFrame:
-    """Keep the current record per dy comment; each micro-batch writes a
-    new version of the table under its batch id (a replay rewrites the same
-    version from the previous one)."""
+    """Keep the current record per dy comment. Each micro-batch writes only
+    its own records, merged per comment, under its batch id: its work doesn't
+    grow with the table, and a replay rewrites just what it wrote before.
+    ``current_table`` merges the batches when the table is read."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        current = None
-        if _batch_exists(s, table):
-            versions = s.read.parquet(table).where(F.col("v") < batch_id)
-            last = versions.agg(F.max("v")).first()[0]
-            if last is not None:
-                current = versions.where(F.col("v") == last).drop("v")
-        merge_current(current, dy_comment_records(batch)).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        merged_batch(dy_comment_records(batch)).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     stream = file_stream(spark, captures_path, max_files).where(
         (F.col("platform") == "dy") & F.col("kind").isin("comment_page", "reply_page"))
@@ -165,11 +143,11 @@ def stream_upsert(spark: SparkSession, captures_path: str, table: str, checkpoin
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The latest version of a table kept by ``stream_upsert``."""
-    versions = spark.read.parquet(table)
-    last = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == last).select(
-        "comment_id", "post_id", "content", "like_count", "first_seen_ts", "last_modify_ts")
+    """The current records of a table kept by ``stream_upsert``."""
+    return spark.read.parquet(table).groupBy("comment_id").agg(
+        F.max_by(F.struct("post_id", "content", "like_count", "last_modify_ts"), "last_capture").alias("last"),
+        F.min_by("first_seen_ts", "first_capture").alias("first_seen_ts")).select(
+        "comment_id", "last.post_id", "last.content", "last.like_count", "first_seen_ts", "last.last_modify_ts")
 
 
 # ---- per-post cap -------------------------------------------------------------------------------
@@ -183,17 +161,15 @@ def _cap_fn(n: int):
         taken: list[str] = json.loads(state.get[0]) if state.exists else []
         if len(taken) >= n:
             return
-        batch = pd.concat(list(frames), ignore_index=True).sort_values(["capture_id", "pos"])
-        seen = set(taken)
-        out = []
-        for cid in batch["comment_id"]:
-            if len(taken) >= n:
-                break
-            if cid in seen:
-                continue
-            seen.add(cid)
-            taken.append(cid)
-            out.append((key[0], len(taken), cid))
+        # Of a hot post's many rows, never more than n beside the arriving
+        # frame are held.
+        first = pd.DataFrame(columns=["comment_id", "capture_id", "pos"])
+        for frame in frames:
+            new = frame.loc[~frame["comment_id"].isin(taken), list(first.columns)]
+            first = (pd.concat([first, new] if len(first) else [new]).sort_values(["capture_id", "pos"])
+                     .drop_duplicates("comment_id").head(n - len(taken)))
+        out = [(key[0], rank, cid) for rank, cid in enumerate(first["comment_id"], len(taken) + 1)]
+        taken += first["comment_id"].tolist()
         state.update((json.dumps(taken),))
         if out:
             yield pd.DataFrame(out, columns=["post_id", "rank", "comment_id"])
