@@ -182,6 +182,15 @@ def follow_edges(captures: DataFrame) -> DataFrame:
     return latest_per_key(edges, ["up_id", "fan_id"], ["capture_id", "pos"]).drop("capture_id", "pos")
 
 
+def upsert_edges(stored: DataFrame, edges: DataFrame) -> DataFrame:
+    """The stored follow edges with ``edges`` added or brought up to date. A
+    name, bio or avatar that a new edge lacks stays as stored."""
+    key = ["up_id", "fan_id"]
+    values = [c for c in edges.columns if c not in key]
+    new = edges.select(*key, *[F.col(c).alias(f"new_{c}") for c in values])
+    return stored.join(new, key, "full").select(*key, *[F.coalesce(f"new_{c}", c).alias(c) for c in values])
+
+
 def search_items(captures: DataFrame) -> DataFrame:
     c = parsed(successful(captures, "bili", ["search_page"]), SEARCH_PAGE)
     return c.withColumn("hits", F.coalesce(F.col("p.data.result"), F.array()))

@@ -3,6 +3,7 @@ platform, mode and day, and versioned table replacement."""
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +65,25 @@ def write_json_array(df: DataFrame, out: str, order: str, ts: str | None = None)
 
 
 def write_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new version folder of a table and return it; the
-    previous version stays readable until the pointer is moved."""
-    path = f"{base.rstrip('/')}/version={uuid.uuid4().hex}"
+    """Write ``df`` as a new version folder of a table and return it. Readers
+    see it once it is complete; until then, and after a failed write, the
+    version before stays the current one."""
+    path = f"{base.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
-    df.sparkSession.createDataFrame([(path,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(f"{base.rstrip('/')}/_current")
     return path
 
 
+def versions(spark: SparkSession, base: str) -> list[str]:
+    """The complete versions of a table, oldest first; none if there is no
+    table yet."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def read_current(spark: SparkSession, base: str) -> DataFrame:
-    """The version a table's pointer names."""
-    path = spark.read.text(f"{base.rstrip('/')}/_current").first()[0]
-    return spark.read.parquet(path)
+    """The newest complete version of a table."""
+    found = versions(spark, base)
+    if not found:
+        raise FileNotFoundError(f"no complete version of a table under {base}")
+    return spark.read.parquet(found[-1])

@@ -11,6 +11,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from feedlake.operators import bili
+from feedlake.plans import captured, exports
 from feedlake.sources import files, sinks
 
 SCHEMA = "comment_id STRING, content STRING, likes BIGINT"
@@ -95,3 +97,28 @@ def test_versioned_table(spark):
     sinks.write_version(spark.range(2).withColumn("v", F.lit("b")), base)
     assert sorted(r.v for r in sinks.read_current(spark, base).collect()) == ["b", "b"]
     assert spark.read.parquet(first).count() == 3
+
+
+def test_half_written_version_is_not_current(spark, tmp_path):
+    base = str(tmp_path / "table")
+    assert sinks.versions(spark, base) == []
+    sinks.write_version(spark.range(3), base)
+    os.makedirs(f"{base}/version=99999999999999999999-broken")
+    assert sinks.read_current(spark, base).count() == 3
+
+
+def test_follow_edges_are_upserted(spark, tiny, tmp_path):
+    edge = "up_id string, fan_id string, up_name string, fan_name string"
+    stored = spark.createDataFrame([("1", "2", "Ann", "old"), ("1", "3", "Ann", "Cy")], edge)
+    new = spark.createDataFrame([("1", "2", None, "Bo"), ("4", "2", "Di", "Bo")], edge)
+    assert {tuple(r) for r in bili.upsert_edges(stored, new).collect()} == {
+        ("1", "2", "Ann", "Bo"), ("1", "3", "Ann", "Cy"), ("4", "2", "Di", "Bo")}
+    first = {tuple(r) for r in captured.run_follow_graph(spark, tiny, str(tmp_path / "edges")).collect()}
+    assert first == {tuple(r) for r in captured.run_follow_graph(spark, tiny, str(tmp_path / "edges")).collect()}
+
+
+def test_merged_export_is_written_in_order(spark, tmp_path):
+    merged = spark.createDataFrame([(i, f'{{"n": {i}}}') for i in range(50)], "ord long, rec string")
+    exports.write_merged(merged.repartition(5), str(tmp_path / "merged"))
+    lines = [line for part in sorted(glob.glob(f"{tmp_path}/merged/part-*")) for line in open(part, encoding="utf-8")]
+    assert [json.loads(line)["n"] for line in lines] == list(range(50))
