@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 IGNORED = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalpha())
 LETTER = re.compile(r"[^\W\d_]")
 LEVEL = 3
+#: Parts in which the texts of a language are ranked.
+PARTS = 16
 
 
 def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -35,11 +37,16 @@ def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str
     without text or language are passed over; a repeated text counts once."""
     share = -(-dictionary_bytes // texts_per_language)
     text, lang = named(text_col), named(lang_col)
-    order = Window.partitionBy("lang").orderBy("ord")
+
+    def least(hashes: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("ord"))
+        return hashes.withColumn("rank", rank).where(F.col("rank") <= texts_per_language).drop("rank")
+
     rows = (docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
             .select(lang.alias("lang"), F.xxhash64(text).alias("ord"), F.substring(text, 1, 4 * share).alias("text")))
-    chosen = (rows.select("lang", "ord").distinct().withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= texts_per_language).drop("rank"))
+    # Chosen in parts first, so that no task ranks all texts of a language.
+    hashes = rows.select("lang", "ord").distinct().withColumn("part", F.pmod("ord", F.lit(PARTS)))
+    chosen = least(least(hashes, "lang", "part"), "lang").drop("part")
     # At most texts_per_language rows for each language.
     sample = rows.join(F.broadcast(chosen), ["lang", "ord"]).dropDuplicates(["lang", "ord"])
     found: dict[str, list[bytes]] = {}
