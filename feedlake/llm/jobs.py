@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontaminate, language, lines, pseudonyms, quality, sharding, simhash, toxicity, warc
+from feedlake.llm import decontaminate, language, lines, phrases, pseudonyms, quality, sharding, simhash, toxicity, warc, whitening
 from feedlake.llm.bpe import BytePairCoder
 from feedlake.session import scratch_path
 from feedlake.sources.tables import read_table
@@ -98,3 +98,22 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in whitened form, one row for each of up to 16
+    components."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(rows, "embedding")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*(F.lit(float(v / model.total)) for v in model.variances))
+    found = rows.select("vec_id", model.transform(F.col("embedding")).alias("w")).where("w is not null")
+    return (found.select("vec_id", F.expr("try_cast(w.deviation as long)").alias("deviation"), F.posexplode("w.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.element_at(shares, F.col("at") + 1).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most telling phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
