@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontaminate, language, lines, phrases, pseudonyms, quality, sharding, simhash, toxicity, warc, whitening
+from feedlake.llm import decontaminate, language, lines, passages, phrases, pseudonyms, quality, sharding, simhash, toxicity, warc, whitening
 from feedlake.llm.bpe import BytePairCoder
 from feedlake.session import scratch_path
 from feedlake.sources.tables import read_table
@@ -117,3 +117,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The most telling phrases of two or three words in each language."""
     return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def unrepeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages that occur elsewhere
+    too, and a digest of the others."""
+    kept = passages.without_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select(F.col("doc.id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -27,27 +27,28 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ codes >> np.uint64(29)
 
 
+def sequence_hashes(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """64-bit hash of the values from each ``low`` up to before its ``high``: a
+    polynomial whose coefficients they are."""
+    powers = np.full(len(values) + 1, _MIX)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    # Dividing by the power of the first place makes the hash free of it.
+    inverse = np.uint64(pow(int(_MIX), -len(values), 1 << 64))
+    return mixed((sums[high] - sums[low]) * powers[len(values) - low] * inverse + (high - low).astype(np.uint64))
+
+
 def _hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each word: a polynomial of a random number per byte."""
+    """Hash of each word, from a random number for each byte."""
     found, at = np.empty(len(starts), dtype=np.uint64), 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + HASHED, "right")))
-        base, last = starts[at], ends[to - 1]
-        powers = np.full(last - base + 1, _MIX)
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
-        sums = np.zeros(last - base + 1, dtype=np.uint64)
-        np.cumsum(_RANDOM[raw[base:last]] * powers[:-1], out=sums[1:])
-        # Dividing by the power of the start makes the hash free of the place.
-        low, high = starts[at:to] - base, ends[at:to] - base
-        found[at:to] = (sums[high] - sums[low]) * powers[last - base - low]
-        found[at:to] = found[at:to] * _inverse_power(last - base)
+        base = starts[at]
+        found[at:to] = sequence_hashes(_RANDOM[raw[base:ends[to - 1]]], starts[at:to] - base, ends[at:to] - base)
         at = to
-    return mixed(found)
-
-
-def _inverse_power(exponent: int) -> np.uint64:
-    return np.uint64(pow(int(_MIX), -int(exponent), 1 << 64))
+    return found
 
 
 @dataclass
