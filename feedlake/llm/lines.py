@@ -4,8 +4,8 @@ Lines within ``max_edits`` edits of one another are found by a
 segment-partition join. Each line is split into ``max_edits`` + 1 segments;
 of two lines so close, one contains a segment of the other unchanged, at a
 place that their lengths narrow down to a few. Lines that share such an entry
-are compared by a character sketch, then by a banded bit-parallel edit
-distance."""
+are compared by a banded bit-parallel edit distance, each until one close line
+before it is found."""
 
 from __future__ import annotations
 
@@ -20,17 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.edits import within
+from feedlake.llm.filters import HashFilter
 from feedlake.llm.quality import without_lines
 from feedlake.llm.rows import document_key, named, packed, stored, unpacked
+from feedlake.llm.wordindex import mixed
 from feedlake.session import ship_package
 
 ENTRIES = "entry long, line long, sketch long, indexed boolean"
 #: Lines that a task remembers as handled; when full, it starts afresh.
 REMEMBERED = 500_000
-#: Groups beyond this size are split by parts of the sketch before comparing.
-LARGE = 512
-#: Bits of the filter by which lines are picked whose texts are compared.
-FILTER_BITS = 1 << 24
+#: Up to this many lines of an entry are sifted by their sketches; entries
+#: with more lines than ``LARGE`` are dealt to smaller groups.
+SIFTED, LARGE = 512, 20_000
+#: Lines that are compared at once, and the earlier ones they are held against.
+COMPARED, AGAINST = 64, 8192
 
 
 def normal_lines(text: str | None, min_chars: int) -> list[tuple[int, str]]:
@@ -101,90 +104,131 @@ def _emit_entries(batches: Iterator[pa.RecordBatch], min_chars: int, max_edits:
         yield made()
 
 
-def _close(line: np.ndarray, bits: np.ndarray, indexed: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of different lines of one entry whose sketches differ in at most
-    ``most`` bits, one of the two being indexed there."""
-    if len(line) > LARGE:
-        # Of most + 1 parts of the sketch, one is equal in both of a pair.
-        width = -(-64 // (most + 1))
-        for low in range(0, 64, width):
-            part = bits >> np.uint64(low) & np.uint64((1 << min(width, 64 - low)) - 1)
-            order = np.argsort(part, kind="stable")
-            edges = np.flatnonzero(np.diff(part[order])) + 1
-            for group in np.split(order, edges):
-                for i in range(1, len(group)):
-                    yield from _against(line, bits, indexed, group[i:i + 1], group[:i], most)
-    else:
-        for i in range(1, len(line)):
-            yield from _against(line, bits, indexed, np.array([i]), np.arange(i), most)
+def _resembling(bits: np.ndarray, indexed: np.ndarray, most: int) -> np.ndarray:
+    """Which lines of an entry have a sketch that differs from another's in at
+    most ``most`` bits, one of the two being indexed there."""
+    near = (np.bitwise_count(bits[:, None] ^ bits) <= most) & (indexed[:, None] | indexed)
+    np.fill_diagonal(near, False)
+    return near.any(axis=1)
 
 
-def _against(line, bits, indexed, one, others, most):
-    near = (np.bitwise_count(bits[others] ^ bits[one]) <= most) & (indexed[others] | indexed[one]) & (line[others] != line[one])
-    if near.any():
-        yield np.repeat(line[one], near.sum()), line[others][near]
+def _dealt(entry: np.ndarray, line: np.ndarray, bits: np.ndarray, most: int) -> pa.RecordBatch:
+    """Lines of a large entry in smaller groups, one for each of ``most`` + 1
+    parts of the sketch; of two close lines, one part is equal."""
+    lows = np.arange(0, 64, -(-64 // (most + 1)), dtype=np.uint64)
+    part = bits[:, None] >> lows & np.uint64((1 << int(lows[1])) - 1) | lows << np.uint64(32)
+    return _groups(mixed(entry.view(np.uint64)[:, None] + mixed(part)).view(np.int64).ravel(), np.repeat(line, len(lows)))
 
 
-def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from entries in order of (entry, line)."""
-    held: list[np.ndarray] | None = None
-    names = ["entry", "line", "sketch", "indexed"]
+def _groups(group: np.ndarray, line: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(group), pa.array(line)], names=["group", "line"])
 
-    def pairs(entry, line, bits, indexed) -> pa.RecordBatch:
-        same = entry[1:] == entry[:-1]
-        repeat = np.concatenate(([False], same & (line[1:] == line[:-1])))
-        # A line may be entered twice, once as indexed: rows are sorted so
-        # that the indexed one comes first.
-        entry, line, bits, indexed = entry[~repeat], line[~repeat], bits[~repeat], indexed[~repeat]
-        edges = np.flatnonzero(np.diff(entry)) + 1
-        starts, ends = np.concatenate(([0], edges)), np.concatenate((edges, [len(entry)]))
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        for s, e in zip(*(x[ends - starts > 1].tolist() for x in (starts, ends))):
-            found += _close(line[s:e], bits[s:e].view(np.uint64), indexed[s:e], most)
-        a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.array([], np.int64),) * 2
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
+def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Groups of lines to compare, from entries in order of (entry, line). A
+    line gives at most one row for its entry, or one for each part of its
+    sketch if the entry is large."""
+    held, large = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        own = [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
+        own = [batch.column(n).to_numpy(zero_copy_only=False) for n in ("entry", "line", "sketch", "indexed")]
         held = own if held is None else [np.concatenate(x) for x in zip(held, own)]
+        # A line may be entered twice, once as indexed: rows are sorted so
+        # that the indexed one comes first.
+        repeat = np.concatenate(([False], (held[0][1:] == held[0][:-1]) & (held[1][1:] == held[1][:-1])))
+        held = [x[~repeat] for x in held]
         last = np.searchsorted(held[0], held[0][-1])  # the last entry may go on
         if last:
-            yield pairs(*(x[:last] for x in held))
+            yield from _entries_met(*(x[:last] for x in held), large, most)
             held = [x[last:] for x in held]
+        if len(held[0]) > LARGE:
+            large = held[0][0]
+            yield from _entries_met(*held, large, most)
+            held = [x[-1:] for x in held]
     if held is not None:
-        yield pairs(*held)
+        yield from _entries_met(*held, large, most)
+
+
+def _entries_met(entry, line, bits, indexed, large: int | None, most: int) -> Iterator[pa.RecordBatch]:
+    bits = bits.view(np.uint64)
+    edges = np.concatenate(([0], np.flatnonzero(np.diff(entry)) + 1, [len(entry)]))
+    kept = np.zeros(len(entry), dtype=bool)
+    for s, e in zip(*(x[(np.diff(edges) > 1) | (entry[edges[:-1]] == large)].tolist() for x in (edges[:-1], edges[1:]))):
+        if e - s > LARGE or entry[s] == large:
+            yield _dealt(entry[s:e], line[s:e], bits[s:e], most)
+        else:
+            kept[s:e] = e - s > SIFTED or _resembling(bits[s:e], indexed[s:e], most)
+    yield _groups(entry[kept], line[kept])
+
+
+def pair_sketch(line: str) -> np.ndarray:
+    """One bit of 256 for each class of neighbouring characters: whether such
+    pairs occur an odd number of times. An edit changes four bits at most."""
+    codes = np.frombuffer(line.encode("utf-32-le", "replace"), dtype=np.uint32)
+    pairs = (codes[:-1] * np.uint32(0x9E3779B1) ^ codes[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(24)
+    return np.packbits(np.bincount(pairs, minlength=256).astype(np.uint8) & 1).view(np.uint64)
+
+
+def edited_copies(lines: list[str], max_edits: int) -> np.ndarray:
+    """Which of ``lines`` have another one within ``max_edits`` edits before
+    them. Each is compared until the first such line."""
+    found = np.zeros(len(lines), dtype=bool)
+    sketches = np.stack([pair_sketch(x) for x in lines])
+    for at in range(1, len(lines), COMPARED):
+        open_ = np.arange(at, min(len(lines), at + COMPARED))
+        for low in range(0, int(open_[-1]), AGAINST):
+            others = np.arange(low, min(low + AGAINST, int(open_[-1])))
+            apart = np.bitwise_count(sketches[open_][:, None] ^ sketches[others]).sum(axis=2, dtype=np.uint16)
+            near = (apart <= 4 * max_edits) & (others < open_[:, None])
+            close = np.array([any(within(lines[i], lines[low + j], max_edits) for j in np.flatnonzero(row).tolist())
+                              for i, row in zip(open_.tolist(), near)])
+            found[open_[close]] = True
+            open_ = open_[~close]
+            if not len(open_):
+                break
+    return found
+
+
+def _compare(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+    """Lines with a close one before them, from groups in order."""
+    group, lines, texts = None, [], []
+    copies: set[int] = set()
+
+    def finish() -> None:
+        if len(lines) > 1:
+            copies.update(lines[i] for i in np.flatnonzero(edited_copies(texts, max_edits)).tolist())
 
-
-def close_lines(docs: DataFrame, text_col: str, min_chars: int, max_edits: int) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of line hashes, without repeats. Every
-    pair of different lines within ``max_edits`` edits is among them."""
+    for batch in batches:
+        for one, line, text in zip(*(batch.column(n).to_pylist() for n in ("group", "line", "text"))):
+            if one != group:
+                finish()
+                group, lines, texts = one, [], []
+            if not lines or lines[-1] != line:
+                lines.append(line)
+                texts.append(text)
+        yield pa.RecordBatch.from_arrays([pa.array(copies, pa.int64(), size=len(copies))], names=["line"])
+        copies.clear()
+    finish()
+    yield pa.RecordBatch.from_arrays([pa.array(copies, pa.int64(), size=len(copies))], names=["line"])
+
+
+def lines_to_compare(docs: DataFrame, text_col: str, min_chars: int, max_edits: int) -> DataFrame:
+    """Groups of line hashes: ``group`` and ``line``. Two different lines within
+    ``max_edits`` edits are in one group at least."""
     entries = docs.select(named(text_col).alias("text")).mapInArrow(lambda b: _emit_entries(b, min_chars, max_edits), ENTRIES)
     ordered = entries.repartition("entry").sortWithinPartitions("entry", "line", F.desc("indexed"))
-    return ordered.mapInArrow(lambda b: _meet(b, 2 * max_edits), "a long, b long").distinct()
-
+    return ordered.mapInArrow(lambda b: _meet(b, 2 * max_edits), "group long, line long")
 
-def filter_of(hashes: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for each hash. Many hashes make
-    it let other lines through as well, never miss one."""
-    slot = F.pmod(column, F.lit(FILTER_BITS))
-    words = hashes.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")).alias("bits")).toPandas()
-    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    return bitmap
 
-
-def _picked_texts(batches: Iterator[pd.DataFrame], min_chars: int, bitmap) -> Iterator[pd.DataFrame]:
-    wanted, given = bitmap.value, set()
+def _picked_texts(batches: Iterator[pd.DataFrame], min_chars: int, picked) -> Iterator[pd.DataFrame]:
+    given: set[int] = set()
     for batch in batches:
         rows = []
         for text in batch["text"]:
             numbered = normal_lines(text, min_chars)
             hashes = np.array([line_hash(line) for _, line in numbered], dtype=np.int64)
-            slots = hashes % FILTER_BITS
-            for i in np.flatnonzero(wanted[slots >> 6] >> (slots & 63) & 1).tolist():
+            for i in np.flatnonzero(picked.value.may_hold(hashes)).tolist():
                 if (own := int(hashes[i])) not in given:
                     if len(given) > REMEMBERED:
                         given.clear()
@@ -202,33 +246,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A line is a copy if the same line, but for case and white space, stands
     earlier in the corpus (by document id, text hash and line number), or one
     within ``max_edits`` edits does. The first line of a chain of such lines
-    thus always stays. Lines under ``min_chars`` characters, null texts and
-    empty ones are never copies. Repeated rows share one result."""
+    thus always stays. Lines under ``min_chars`` characters are copies only of
+    equal ones; empty lines and null texts never are. Repeated rows share one
+    result."""
     spark = docs.sparkSession
     ship_package(spark)
 
     @F.pandas_udf("array<struct<no:int,line:long>>")
     def hashed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([[{"no": no, "line": line_hash(x)} for no, x in normal_lines(t, min_chars)] for t in batch], dtype=object)
-
-    @F.pandas_udf("boolean")
-    def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within(x, y, max_edits) for x, y in zip(a, b)], dtype=bool)
+            yield pd.Series([[{"no": no, "line": line_hash(x)} for no, x in normal_lines(t, 1)] for t in batch], dtype=object)
 
     lines = stored(docs.select(document_key(id_col, text_col).alias("doc"), F.explode(hashed(named(text_col))).alias("x"))
                    .select("doc", "x.no", "x.line"), "lines")
     place = F.struct("doc", "no")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), (F.min(place) < F.max(place)).alias("repeats"))
-    pairs = stored(close_lines(docs, text_col, min_chars, max_edits), "close-lines")
-    bitmap = spark.sparkContext.broadcast(filter_of(pairs.select(F.explode(F.array("a", "b")).alias("line")), "line"))
-    texts = (docs.select(named(text_col).alias("text")).mapInPandas(lambda b: _picked_texts(b, min_chars, bitmap), "line long, text string")
+    groups = stored(lines_to_compare(docs, text_col, min_chars, max_edits), "line-groups")
+    wanted = groups.select("line").distinct()
+    picked = spark.sparkContext.broadcast(HashFilter(wanted, "line", wanted.count()))
+    texts = (docs.select(named(text_col).alias("text")).mapInPandas(lambda b: _picked_texts(b, min_chars, picked), "line long, text string")
              .dropDuplicates(["line"]).join(firsts.select("line", "first"), "line"))
-    texts = stored(texts, "line-texts")
-    a, b = (texts.select(F.col("line").alias(x), F.struct("first", "text").alias(f"{x}_line")) for x in "ab")
-    later = (pairs.join(a, "a").join(b, "b").where(close("a_line.text", "b_line.text"))
-             .select(F.when(F.col("a_line.first") > F.col("b_line.first"), F.col("a")).otherwise(F.col("b")).alias("line"))
-             .distinct().withColumn("edited", F.lit(True)))
+    compared = groups.join(texts, "line").repartition("group").sortWithinPartitions("group", "first").select("group", "line", "text")
+    later = compared.mapInArrow(lambda b: _compare(b, max_edits), "line long").distinct().withColumn("edited", F.lit(True))
     known = (firsts.join(later, "line", "left").where(F.col("repeats") | F.col("edited"))
              .select("line", "first", F.coalesce("edited", F.lit(False)).alias("edited")))
     return (lines.join(known, "line").where(F.col("edited") | (place > F.col("first"))).select("doc", "no").distinct()

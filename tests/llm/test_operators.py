@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -97,10 +98,12 @@ def test_line_dedup_finds_every_close_line(spark):
     all_lines = base + [edited(rng.choice(base), rng.randrange(4), rng) for _ in range(60)] + base[:5]
     normal = [x.lower() for x in all_lines]
     docs = table(spark, all_lines)
-    pairs = {frozenset((r.a, r.b)) for r in lines.close_lines(docs, "text", 30, 2).collect()}
+    groups = {}
+    for r in lines.lines_to_compare(docs, "text", 30, 2).collect():
+        groups.setdefault(r.line, set()).add(r.group)
     for a, b in itertools.combinations(set(normal), 2):
         if min(len(a), len(b)) >= 30 and distance(a, b) <= 2:
-            assert frozenset(map(lines.line_hash, (a, b))) in pairs, (a, b)
+            assert groups[lines.line_hash(a)] & groups[lines.line_hash(b)], (a, b)
     copies = {r.doc.id for r in lines.repeated_lines(docs).collect()}
     expected = {i for i, x in enumerate(normal) if len(x) >= 30 and any(
         len(y) >= 30 and distance(x, y) <= 2 for y in normal[:i])}
@@ -112,18 +115,39 @@ def test_line_dedup_keeps_first_and_unlike_lines(spark):
     docs = table(spark, ODD + [prose(1) + "\n" + shared, shared, "Short.", "Short.", prose(2) + "\n" + shared.upper() + "!"])
     kept = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
     n = len(ODD)
-    assert kept == dict(enumerate(ODD)) | {n: prose(1) + "\n" + shared, n + 2: "Short.", n + 3: "Short.", n + 4: prose(2)}
-
-
-def test_large_groups_of_lines_lose_no_pair(monkeypatch):
-    rng = np.random.default_rng(1)
-    bits = rng.integers(0, 2**63, 60, dtype=np.uint64)
-    bits = np.concatenate([bits, bits ^ np.uint64(0b1011), bits ^ np.uint64(1 << 60)])
-    args = np.arange(len(bits)), bits, np.ones(len(bits), bool), 4
-    found = lambda: {frozenset((int(a), int(b))) for x, y in lines._close(*args) for a, b in zip(x, y)}
-    small = found()
-    monkeypatch.setattr(lines, "LARGE", 8)
-    assert small == found() and len(small) >= 120
+    assert kept == dict(enumerate(ODD)) | {n: prose(1) + "\n" + shared, n + 2: "Short.", n + 4: prose(2)}
+
+
+def numbered_lines() -> list[str]:
+    rng = random.Random(11)
+    near = [f"your parcel number {rng.randrange(10**5):05} has left our depot today." for _ in range(1200)]
+    return near + [f"parcel {rng.randrange(10**12):012} was sent from the depot on the hill." for _ in range(300)]
+
+
+def test_lines_that_differ_in_a_number(spark):
+    all_lines = numbered_lines()
+    copies = {r.doc.id for r in lines.repeated_lines(table(spark, all_lines)).collect()}
+    assert copies == {i for i, x in enumerate(all_lines) if any(within(x, y, 2) for y in all_lines[:i])}
+
+
+@pytest.mark.parametrize("batch", [7, 100_000])
+def test_large_entries_lose_no_pair(monkeypatch, batch):
+    monkeypatch.setattr(lines, "SIFTED", 5)
+    monkeypatch.setattr(lines, "LARGE", 20)
+    monkeypatch.setattr(lines, "COMPARED", 8)
+    monkeypatch.setattr(lines, "AGAINST", 16)
+    texts = numbered_lines()[1100:1300]
+    entries = pa.Table.from_batches(lines._emit_entries([pa.RecordBatch.from_pydict({"text": texts})], 30, 2))
+    entries = entries.sort_by([("entry", "ascending"), ("line", "ascending"), ("indexed", "descending")])
+    met = pa.Table.from_batches(lines._meet(entries.to_batches(max_chunksize=batch), 4)).to_pylist()
+    groups = {lines.line_hash(x): set() for x in texts}
+    for r in met:
+        groups[r["line"]].add(r["group"])
+    for a, b in itertools.combinations(set(texts), 2):
+        assert not within(a, b, 2) or groups[lines.line_hash(a)] & groups[lines.line_hash(b)], (a, b)
+    assert len(met) < 5 * len(entries)
+    expected = [any(within(x, y, 2) for y in texts[:i]) for i, x in enumerate(texts)]
+    assert lines.edited_copies(texts, 2).tolist() == expected
 
 
 @pytest.fixture(scope="module")
