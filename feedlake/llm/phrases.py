@@ -9,9 +9,10 @@ counts of all shards are added up."""
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -53,7 +54,9 @@ def _shard(block: pa.RecordBatch) -> _Shard:
     langs = block.column("lang").dictionary_encode()
     seeds = np.array([xxhash.xxh64_intdigest(x.as_py().encode()) for x in langs.dictionary], dtype=np.uint64)
     lang = np.repeat(langs.indices.to_numpy(), np.diff(words.edges))
-    codes, at, ids = np.unique(mixed(words.hashes ^ seeds[lang]), return_index=True, return_inverse=True)
+    ids, codes = pd.factorize(mixed(words.hashes ^ seeds[lang]))
+    at = np.empty(len(codes), dtype=np.int64)
+    at[ids[::-1]] = np.arange(len(ids) - 1, -1, -1)
     raw = words.raw.tobytes()
     names = pa.array([raw[s:e] for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())], type=pa.binary()).cast(pa.string())
     return _Shard(ids + 1, opens, codes, names, langs.dictionary.take(pa.array(lang[at])))
@@ -78,28 +81,26 @@ def _parts(shard: _Shard, most_words: int) -> Iterator[tuple[np.ndarray, int]]:
             yield np.append(np.insert(shard.ids[at:to], places, 0), 0), -1
 
 
-def grown_phrases(ids: np.ndarray, most_words: int, wanted) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """All phrases of ``ids`` by length: their word numbers by position, and
-    their counts. ``wanted`` picks among pairs of words; phrases with another
-    pair are left out."""
-    ahead, back = WordIndex(ids, most_words), WordIndex(ids[::-1], most_words)
+def grown_phrases(ids: np.ndarray, most_words: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """All phrases of ``ids`` with two words or more, by length: their word
+    numbers by position, and their counts."""
+    if len(ids) < 2:
+        return
+    ahead = WordIndex(ids, most_words)
+    back = WordIndex(ids[::-1], most_words) if most_words > 2 else ahead
     phrase = [np.flatnonzero(np.diff(ahead.first)[1:]) + 1]
     low, high = ahead.first[phrase[0]], ahead.first[phrase[0] + 1]
     back_low = low
-    for length in range(1, most_words + 1):
+    for length in range(2, most_words + 1):
         if length % 2 == 0:
             parent, word, low, high, smaller = ahead.all_before(low, high)
             phrase, back_low = [word, *(p[parent] for p in phrase)], back_low[parent] + smaller
-            pair = phrase[:2]
-        elif length > 1:
-            parent, word, new_low, new_high, smaller = back.all_before(back_low, back_low + high - low)
+        else:
+            parent, word, back_low, back_high, smaller = back.all_before(back_low, back_low + high - low)
             phrase, low = [*(p[parent] for p in phrase), word], low[parent] + smaller
-            back_low, high = new_low, low + new_high - new_low
-            pair = phrase[-2:]
-        if length > 1:
-            keep = np.flatnonzero(word)
-            keep = keep[wanted(*(p[keep] for p in pair))]
-            phrase, low, high, back_low = [p[keep] for p in phrase], low[keep], high[keep], back_low[keep]
+            high = low + back_high - back_low
+        keep = np.flatnonzero(word)
+        phrase, low, high, back_low = [p[keep] for p in phrase], low[keep], high[keep], back_low[keep]
         yield phrase, high - low
 
 
@@ -108,24 +109,37 @@ def _pair_hash(codes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    every = lambda a, b: np.ones(len(a), dtype=bool)
     for block in text_blocks(batches, "text", SHARD_BYTES):
         shard = _shard(block)
         for ids, sign in _parts(shard, 2):
-            *_, ((a, b), counts) = grown_phrases(ids, 2, every)
-            yield pa.RecordBatch.from_arrays([pa.array(_pair_hash(shard.codes, a, b).view(np.int64)), pa.array(sign * counts)], names=["pair", "count"])
+            for (a, b), counts in grown_phrases(ids, 2):
+                yield pa.RecordBatch.from_arrays([pa.array(_pair_hash(shard.codes, a, b).view(np.int64)), pa.array(sign * counts)], names=["pair", "count"])
+
+
+def _cut_at_rare_pairs(shard: _Shard, frequent: HashFilter) -> _Shard:
+    """The shard without the words that no phrase of frequent pairs has; what
+    remains of a piece falls into smaller ones."""
+    apart = np.ones(len(shard.ids) + 1, dtype=bool)
+    apart[1:-1] = shard.opens[1:] | ~frequent.may_hold(_pair_hash(shard.codes, shard.ids[:-1], shard.ids[1:]))
+    inside = ~(apart[:-1] & apart[1:])
+    return replace(shard, ids=shard.ids[inside], opens=apart[:-1][inside])
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], most_words: int, frequent) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "text", SHARD_BYTES):
         shard = _shard(block)
-        wanted = lambda a, b: frequent.value.may_hold(_pair_hash(shard.codes, a, b))
-        for ids, sign in _parts(shard, most_words):
-            for phrase, counts in grown_phrases(ids, most_words, wanted):
-                words = [shard.names.take(pa.array(p - 1)) for p in phrase]
-                text = pc.binary_join_element_wise(*words, " ") if len(words) > 1 else words[0]
-                yield pa.RecordBatch.from_arrays([shard.langs.take(pa.array(phrase[0] - 1)), text, pa.array(np.full(len(counts), len(phrase), dtype=np.int32)),
-                                                  pa.array(sign * counts)], names=["lang", "phrase", "words", "count"])
+
+        def counted(phrase: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
+            words = [shard.names.take(pa.array(p - 1)) for p in phrase]
+            text = pc.binary_join_element_wise(*words, " ") if len(words) > 1 else words[0]
+            return pa.RecordBatch.from_arrays([shard.langs.take(pa.array(phrase[0] - 1)), text, pa.array(np.full(len(counts), len(phrase), dtype=np.int32)),
+                                               pa.array(counts)], names=["lang", "phrase", "words", "count"])
+
+        yield counted([np.arange(1, len(shard.codes) + 1)], np.bincount(shard.ids, minlength=len(shard.codes) + 1)[1:])
+        if len(shard.ids):
+            for ids, sign in _parts(_cut_at_rare_pairs(shard, frequent.value), most_words):
+                for phrase, counts in grown_phrases(ids, most_words):
+                    yield counted(phrase, sign * counts)
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_words: int = 3,

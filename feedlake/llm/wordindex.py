@@ -115,7 +115,7 @@ class WordIndex:
 
     def __init__(self, ids: np.ndarray, depth: int):
         size = int(ids.max(initial=0)) + 1
-        row = ids[_suffix_order(ids, depth) - 1] if len(ids) else ids
+        row = (ids[_suffix_order(ids, depth) - 1] if len(ids) else ids).astype(np.int32)
         self.first = np.concatenate(([0], np.cumsum(np.bincount(ids, minlength=size))))
         self.bits = max(1, (size - 1).bit_length())
         self.levels: list[tuple[np.ndarray, np.ndarray, int]] = []
@@ -128,7 +128,7 @@ class WordIndex:
             before = np.concatenate(([0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)[:-1]))
             level = packed, before, len(row) - int(np.count_nonzero(ones))
             self.levels.append(level)
-            row = np.concatenate((row[~ones], row[ones]))
+            row = row[np.concatenate((np.flatnonzero(~ones), np.flatnonzero(ones)))]
             self.starts = self._below(level, self.starts, symbols >> shift & 1 == 1)
 
     @staticmethod
