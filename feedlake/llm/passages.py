@@ -56,10 +56,20 @@ def _runs(codes: np.ndarray, edges: np.ndarray, min_words: int, wide: HashFilter
     return text, anchor, segment, start - edges[text], count
 
 
-def _emit_runs(batches: Iterator[pa.RecordBatch], min_words: int, wide) -> Iterator[pa.RecordBatch]:
+def _count_anchors(batches: Iterator[pa.RecordBatch], min_words: int, wide) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "text", TEXT_BYTES):
         words = split_words(block.column("text"))
-        text, anchor, segment, start, count = _runs(words.hashes, words.edges, min_words, wide.value if wide else None)
+        anchors, runs = np.unique(_runs(words.hashes, words.edges, min_words, wide.value if wide else None)[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(runs)], names=["anchor", "runs"])
+
+
+def _emit_runs(batches: Iterator[pa.RecordBatch], min_words: int, wide, shared) -> Iterator[pa.RecordBatch]:
+    """The runs whose anchor may be among the ``shared`` ones."""
+    for block in text_blocks(batches, "text", TEXT_BYTES):
+        words = split_words(block.column("text"))
+        runs = _runs(words.hashes, words.edges, min_words, wide.value if wide else None)
+        kept = np.flatnonzero(shared.value.may_hold(runs[1]))
+        text, anchor, segment, start, count = (column[kept] for column in runs)
         yield pa.RecordBatch.from_arrays(
             [block.column("doc").take(pa.array(text)), pa.array(anchor.view(np.int64)), pa.array(segment.view(np.int64)),
              pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))], names=["doc", "anchor", "segment", "start", "windows"])
@@ -198,13 +208,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _shared_runs(texts: DataFrame, min_words: int, wide) -> tuple[DataFrame, DataFrame]:
     """Runs whose anchor occurs at two places or more, and the different ones
-    among them, each with one of its places and their number."""
+    among them, each with one of its places and their number. A few other runs
+    may be among the first."""
     doc = texts.schema["doc"].dataType.simpleString()
-    runs = stored(texts.mapInArrow(lambda b: _emit_runs(b, min_words, wide), f"doc {doc}, {RUN}"), "runs")
-    shared = runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    runs = stored(runs.join(shared, "anchor"), "shared-runs")
+    anchors = texts.mapInArrow(lambda b: _count_anchors(b, min_words, wide), "anchor long, runs long")
+    anchors = stored(anchors.groupBy("anchor").agg(F.sum("runs").alias("runs")).where("runs > 1").select("anchor"), "shared-anchors")
+    shared = texts.sparkSession.sparkContext.broadcast(HashFilter(anchors, "anchor", anchors.count()))
+    runs = stored(texts.mapInArrow(lambda b: _emit_runs(b, min_words, wide, shared), f"doc {doc}, {RUN}"), "runs")
     segments = runs.groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "windows")).alias("place"), F.count("*").alias("places"))
-    return runs, stored(segments, "segments")
+    return runs, stored(segments.join(anchors, "anchor"), "segments")
 
 
 def kept_words(text: Column, spans: Column) -> Column:
