@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -34,13 +35,21 @@ UNKNOWN = "und"
 @dataclass
 class _Shard:
     """Words of a block of texts: the number of each (from 1), whether it
-    opens a piece, and for each number its hash, text and language."""
+    opens a piece, and for each number its hash, language and text, which lies
+    in ``raw`` between ``starts`` and ``ends``."""
 
     ids: np.ndarray
     opens: np.ndarray
     codes: np.ndarray
-    names: pa.Array
     langs: pa.Array
+    raw: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @cached_property
+    def names(self) -> pa.Array:
+        raw = self.raw.tobytes()
+        return pa.array([raw[s:e] for s, e in zip(self.starts.tolist(), self.ends.tolist())], type=pa.binary()).cast(pa.string())
 
 
 def _shard(block: pa.RecordBatch) -> _Shard:
@@ -57,9 +66,7 @@ def _shard(block: pa.RecordBatch) -> _Shard:
     ids, codes = pd.factorize(mixed(words.hashes ^ seeds[lang]))
     at = np.empty(len(codes), dtype=np.int64)
     at[ids[::-1]] = np.arange(len(ids) - 1, -1, -1)
-    raw = words.raw.tobytes()
-    names = pa.array([raw[s:e] for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())], type=pa.binary()).cast(pa.string())
-    return _Shard(ids + 1, opens, codes, names, langs.dictionary.take(pa.array(lang[at])))
+    return _Shard(ids + 1, opens, codes, langs.dictionary.take(pa.array(lang[at])), words.raw, words.starts[at], words.ends[at])
 
 
 def _parts(shard: _Shard, most_words: int) -> Iterator[tuple[np.ndarray, int]]:
