@@ -84,12 +84,17 @@ def comment_items(captures: DataFrame, kinds=("comment_page", "reply_page")) ->
 
 
 def comments(captures: DataFrame) -> DataFrame:
+    return comment_rows(captures).drop("nickname").fillna("0", ["like_count"])
+
+
+def comment_rows(captures: DataFrame) -> DataFrame:
+    """Comments with their authors' names and the counters as given."""
     it = F.col("it")
     out = comment_items(captures).select(
         "capture_id", it["cid"].alias("comment_id"), it["aweme_id"].alias("aweme_id"),
         it["text"].alias("content"), it["create_time"].try_cast("bigint").alias("create_time"),
-        it["user"]["uid"].alias("user_id"),
-        F.coalesce(it["digg_count"], F.lit("0")).alias("like_count"),
+        it["user"]["uid"].alias("user_id"), it["user"]["nickname"].alias("nickname"),
+        it["digg_count"].alias("like_count"),
         it["reply_comment_total"].alias("sub_comment_count"),
         it["ip_label"].alias("ip_location"),
         F.when(F.col("kind") == "reply_page", F.col("root_id")).alias("parent_comment_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.values import first_digits
 from feedlake.operators import dy
 from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal, rows_at_min
+from feedlake.session import cut_lineage
 from feedlake.sources.captures import explode_items, parsed, successful
 
 
@@ -73,19 +74,34 @@ def thread_budget(captures: DataFrame, n: int = 500) -> DataFrame:
                     F.col("replies").cast("bigint")))
 
 
-def _next_offset(url):
-    return F.regexp_extract(url, r"[?&]offset=([^&#]*)", 1)
-
-
-def trim_page_chain(captures: DataFrame) -> DataFrame:
-    """Comment pages of each chain up to and including the first end
-    marker; zhihu chains also stop before an empty page or a repeated
-    cursor."""
-    c = successful(captures, kinds=["comment_page"]).dropDuplicates(["capture_id"])
-    chain = ["run_id", "platform", "parent_id"]
-    c = first_capture_per_page(c, chain)
-    body = F.col("body")
-    plat = F.col("platform")
+def thread_roots(comments: DataFrame) -> DataFrame:
+    """The root comment of every reply, ``root_id``, by ``platform``,
+    ``post_id`` and ``comment_id``.
+
+    Each reply points at the comment it answers. All pointers at replies move
+    on to where those point, which halves the way to the root every time. A
+    root that no page shows still counts; replies that answer one another in a
+    ring have no root and no row."""
+    key = ["platform", "post_id"]
+    links = cut_lineage(comments.where("parent_comment_id <> comment_id").groupBy(*key, "comment_id")
+                        .agg(F.max("parent_comment_id").alias("root_id")))
+    longest = links.count()
+    reach = 1
+    while True:
+        ahead = links.select(*key, F.col("comment_id").alias("root_id"), F.col("root_id").alias("_next"))
+        on_the_way = links.join(ahead, [*key, "root_id"], "left")
+        if on_the_way.where("_next is not null").isEmpty():
+            return links
+        if reach > longest:
+            return on_the_way.where("_next is null").select(links.columns)
+        links = cut_lineage(on_the_way.select(*key, "comment_id", F.coalesce("_next", "root_id").alias("root_id")))
+        reach *= 2
+
+
+def _page_markers(captures: DataFrame) -> DataFrame:
+    """What tells where a chain of comment pages ends: ``_end`` on a last page,
+    the number of items ``_n`` and the offset ``_off`` of the next page."""
+    body, plat = F.col("body"), F.col("platform")
     cursor = F.get_json_object(body, "$.data.cursor")
     end = (F.when(plat == "xhs", F.get_json_object(body, "$.data.has_more") == "false")
            .when(plat == "dy", F.get_json_object(body, "$.has_more") == "0")
@@ -94,14 +110,21 @@ def trim_page_chain(captures: DataFrame) -> DataFrame:
            .when(plat == "bili", cursor.isNull() | ~cursor.startswith("{")
                  | (F.get_json_object(body, "$.data.cursor.is_end") == "true"))
            .when(plat == "zhihu", F.get_json_object(body, "$.paging.is_end") == "true"))
-    data_len = F.json_array_length(F.get_json_object(body, "$.data"))
-    offset = _next_offset(F.get_json_object(body, "$.paging.next"))
-    c = c.select(*chain, "page_no", "capture_id", F.coalesce(end, F.lit(False)).alias("_end"),
-                 F.coalesce(data_len, F.lit(0)).alias("_n"), offset.alias("_off"))
+    offset = F.regexp_extract(F.get_json_object(body, "$.paging.next"), r"[?&]offset=([^&#]*)", 1)
+    return successful(captures, kinds=["comment_page"]).select(
+        "run_id", "platform", "parent_id", "page_no", "capture_id", F.coalesce(end, F.lit(False)).alias("_end"),
+        F.coalesce(F.json_array_length(F.get_json_object(body, "$.data")), F.lit(0)).alias("_n"), F.nullif(offset, F.lit("")).alias("_off"))
+
+
+def trim_page_chain(captures: DataFrame) -> DataFrame:
+    """Comment pages of each chain up to and including the first end
+    marker; zhihu chains also stop before an empty page or a repeated
+    offset. A page without an offset doesn't end its chain."""
+    chain = ["run_id", "platform", "parent_id"]
+    c = earliest_per_key(_page_markers(captures), [*chain, "page_no"], ["capture_id"])
     order = Window.partitionBy(*chain).orderBy("page_no")
-    prev_off = F.lag("_off").over(order)
-    stop = (F.col("platform") == "zhihu") & ((F.col("_n") == 0) | F.coalesce(F.col("_off") == prev_off, F.lit(False)))
-    c = c.withColumn("_stop", stop)
+    repeated = F.coalesce(F.col("_off") == F.lag("_off").over(order), F.lit(False))
+    c = c.withColumn("_stop", (F.col("platform") == "zhihu") & ((F.col("_n") == 0) | repeated))
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = order.rowsBetween(Window.unboundedPreceding, -1)
     c = (c.withColumn("_ended", F.coalesce(F.max(F.col("_end").cast("int")).over(prior), F.lit(0)))

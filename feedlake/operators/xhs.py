@@ -106,15 +106,20 @@ def _comment_cols(it: Column) -> list[Column]:
         it["content"].alias("content"),
         it["user_info"]["user_id"].alias("user_id"), it["user_info"]["nickname"].alias("nickname"),
         it["user_info"]["image"].alias("avatar"),
-        F.coalesce(it["sub_comment_count"], F.lit("0")).alias("sub_comment_count"),
+        it["sub_comment_count"].alias("sub_comment_count"),
         F.array_join(pics, ",").alias("pictures"),
         F.coalesce(it["target_comment"]["id"], F.lit("0")).alias("parent_comment_id"),
-        F.coalesce(it["like_count"], F.lit("0")).alias("like_count"),
+        it["like_count"].alias("like_count"),
     ]
 
 
 def comments(captures: DataFrame) -> DataFrame:
-    """Roots, inline replies (comment pages) and paged replies."""
+    return comment_rows(captures).fillna("0", ["sub_comment_count", "like_count"])
+
+
+def comment_rows(captures: DataFrame) -> DataFrame:
+    """Roots, inline replies (comment pages) and paged replies, with the
+    counters as given."""
     c = parsed(successful(captures, "xhs", ["comment_page", "reply_page"]), COMMENT_PAGE)
     top = explode_items(c, F.col("p.data.comments"))
     inline = explode_items(top.where(F.col("kind") == "comment_page")

@@ -26,14 +26,19 @@ def place_name(location: Column) -> Column:
     return F.regexp_replace(location, r"^IP ?属地[:：]?\s*", "")
 
 
+def _epoch_as_stored(time: Column) -> Column:
+    """Epoch seconds, or milliseconds on xhs."""
+    return F.when(F.col("platform") == "xhs", F.unix_millis(time)).otherwise(F.unix_seconds(time))
+
+
 def note_store_columns() -> dict:
-    """Stored post table columns from unified posts. Payloads carry no
-    nickname in the unified form, so the stored one stays."""
+    """Stored post table columns from unified posts; counters keep the text
+    that the platform gave."""
     return {
         "post_id": F.col("post_id"), "platform": F.col("platform"), "user_id": F.col("author_id"),
-        "nickname": F.lit(None).cast("string"), "title": F.col("title"), "desc": F.col("text"),
-        "create_time": F.unix_seconds(F.col("created_at")), "liked_count": F.col("likes").cast("string"),
-        "comment_count": F.col("comments").cast("string"), "share_count": F.col("shares").cast("string"),
+        "nickname": F.col("nickname"), "title": F.col("title"), "desc": F.col("text"),
+        "create_time": _epoch_as_stored(F.col("created_at")), "liked_count": F.col("liked_count"),
+        "comment_count": F.col("comment_count"), "share_count": F.col("share_count"),
         "ip_location": place_name(F.col("ip_location")), "note_url": F.col("url"), "source_keyword": F.col("source_keyword"),
     }
 
@@ -214,47 +219,43 @@ def comment_store_columns() -> dict:
     return {
         "comment_id": F.col("comment_id"), "platform": F.col("platform"), "post_id": F.col("post_id"),
         "parent_comment_id": F.col("parent_comment_id"), "user_id": F.col("author_id"),
-        "nickname": F.lit(None).cast("string"), "content": F.col("content"),
-        "create_time": F.unix_seconds(F.col("created_at")), "like_count": F.when(F.col("platform") != "ks", F.col("likes").cast("string")),
-        "sub_comment_count": F.col("replies").cast("string"), "ip_location": place_name(F.col("ip_location")),
+        "nickname": F.col("nickname"), "content": F.col("content"),
+        "create_time": _epoch_as_stored(F.col("created_at")), "like_count": F.col("like_count"),
+        "sub_comment_count": F.col("sub_comment_count"), "ip_location": place_name(F.col("ip_location")),
     }
 
 
 def collected_comments(captures: DataFrame, posts: DataFrame, budget: int = 500) -> DataFrame:
-    """Comments of the selected posts: dy roots under the per-post budget
-    (with all their replies), other platforms' first ``budget`` roots per
-    post by page, capture and position (with their replies)."""
-    sources = {"xhs": xhs.comments, "dy": dy.comments, "ks": ks.comment_rows, "bili": bili.comments,
-               "wb": wb.comments, "zhihu": zhihu.comments}
+    """Comments of the selected posts: dy roots under the per-post budget,
+    other platforms' first ``budget`` roots per post by page, capture and
+    position. All replies of a kept root come with it, those to other replies
+    too."""
     meta = captures.select("capture_id", "page_no", F.unix_millis("captured_at").alias("_at")) \
         .dropDuplicates(["capture_id"])
-    frames = [unify.comments(f(captures), p, unify.COMMENT_MAPS[p]) for p, f in sources.items()]
+    post = ["platform", "post_id"]
     # Normalised once and stored: the comments feed the root ranking, the
-    # kept roots and the replies below.
-    c = cut_lineage(unify.union_all(frames).join(meta, "capture_id").join(
-        posts.select("platform", "post_id").distinct(), ["platform", "post_id"], "left_semi"))
+    # threads and the result.
+    c = cut_lineage(unify.all_comments(captures).join(meta, "capture_id").join(posts.select(*post).distinct(), post, "left_semi"))
     roots = c.where(F.col("parent_comment_id").isNull())
-    first = earliest_per_key(roots.select("platform", "post_id", "comment_id", "page_no", "capture_id"),
-                             ["platform", "post_id", "comment_id"], ["page_no", "capture_id"])
-    ranked = ordinal(first, ["page_no", "capture_id", "comment_id"], ["page_no"], "_r",
-                     partition=["platform", "post_id"])
+    first = earliest_per_key(roots.select(*post, "comment_id", "page_no", "capture_id"), [*post, "comment_id"], ["page_no", "capture_id"])
+    ranked = ordinal(first, ["page_no", "capture_id", "comment_id"], ["page_no"], "_r", partition=post)
     dy_kept = threads.thread_budget(captures, budget).select(F.lit("dy").alias("platform"), "post_id", "comment_id")
     kept = (ranked.where((F.col("platform") != "dy") & (F.col("_r") <= budget))
-            .select("platform", "post_id", "comment_id").unionByName(dy_kept).distinct())
-    kept_roots = c.join(kept, ["platform", "post_id", "comment_id"], "left_semi")
-    replies = c.where(F.col("parent_comment_id").isNotNull()).join(
-        kept.select("platform", "post_id", F.col("comment_id").alias("parent_comment_id")),
-        ["platform", "post_id", "parent_comment_id"], "left_semi")
-    return kept_roots.unionByName(replies)
+            .select(*post, "comment_id").unionByName(dy_kept).distinct())
+    replies = threads.thread_roots(c).join(kept.withColumnRenamed("comment_id", "root_id"), [*post, "root_id"], "left_semi")
+    return c.join(kept.unionByName(replies.drop("root_id")).distinct(), [*post, "comment_id"], "left_semi")
 
 
-def comment_crawl_store(spark: SparkSession, root: str) -> DataFrame:
-    """Collected comments of the stored posts upserted into the stored
-    comment table by (platform, comment_id); returns the new table."""
-    t = Tables(spark, root)
-    got = collected_comments(t.captures, t.note_store)
+def store_comments(comment_store: DataFrame, comments: DataFrame) -> DataFrame:
+    """The stored comment table with collected ``comments`` upserted by
+    (platform, comment_id)."""
     cols = comment_store_columns()
-    writes = got.select(*[c.alias(n) for n, c in cols.items()], "capture_id", "_at",
-                        F.col("_at").alias("last_modify_ts"))
+    writes = comments.select(*[c.alias(n) for n, c in cols.items()], "capture_id", "_at", F.col("_at").alias("last_modify_ts"))
     supplied = [n for n in cols if n not in ("comment_id", "platform")] + ["last_modify_ts"]
-    return merge.upsert_rows(t.comment_store, writes, supplied, key=["platform", "comment_id"], keep_known=True)
+    return merge.upsert_rows(comment_store, writes, supplied, key=["platform", "comment_id"], keep_known=True)
+
+
+def comment_crawl_store(spark: SparkSession, root: str) -> DataFrame:
+    """The stored comment table after a crawl of the stored posts' comments."""
+    t = Tables(spark, root)
+    return store_comments(t.comment_store, collected_comments(t.captures, t.note_store))

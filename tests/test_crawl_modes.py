@@ -6,9 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from feedlake.operators import tieba
+import pytest
+
+from feedlake.operators import threads, tieba
 from feedlake.plans import crawl, pages as page_jobs
-from feedlake.sources import sinks
+from feedlake.sources import jdbc, sinks
 from tests.test_pages import THREAD
 
 PAGES = "page_id long, platform string, kind string, url string, status int, captured_at timestamp, html string"
@@ -72,3 +74,64 @@ def test_modes_store_what_they_found(spark, tiny, tmp_path):
         assert stored.groupBy("platform", "post_id").count().where("count > 1").count() == 0
         if run is crawl.run_detail_crawl:
             assert found.join(stored, ["platform", "post_id"], "left_anti").count() == 0
+
+
+def capture(spark, *pages):
+    """Captures of (platform, kind, post, body), a second apart."""
+    rows = [(i, 1, platform, "detail", kind, None, post, None, 1, "/", 200, NOW + dt.timedelta(seconds=i), json.dumps(body))
+            for i, (platform, kind, post, body) in enumerate(pages, 1)]
+    return spark.createDataFrame(rows, CAPTURES)
+
+
+def xhs_note(post, **counts):
+    return "xhs", "detail", post, {"success": True, "data": {"items": [{"note_card": {
+        "note_id": post, "title": "t", "time": 1714521600000, "user": {"user_id": "u", "nickname": "new name"}, "interact_info": counts}}]}}
+
+
+def test_posts_keep_counters_and_names_as_given(spark, tiny, tmp_path):
+    store = spark.read.parquet(f"{tiny}/note_store.parquet").limit(0)
+    old = spark.createDataFrame([("a", "xhs", "old name", "7", "5", 1, 1)], "post_id string, platform string, nickname string, "
+                                "liked_count string, comment_count string, add_ts long, last_modify_ts long")
+    store = store.unionByName(old, allowMissingColumns=True)
+    posts = crawl.unified_posts_with_order(capture(spark, xhs_note("a", liked_count="1.2万"), xhs_note("b", liked_count="10+")))
+    crawl.store_posts(store, posts, str(tmp_path))
+    got = sinks.read_current(spark, f"{tmp_path}/note_store").orderBy("post_id")
+    assert [tuple(r) for r in got.select("post_id", "nickname", "liked_count", "comment_count", "create_time").collect()] == [
+        ("a", "new name", "1.2万", "5", 1714521600000), ("b", "new name", "10+", None, 1714521600000)]
+
+
+def xhs_comment(cid, parent=None, **fields):
+    return {"id": cid, "note_id": "a", "content": cid, "create_time": 1714521600000, "user_info": {"user_id": "u", "nickname": "n" + cid},
+            "target_comment": parent and {"id": parent}, **fields}
+
+
+def test_comments_keep_counters_and_replies_to_replies(spark, tiny):
+    page = [xhs_comment("r", like_count="1.2万", sub_comment_count="3"), xhs_comment("s1", "r"), xhs_comment("s2", "s1"), xhs_comment("s3", "s2"),
+            xhs_comment("s4", "s3"), xhs_comment("lost", "unseen"), xhs_comment("x", "y"), xhs_comment("y", "x")]
+    captures = capture(spark, ("xhs", "comment_page", "a", {"success": True, "data": {"comments": page}}))
+    posts = spark.createDataFrame([("xhs", "a")], "platform string, post_id string")
+    store = spark.read.parquet(f"{tiny}/comment_store.parquet").limit(0).unionByName(spark.createDataFrame(
+        [("s1", "xhs", "old", "4", 1, 1)], "comment_id string, platform string, nickname string, like_count string, add_ts long, last_modify_ts long"),
+        allowMissingColumns=True)
+    got = crawl.store_comments(store, crawl.collected_comments(captures, posts)).orderBy("comment_id")
+    assert [tuple(r) for r in got.select("comment_id", "nickname", "like_count", "sub_comment_count").collect()] == [
+        ("r", "nr", "1.2万", "3"), ("s1", "ns1", "4", None), ("s2", "ns2", None, None), ("s3", "ns3", None, None), ("s4", "ns4", None, None)]
+
+
+def test_pages_without_an_offset_do_not_end_a_chain(spark):
+    links = [None, "/x?limit=5", "/x?offset=1", "/x?offset=2", "/x?offset=2", "/x?offset=3"]
+    rows = [(i, 1, "zhihu", "detail", "comment_page", None, "p", None, i, "/", 200, NOW,
+             json.dumps({"data": [{"id": i}], "paging": {"is_end": False, "next": link}})) for i, link in enumerate(links, 1)]
+    got = threads.trim_page_chain(spark.createDataFrame(rows, CAPTURES))
+    assert sorted(r.page_no for r in got.collect()) == [1, 2, 3, 4]
+
+
+def test_keyed_store_reports_an_unreachable_database(spark):
+    url, batch = jdbc.embedded_url(), spark.createDataFrame([("a", 1, "x"), ("b", 5, "x")], "k string, at long, v string")
+    jdbc.write_by_key(batch, url, "ROWS_KEPT", ["k"], "at")
+    jdbc.write_by_key(spark.createDataFrame([("a", 2, "y"), ("b", 4, "y"), ("c", 1, "y")], batch.schema), url, "ROWS_KEPT", ["k"], "at")
+    assert sorted(map(tuple, jdbc.read_table(spark, url, "ROWS_KEPT").collect())) == [("a", 2, "y"), ("b", 5, "x"), ("c", 1, "y")]
+    tables = jdbc.read_table(spark, url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME").collect()
+    assert [r[0] for r in tables] == ["ROWS_KEPT"]
+    with pytest.raises(Exception, match="not found"):
+        jdbc.write_by_key(batch, "jdbc:derby:memory:absent", "ROWS_KEPT", ["k"], "at")
