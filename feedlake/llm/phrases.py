@@ -30,13 +30,16 @@ BREAKS = b".,;:!?\n\v\f\r"
 #: Bytes of text and words of one shard.
 SHARD_BYTES, SHARD_WORDS = 6 << 20, 1_000_000
 UNKNOWN = "und"
+#: Hashes are counted in ranges, one for so many bytes of text.
+LEAST_RANGES, RANGE_BYTES = 128, 16 << 20
 
 
 @dataclass
 class _Shard:
     """Words of a block of texts: the number of each (from 1), whether it
     opens a piece, and for each number its hash, language and text, which lies
-    in ``raw`` between ``starts`` and ``ends``."""
+    in ``raw`` between ``starts`` and ``ends``. ``seeds`` are the hashes of the
+    languages, ``totals`` the words of each."""
 
     ids: np.ndarray
     opens: np.ndarray
@@ -45,6 +48,8 @@ class _Shard:
     raw: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    seeds: np.ndarray
+    totals: np.ndarray
 
     @cached_property
     def names(self) -> pa.Array:
@@ -61,12 +66,13 @@ def _shard(block: pa.RecordBatch) -> _Shard:
     opens[1:] = piece[1:] != piece[:-1]
     opens[words.edges[:-1][words.edges[:-1] < len(piece)]] = True
     langs = block.column("lang").dictionary_encode()
-    seeds = np.array([xxhash.xxh64_intdigest(x.as_py().encode()) for x in langs.dictionary], dtype=np.uint64)
+    seeds = np.array([xxhash.xxh64_intdigest(x.as_py().encode(), 42) for x in langs.dictionary], dtype=np.uint64)
     lang = np.repeat(langs.indices.to_numpy(), np.diff(words.edges))
     ids, codes = pd.factorize(mixed(words.hashes ^ seeds[lang]))
     at = np.empty(len(codes), dtype=np.int64)
     at[ids[::-1]] = np.arange(len(ids) - 1, -1, -1)
-    return _Shard(ids + 1, opens, codes, langs.dictionary.take(pa.array(lang[at])), words.raw, words.starts[at], words.ends[at])
+    return _Shard(ids + 1, opens, codes, langs.dictionary.take(pa.array(lang[at])), words.raw, words.starts[at], words.ends[at],
+                  seeds, np.bincount(lang, minlength=len(seeds)))
 
 
 def _parts(shard: _Shard, most_words: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -115,12 +121,47 @@ def _pair_hash(codes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed(codes[a - 1] * np.uint64(3) + codes[b - 1])
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Hashes and counts of the languages, words and pairs of words of each
+    shard, packed by ranges of hashes."""
     for block in text_blocks(batches, "text", SHARD_BYTES):
         shard = _shard(block)
-        for ids, sign in _parts(shard, 2):
-            for (a, b), counts in grown_phrases(ids, 2):
-                yield pa.RecordBatch.from_arrays([pa.array(_pair_hash(shard.codes, a, b).view(np.int64)), pa.array(sign * counts)], names=["pair", "count"])
+        first = np.flatnonzero(~shard.opens[1:])
+        pairs, found = np.unique(_pair_hash(shard.codes, shard.ids[first], shard.ids[first + 1]), return_counts=True)
+        codes = np.concatenate((shard.seeds, shard.codes, pairs))
+        counts = np.concatenate((shard.totals, np.bincount(shard.ids, minlength=len(shard.codes) + 1)[1:], found)).astype(np.int32)
+        part = codes % np.uint64(ranges)
+        order = np.argsort(part.astype(np.uint16) if ranges <= 1 << 16 else part, kind="stable")
+        part, codes, counts = part[order], codes[order], counts[order]
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        columns = [pa.array([x[s:e].tobytes() for s, e in zip(edges, edges[1:])], pa.binary()) for x in (codes, counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]].view(np.int64)), *columns], names=["part", "codes", "counts"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Codes with ``min_count`` or more occurrences, from packed counts in the
+    order of their ranges."""
+    codes, counts, part = [], [], None
+
+    def summed() -> pa.RecordBatch:
+        code = np.frombuffer(b"".join(codes), dtype=np.int64)
+        order = np.argsort(code)
+        code, count = code[order], np.frombuffer(b"".join(counts), dtype=np.int32)[order]
+        starts = np.flatnonzero(np.concatenate(([True], code[1:] != code[:-1])))
+        count = np.add.reduceat(count, starts, dtype=np.int64)
+        often = count >= min_count
+        return pa.RecordBatch.from_arrays([pa.array(code[starts][often]), pa.array(count[often])], names=["code", "count"])
+
+    for batch in batches:
+        for at, *packed in zip(*(batch.column(c) for c in ("part", "codes", "counts"))):
+            if at.as_py() != part:
+                if codes:
+                    yield summed()
+                codes, counts, part = [], [], at.as_py()
+            codes.append(packed[0].as_py())
+            counts.append(packed[1].as_py())
+    if codes:
+        yield summed()
 
 
 def _cut_at_rare_pairs(shard: _Shard, frequent: HashFilter) -> _Shard:
@@ -142,7 +183,8 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], most_words: int, frequent)
             return pa.RecordBatch.from_arrays([shard.langs.take(pa.array(phrase[0] - 1)), text, pa.array(np.full(len(counts), len(phrase), dtype=np.int32)),
                                                pa.array(counts)], names=["lang", "phrase", "words", "count"])
 
-        yield counted([np.arange(1, len(shard.codes) + 1)], np.bincount(shard.ids, minlength=len(shard.codes) + 1)[1:])
+        often = np.flatnonzero(frequent.value.may_hold(shard.codes))
+        yield counted([often + 1], np.bincount(shard.ids, minlength=len(shard.codes) + 1)[1:][often])
         if len(shard.ids):
             for ids, sign in _parts(_cut_at_rare_pairs(shard, frequent.value), most_words):
                 for phrase, counts in grown_phrases(ids, most_words):
@@ -153,23 +195,25 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                   min_count: int = 10) -> tuple[DataFrame, DataFrame]:
     """How often phrases of up to ``most_words`` words (one or more) occur, for
     those with at least ``min_count`` occurrences: ``lang``, ``phrase``, ``words``
-    and ``count``; and the number of words of each ``lang``, ``n``.
+    and ``count``; and the number of words of each of their languages, ``n``.
 
     A-Z count as a-z. Words end at spaces and tabs; no phrase reaches across
     ``BREAKS``. Occurrences may overlap. A null language is ``und``, a null text
-    has no words. Pairs of words are counted by hash first, so that longer
-    phrases are only counted where all their pairs are frequent enough."""
+    has no words. Words and pairs of words are counted by hash first; the index
+    then holds only what consists of frequent pairs."""
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(named(text_col).alias("text"), F.coalesce(named(lang_col), F.lit(UNKNOWN)).alias("lang"))
-    pairs = stored(texts.mapInArrow(_count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-                   .where(F.col("count") >= min_count).select("pair"), "frequent-pairs")
-    frequent = spark.sparkContext.broadcast(HashFilter(pairs, "pair", pairs.count()))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(LEAST_RANGES, size // RANGE_BYTES)
+    packed = texts.mapInArrow(lambda b: _count_pairs(b, ranges), "part long, codes binary, counts binary")
+    often = stored(packed.repartition("part").sortWithinPartitions("part")
+                   .mapInArrow(lambda b: _add_up(b, min_count), "code long, count long"), "frequent-pairs")
+    frequent = spark.sparkContext.broadcast(HashFilter(often, "code", often.count()))
     counts = stored(texts.mapInArrow(lambda b: _count_phrases(b, most_words, frequent), "lang string, phrase string, words int, count long")
-                    .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-                    .where((F.col("count") >= min_count) | (F.col("words") == 1)), "phrases")
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
-    return counts.where(F.col("count") >= min_count), totals
+                    .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count), "phrases")
+    totals = counts.select("lang").distinct().withColumn("code", F.xxhash64("lang")).join(often, "code")
+    return counts, totals.select("lang", F.col("count").alias("n"))
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_words: int = 3, min_count: int = 10,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +116,7 @@ class WordIndex:
 
     def __init__(self, ids: np.ndarray, depth: int):
         size = int(ids.max(initial=0)) + 1
-        row = (ids[_suffix_order(ids, depth) - 1] if len(ids) else ids).astype(np.int32)
+        row = self.row = (ids[_suffix_order(ids, depth) - 1] if len(ids) else ids).astype(np.int32)
         self.first = np.concatenate(([0], np.cumsum(np.bincount(ids, minlength=size))))
         self.bits = max(1, (size - 1).bit_length())
         self.levels: list[tuple[np.ndarray, np.ndarray, int]] = []
@@ -152,10 +153,26 @@ class WordIndex:
         shift = self.first[word] - self.starts[word]
         return low + shift, high + shift
 
+    @cached_property
+    def _longer(self) -> np.ndarray:
+        """For each place, that of the sequence longer by the word before."""
+        longer = np.empty(len(self.row), dtype=np.int64)
+        longer[np.sort(self.row.astype(np.int64) << 21 | np.arange(len(self.row))) & MOST - 1] = np.arange(len(self.row))
+        return longer
+
     def all_before(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every word that stands before a sequence of the given intervals:
         the number of the interval, the word, the longer sequence's interval,
         and how many of the given one have a smaller word before them."""
+        # A sequence that occurs once has one word before it.
+        once = np.flatnonzero(high - low == 1)
+        place = self._longer[low[once]]
+        alone = once, self.row[low[once]].astype(np.int64), place, place + 1, np.zeros(len(once), dtype=np.int64)
+        often = np.flatnonzero(high - low != 1)
+        parent, *found = self._all_before(low[often], high[often])
+        return tuple(map(np.concatenate, zip((often[parent], *found), alone)))
+
+    def _all_before(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
         parent, word, smaller = np.arange(len(low)), np.zeros(len(low), dtype=np.int64), np.zeros(len(low), dtype=np.int64)
         for level in self.levels:
             low_ones, high_ones = self._ones(level, low), self._ones(level, high)
