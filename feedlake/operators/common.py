@@ -58,12 +58,3 @@ def rows_at_min(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     mins = mins.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)], "_m")
     cond = [df[k].eqNullSafe(mins[f"_g{i}"]) for i, k in enumerate(keys)] + [df[col] == mins["_m"]]
     return df.join(mins, cond, "left_semi")
-
-
-def substrings(df: DataFrame, text: str, lengths: Column) -> DataFrame:
-    """The column ``text`` replaced by ``word``: one row for every substring
-    with one of the ``lengths``."""
-    # The group looks ahead, so the next match starts one character later.
-    pattern = F.format_string("(?s)(?=(.{%d}))(?:.|\\z)", F.col("_length"))
-    return (df.withColumn("_length", F.explode(lengths))
-            .withColumn("word", F.explode(F.regexp_extract_all(F.col(text), pattern, 1))).drop(text, "_length"))

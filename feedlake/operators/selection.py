@@ -11,7 +11,8 @@ from feedlake.functions.refs import is_dy_short, post_ref
 from feedlake.functions.text import strip_inline_tags, trim_ws
 from feedlake.functions.values import CHINA_TZ, compact_count, first_digits
 from feedlake.operators import bili, wb, xhs
-from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal, substrings
+from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
+from feedlake.operators.matching import containing
 from feedlake.sources.captures import explode_items, successful
 
 #: Posts of one day are numbered together when posts are ranked by time.
@@ -221,22 +222,21 @@ def expand_long_text(captures: DataFrame, pages: DataFrame) -> DataFrame:
                     strip_inline_tags(text).alias("content"))
 
 
-def keyword_search(posts: DataFrame, n: int = 20) -> DataFrame:
+def keyword_search(posts: DataFrame, n: int = 20, order: str = "likes", platforms: list[str] | None = None) -> DataFrame:
     """Posts per stored search keyword by case-insensitive substring match
-    on title or desc, ranked by likes.
-
-    Every substring of a post that is as long as some keyword is joined to
-    the keywords, so posts are never compared with keywords they lack."""
+    on title or desc, ranked by ``likes`` or by ``time``, the newest first.
+    With ``platforms``, only their posts are searched."""
     kws = posts.where(F.col("source_keyword").isNotNull()).select(
         F.col("source_keyword").alias("keyword")).distinct().withColumn("word", F.lower("keyword"))
-    latest = latest_per_key(posts.select("platform", "post_id", "title", "desc", "liked_count",
-                                         "last_modify_ts"), ["platform", "post_id"], ["last_modify_ts"])
-    texts = latest.select("platform", "post_id", first_digits(F.col("liked_count")).alias("likes"),
-                          F.explode(F.array("title", "desc")).alias("_text"))
-    texts = texts.withColumn("_text", F.lower("_text"))
-    lengths = kws.agg(F.collect_set(F.char_length("word"))).scalar()
-    pairs = (substrings(texts, "_text", lengths).join(kws, "word")
-             .select("keyword", "platform", "post_id", "likes").distinct())
-    w = Window.partitionBy("keyword").orderBy(F.desc("likes"), "platform", "post_id")
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    if platforms is not None:
+        posts = posts.where(F.col("platform").isin(platforms))
+    key = ["platform", "post_id"]
+    kept = ["title", "desc", "liked_count", "last_modify_ts", *(["create_time"] if order == "time" else [])]
+    latest = latest_per_key(posts.select(*key, *kept), key, ["last_modify_ts"])
+    texts = latest.select(*key, F.posexplode(F.array(F.lower("title"), F.lower("desc"))).alias("_part", "_text"))
+    found = containing(texts, [*key, "_part"], "_text", kws.select("word").distinct()).select(*key, "word").distinct()
+    rows = found.join(kws, "word").join(latest.withColumn("likes", first_digits(F.col("liked_count"))), key)
+    first = F.desc("likes") if order == "likes" else F.desc_nulls_last("create_time")
+    w = Window.partitionBy("keyword").orderBy(first, *key)
+    return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("keyword", F.col("rank").cast("int"), "platform", "post_id", "likes"))

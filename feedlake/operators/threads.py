@@ -133,12 +133,14 @@ def trim_page_chain(captures: DataFrame) -> DataFrame:
             .select("capture_id", "run_id", "platform", "parent_id", "page_no"))
 
 
-def rank_comments(comments: DataFrame, n: int = 10) -> DataFrame:
-    """Top n comments per post by likes, then newest, then id."""
+def rank_comments(comments: DataFrame, n: int = 10, order: str = "likes") -> DataFrame:
+    """Top n comments per post. With ``order`` likes, the most liked come first,
+    then the newest; with time, the newest, then the most liked."""
     latest = latest_per_key(comments.select("platform", "comment_id", "post_id", "like_count",
                                             "create_time", "last_modify_ts"),
                             ["platform", "comment_id"], ["last_modify_ts"])
-    w = Window.partitionBy("platform", "post_id").orderBy(F.desc("likes"), F.desc("create_time"), "comment_id")
+    first = [F.desc("likes"), F.desc("create_time")]
+    w = Window.partitionBy("platform", "post_id").orderBy(*(first if order == "likes" else first[::-1]), "comment_id")
     ranked = latest.withColumn("likes", first_digits(F.col("like_count"))) \
         .withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select("platform", "post_id", F.col("rank").cast("int"),

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.operators import media, selection, threads, words
 from feedlake.plans import activity, exports
@@ -40,12 +41,24 @@ def dictionary(spark, lists):
     ("vlog Vlog", ["vlog", "Vlog"]),
     (" 　\n", []), ("", []), (None, []),
 ])
-def test_longest_words_first(spark, dictionary, text, tokens):
+def test_tokens(spark, dictionary, text, tokens):
     df = spark.createDataFrame([(1, text), (2, text)], "id int, text string")
     rows = words.tokenize(df, "text", dictionary).orderBy("id", "pos").collect()
     assert [r.token for r in rows] == tokens * 2
 
 
+def test_likeliest_split_beats_the_longest_word(spark):
+    # Made-up comments that use 研究, 生命 and 起源 more than 研究生.
+    texts = ["研究生命起源", "研究问题", "生命", "起源", "生命研究", "研究生"]
+    lexicon = spark.createDataFrame([(w, "lexicon") for w in ("研究", "研究生", "生命", "起源", "问题")], "word string, list string")
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = lambda custom: {tuple(r.tokens) for r in words.split_texts(df, words.dictionary(custom, lexicon)).collect()}
+    plain = found(lexicon.limit(0))
+    assert {("研究", "生命", "起源"), ("研究生",), ("生命", "研究")} <= plain
+    # A custom word is kept whole however common its parts are.
+    assert ("生命研究",) in found(spark.createDataFrame([("生命研究", "custom")], "word string, list string"))
+
+
 def test_large_dictionary(spark):
     # 30,000 made-up words, one of them in the text.
     many = spark.range(30_000).selectExpr("concat('词', id, '号') AS word", "'custom' AS list")
@@ -64,6 +77,20 @@ def test_keyword_terms(spark, lists, dictionary):
         ("m", "三连", 1, round(1 / (3 / 4), 6))}
 
 
+def test_orders_by_time(spark):
+    # Made-up posts and comments; the most liked ones are the oldest.
+    posts = spark.createDataFrame([("dy", "p", "露营", "9", 1, 1, "露营"), ("dy", "q", "去露营", "3", 5, 1, None), ("ks", "r", "露营", "1", None, 1, None)],
+                                  "platform string, post_id string, title string, liked_count string, create_time bigint, "
+                                  "last_modify_ts bigint, source_keyword string").withColumn("desc", F.col("title"))
+    ranked = lambda **how: [r.post_id for r in selection.keyword_search(posts, **how).orderBy("rank").collect()]
+    assert ranked() == ["p", "q", "r"]
+    assert ranked(order="time") == ["q", "p", "r"]
+    assert ranked(order="time", platforms=["ks"]) == ["r"]
+    comments = spark.createDataFrame([comment(c, time=t) for c, t in (("a", 1), ("b", 3), ("c", 2))], COMMENTS)
+    liked = comments.withColumn("like_count", F.when(F.col("comment_id") == "a", "5").otherwise("1"))
+    assert [[r.comment_id for r in threads.rank_comments(liked, 2, order).orderBy("rank").collect()] for order in ("likes", "time")] == [["a", "b"], ["b", "c"]]
+
+
 def test_comment_threads(spark):
     rows = [comment("a", time=10), comment("b", parent="a", time=30), comment("c", parent="a", time=20),
             comment("d", parent="a", time=None), comment("e", parent="0", time=50, modified=1),
