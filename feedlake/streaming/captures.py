@@ -2,9 +2,9 @@
 
 Sources are file streams (new Parquet files as they land); every query keeps
 its progress in a checkpoint folder so a restart resumes where it stopped.
-Sinks that must stay exact across replays (new ids, current records) run
-``foreachBatch`` and write each micro-batch under its batch id, so a
-replayed batch overwrites its own output instead of adding to it.
+What a query must remember (keys seen, counts per post) lies in a state store
+on disk. Sinks that run ``foreachBatch`` write each micro-batch under its batch
+id, so a replayed batch overwrites its own output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlake.functions.text import log_level, trim_ws
 from feedlake.operators import dy, unify
-from feedlake.operators.common import earliest_per_key
 from feedlake.session import ship_package
 from feedlake.sources.captures import audit_ms
 
@@ -47,9 +46,19 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return str(p.getParent().toString()), p.getName()
 
 
-def run_to_completion(query_builder, checkpoint: str):
-    """Start a query with an available-now trigger and wait for it."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_to_completion(spark: SparkSession, query_builder, checkpoint: str):
+    """Start a query with an available-now trigger and wait for it. Its state
+    is kept on disk, so it may outgrow the memory of the executors."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     q.awaitTermination()
     return q
 
@@ -75,7 +84,7 @@ def stream_log_levels(spark: SparkSession, logs_path: str, out: str, checkpoint:
     the checkpointed state store and survive restarts."""
     lines = file_stream(spark, logs_path).dropDuplicates(["run_id", "line_no"])
     labelled = log_levels(lines)
-    run_to_completion(labelled.writeStream.format("parquet").option("path", out), checkpoint)
+    run_to_completion(spark, labelled.writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -91,63 +100,112 @@ def dy_comment_records(batch: DataFrame) -> DataFrame:
                     audit_ms().alias("at")).where(F.col("comment_id").isNotNull())
 
 
+def _first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest capture of a comment that neither an earlier batch nor the
+    history has. Rows of the history have no capture."""
+    known, first = state.exists, None
+    for frame in frames:
+        known = known or bool(frame["capture_id"].isna().any())
+        if not known:
+            first = pd.concat([first, frame]).nsmallest(1, "capture_id")
+    if not state.exists:
+        state.update((True,))
+    if not known:
+        yield first.rename(columns={"capture_id": "first_capture_id"})[["comment_id", "post_id", "first_capture_id"]]
+
+
 def stream_new_records(spark: SparkSession, captures_path: str, history: DataFrame, out: str,
                        checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Emit each dy comment id not in ``history`` once, at its first
-    arrival, across restarts."""
-    seen = history.select(F.col("comment_id")).distinct()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        first = earliest_per_key(dy_comment_records(batch).select("comment_id", "post_id", "capture_id"),
-                                 ["comment_id"], ["capture_id"])
-        new = first.join(seen, "comment_id", "left_anti")
-        if _batch_exists(s, out):
-            emitted = s.read.parquet(out).where(F.col("batch_id") < batch_id).select("comment_id")
-            new = new.join(emitted, "comment_id", "left_anti")
-        (new.select("comment_id", "post_id", F.col("capture_id").alias("first_capture_id"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+    arrival, across restarts.
 
-    stream = file_stream(spark, captures_path, max_files).where(
+    The ids of the history enter the query's state in its first batch; later
+    batches look up only the ids that they bring. A history that has changed
+    by the time of a restart isn't read again."""
+    ship_package(spark)
+    seen = f"{out.rstrip('/')}-history"
+    if not _batch_exists(spark, f"{seen}/_SUCCESS"):
+        history.select("comment_id").distinct().write.mode("overwrite").parquet(seen)
+    pages = file_stream(spark, captures_path, max_files).where(
         (F.col("platform") == "dy") & F.col("kind").isin("comment_page", "reply_page"))
-    run_to_completion(stream.writeStream.foreachBatch(process), checkpoint)
-    return spark.read.parquet(out).select("comment_id", "post_id", "first_capture_id")
+    arrivals = dy_comment_records(pages).select("comment_id", "post_id", "capture_id").unionByName(
+        file_stream(spark, seen), allowMissingColumns=True)
+    new = arrivals.groupBy("comment_id").applyInPandasWithState(
+        _first_arrival, "comment_id string, post_id string, first_capture_id long", "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    run_to_completion(spark, new.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return spark.read.parquet(out)
 
 
 # ---- current record per comment ------------------------------------------------------------
 
+#: So many runs of a table are merged into one of the next level.
+MERGED = 16
+
+
 def merged_batch(records: DataFrame) -> DataFrame:
     """One row per comment: the largest capture_id supplies the values, the
     smallest the first-seen time."""
-    return records.groupBy("comment_id").agg(
-        F.max_by(F.struct("post_id", "content", "like_count", F.col("at").alias("last_modify_ts")), "capture_id").alias("last"),
-        F.max("capture_id").alias("last_capture"), F.min_by("at", "capture_id").alias("first_seen_ts"),
-        F.min("capture_id").alias("first_capture")).select(
+    return merged_runs(records.select("comment_id", "post_id", "content", "like_count", F.col("at").alias("last_modify_ts"),
+                                      F.col("capture_id").alias("last_capture"), F.col("at").alias("first_seen_ts"),
+                                      F.col("capture_id").alias("first_capture")))
+
+
+def merged_runs(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("comment_id").agg(
+        F.max_by(F.struct("post_id", "content", "like_count", "last_modify_ts"), "last_capture").alias("last"),
+        F.max("last_capture").alias("last_capture"), F.min_by("first_seen_ts", "first_capture").alias("first_seen_ts"),
+        F.min("first_capture").alias("first_capture")).select(
         "comment_id", "last.*", "last_capture", "first_seen_ts", "first_capture")
 
 
+def _run(table: str, level: int, last: int) -> str:
+    """Folder of the ``MERGED ** level`` batches up to batch ``last``."""
+    return f"{table}/level={level}/last={last}"
+
+
 def stream_upsert(spark: SparkSession, captures_path: str, table: str, checkpoint: str,
                   max_files: int | None = None) -> DataFrame:
-    """Keep the current record per dy comment. Each micro-batch writes only
-    its own records, merged per comment, under its batch id: its work doesn't
-    grow with the table, and a replay rewrites just what it wrote before.
-    ``current_table`` merges the batches when the table is read."""
+    """Keep the current record per dy comment. Each micro-batch writes its own
+    records, merged per comment, as a run of the table. Every ``MERGED`` runs are
+    merged into a larger one, and so are those, so a record is rewritten once
+    per level and ``current_table`` reads few runs however many batches there
+    were. Runs are never changed: until a merged one is complete, readers
+    take its parts, and a replayed batch writes the same runs again."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merged_batch(dy_comment_records(batch)).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        merged_batch(dy_comment_records(batch)).write.mode("overwrite").parquet(_run(table, 0, batch_id))
+        level = 1
+        while (batch_id + 1) % MERGED ** level == 0:
+            parts = [_run(table, level - 1, batch_id - i * MERGED ** (level - 1)) for i in range(MERGED)]
+            merged_runs(batch.sparkSession.read.parquet(*parts)).write.mode("overwrite").parquet(_run(table, level, batch_id))
+            level += 1
 
     stream = file_stream(spark, captures_path, max_files).where(
         (F.col("platform") == "dy") & F.col("kind").isin("comment_page", "reply_page"))
-    run_to_completion(stream.writeStream.foreachBatch(process), checkpoint)
+    run_to_completion(spark, stream.writeStream.foreachBatch(process), checkpoint)
     return current_table(spark, table)
 
 
+def current_runs(spark: SparkSession, table: str) -> list[str]:
+    """The fewest complete runs that hold all batches of a table."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/level=*/last=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    largest: dict[int, int] = {}
+    for f in found or []:
+        run = f.getPath().getParent()
+        level, last = (int(p.getName().split("=")[1]) for p in (run.getParent(), run))
+        largest[last] = max(level, largest.get(last, 0))
+    runs, last = [], max(largest, default=-1)
+    while last >= 0:
+        runs.append(_run(table, largest[last], last))
+        last -= MERGED ** largest[last]
+    return runs
+
+
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The current records of a table kept by ``stream_upsert``."""
-    return spark.read.parquet(table).groupBy("comment_id").agg(
-        F.max_by(F.struct("post_id", "content", "like_count", "last_modify_ts"), "last_capture").alias("last"),
-        F.min_by("first_seen_ts", "first_capture").alias("first_seen_ts")).select(
-        "comment_id", "last.post_id", "last.content", "last.like_count", "first_seen_ts", "last.last_modify_ts")
+    return merged_runs(spark.read.parquet(*current_runs(spark, table))).select(
+        "comment_id", "post_id", "content", "like_count", "first_seen_ts", "last_modify_ts")
 
 
 # ---- per-post cap -------------------------------------------------------------------------------
@@ -188,7 +246,7 @@ def stream_cap_per_parent(spark: SparkSession, captures_path: str, out: str, che
         .where(F.col("comment_id").isNotNull())
     taken = roots.groupBy("post_id").applyInPandasWithState(
         _cap_fn(n), CAP_OUTPUT, CAP_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_completion(taken.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    run_to_completion(spark, taken.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -197,17 +255,18 @@ def stream_cap_per_parent(spark: SparkSession, captures_path: str, out: str, che
 def stream_capture_ingest(spark: SparkSession, captures_path: str, root_out: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Normalise each arriving page into unified post, comment and creator
-    records and append them to ``entity/platform/dt`` partitions."""
+    records and append them to ``entity/platform/dt`` partitions. A capture that
+    is delivered again adds nothing, whichever batch brings it."""
 
     keys = {"post": "post_id", "comment": "comment_id", "creator": "user_id"}
+    makers = {"post": unify.all_posts, "comment": unify.all_comments, "creator": unify.all_creators}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch feeds three record kinds; read it once.
         batch = batch.persist()
         tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = {"post": unify.all_posts(batch), "comment": unify.all_comments(batch),
-                 "creator": unify.all_creators(batch)}
-        for entity, df in parts.items():
+        for entity, make in makers.items():
+            df = make(batch)
             day = (F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit("unknown"))
                    if "created_at" in df.columns else F.lit("unknown"))
             # Each batch owns one folder, so a replayed batch replaces exactly
@@ -227,10 +286,16 @@ def stream_capture_ingest(spark: SparkSession, captures_path: str, root_out: str
             records.unpersist()
         batch.unpersist()
 
-    run_to_completion(file_stream(spark, captures_path, max_files).writeStream.foreachBatch(process), checkpoint)
-    # Partition discovery reads day folders as dates, but a kind whose rows
-    # have no creation time only has "unknown"; keep the day as its text so
-    # the three kinds line up.
-    return unify.union_all([spark.read.parquet(f"{root_out}/{entity}")
-                            .withColumn("dt", F.col("dt").cast("string"))
-                            .withColumn("entity", F.lit(entity)) for entity in keys])
+    stream = file_stream(spark, captures_path, max_files)
+    run_to_completion(spark, stream.dropDuplicates(["capture_id"]).writeStream.foreachBatch(process), checkpoint)
+
+    def stored(entity: str) -> DataFrame:
+        # A kind of record may not have come yet, so its columns are declared.
+        # That also keeps days as text: some rows have the day "unknown".
+        columns = makers[entity](spark.createDataFrame([], stream.schema)).schema
+        columns = columns.add("dt", "string").add("batch_id", "integer")
+        path = f"{root_out}/{entity}"
+        rows = spark.read.schema(columns).parquet(path) if _batch_exists(spark, path) else spark.createDataFrame([], columns)
+        return rows.withColumn("entity", F.lit(entity))
+
+    return unify.union_all([stored(entity) for entity in keys])
