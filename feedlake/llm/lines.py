@@ -23,12 +23,14 @@ from feedlake.llm.edits import within
 from feedlake.llm.filters import HashFilter
 from feedlake.llm.quality import without_lines
 from feedlake.llm.rows import document_key, named, packed, stored, unpacked
-from feedlake.llm.wordindex import mixed
+from feedlake.llm.wordindex import mixed, sequence_hashes
 from feedlake.session import ship_package
 
 ENTRIES = "entry long, line long, sketch long, indexed boolean"
 #: Lines that a task remembers as handled; when full, it starts afresh.
 REMEMBERED = 500_000
+#: Characters of lines that are entered at once.
+ENTERED = 1 << 20
 #: Up to this many lines of an entry are sifted by their sketches; entries
 #: with more lines than ``LARGE`` are dealt to smaller groups.
 SIFTED, LARGE = 512, 20_000
@@ -47,15 +49,17 @@ def line_hash(line: str) -> int:
     return xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - (1 << 63)
 
 
-def sketch(raw: bytes) -> int:
-    """One bit for each class of characters of a UTF-32 text: whether it
-    occurs an odd number of times. An edit changes two bits at most."""
-    counts = np.bincount(np.frombuffer(raw, dtype=np.uint32) & 63, minlength=64)
-    return int(np.packbits(counts.astype(np.uint8) & 1).view(">i8")[0])
+def sketches(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each line, one bit for each class of characters: whether it occurs
+    an odd number of times. An edit changes two bits at most. ``codes`` are the
+    characters of all lines, ``sizes`` their numbers."""
+    slots = np.repeat(np.arange(len(sizes)) << 6, sizes) | codes & 63
+    counts = np.bincount(slots, minlength=len(sizes) << 6).astype(np.uint8) & 1
+    return np.packbits(counts).view(">i8").astype(np.int64)
 
 
 @lru_cache(maxsize=20_000)
-def places(size: int, max_edits: int) -> tuple[list[tuple[int, int, int]], list[bool]]:
+def places(size: int, max_edits: int) -> tuple[np.ndarray, list[bool]]:
     """Where the entries of a line of ``size`` characters lie: (start, end,
     seed for the hash), and for each whether it is a segment of the line
     itself. The others are places where a segment of a line up to
@@ -70,20 +74,13 @@ def places(size: int, max_edits: int) -> tuple[list[tuple[int, int, int]], list[
             for at in range(low, high + 1):
                 found.append((at, at + end - start, other * parts + i))
                 own.append(gap == 0 and at == start)
-    return found, own
+    return np.array(found, dtype=np.int64).reshape(-1, 3), own
 
 
 def _emit_entries(batches: Iterator[pa.RecordBatch], min_chars: int, max_edits: int) -> Iterator[pa.RecordBatch]:
     handled: set[int] = set()
-    digest = xxhash.xxh64_intdigest
     for batch in batches:
-        entries, indexed, own_hashes, sketches, counts = [], [], [], [], []
-
-        def made() -> pa.RecordBatch:
-            columns = [np.array(entries, dtype=np.uint64).view(np.int64), np.repeat(np.array(own_hashes, dtype=np.int64), counts),
-                       np.repeat(np.array(sketches, dtype=np.int64), counts), np.array(indexed, dtype=bool)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "line", "sketch", "indexed"])
-
+        lines, hashes, room = [], [], ENTERED
         for text in batch.column("text"):
             for _, line in normal_lines(text.as_py(), min_chars):
                 if (own := line_hash(line)) in handled:
@@ -91,17 +88,26 @@ def _emit_entries(batches: Iterator[pa.RecordBatch], min_chars: int, max_edits:
                 if len(handled) > REMEMBERED:
                     handled.clear()
                 handled.add(own)
-                raw = line.encode("utf-32-le", "replace")
-                found, is_own = places(len(line), max_edits)
-                entries += [digest(raw[4 * start:4 * end], seed) for start, end, seed in found]
-                indexed += is_own
-                own_hashes.append(own)
-                sketches.append(sketch(raw))
-                counts.append(len(found))
-            if len(entries) > 200_000:
-                yield made()
-                entries, indexed, own_hashes, sketches, counts = [], [], [], [], []
-        yield made()
+                lines.append(line)
+                hashes.append(own)
+                room -= len(line)
+            if room < 0:
+                yield _entries(lines, hashes, max_edits)
+                lines, hashes, room = [], [], ENTERED
+        yield _entries(lines, hashes, max_edits)
+
+
+def _entries(lines: list[str], hashes: list[int], max_edits: int) -> pa.RecordBatch:
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), dtype=np.uint32)
+    sizes = np.array([len(x) for x in lines], dtype=np.int64)
+    found = [places(n, max_edits) for n in sizes.tolist()]
+    counts = np.array([len(own) for _, own in found], dtype=np.int64)
+    start, end, seed = np.concatenate([np.empty((0, 3), dtype=np.int64), *(f for f, _ in found)]).T
+    first = np.repeat(np.cumsum(sizes) - sizes, counts)
+    entry = mixed(sequence_hashes(mixed(codes.astype(np.uint64)), first + start, first + end) + mixed(seed.astype(np.uint64)))
+    own = [np.repeat(x, counts) for x in (np.array(hashes, dtype=np.int64), sketches(codes, sizes))]
+    indexed = np.fromiter((x for _, own in found for x in own), dtype=bool, count=len(entry))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (entry.view(np.int64), *own, indexed)], names=["entry", "line", "sketch", "indexed"])
 
 
 def _resembling(bits: np.ndarray, indexed: np.ndarray, most: int) -> np.ndarray:
