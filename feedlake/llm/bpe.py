@@ -126,6 +126,11 @@ def _codec(definition: str) -> Codec:
     return Codec(definition)
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.array([], dtype=np.int32)]))
+
+
 class BytePairCoder:
     """Column functions for one tokenizer. The definition is a file of a few
     MB, read once by the driver and broadcast to the workers."""
@@ -137,7 +142,15 @@ class BytePairCoder:
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text column as an array; empty for null."""
-        return self.round_trip(text)["ids"]
+        definition = self.definition
+
+        @F.arrow_udf("array<int>")
+        def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(definition.value)
+            for batch in texts:
+                yield _id_lists([codec.encode(t.as_py()) for t in batch])
+
+        return ids(text)
 
     def decode(self, ids: Column) -> Column:
         """Text of a column of token id arrays; empty for null."""
@@ -162,9 +175,7 @@ class BytePairCoder:
             codec = _codec(definition.value)
             for batch in texts:
                 ids = [codec.encode(t.as_py()) for t in batch]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                tokens = pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.array([], dtype=np.int32)]))
                 decoded = pa.array((codec.decode(i) for i in ids), type=pa.string(), size=len(ids))
-                yield pa.StructArray.from_arrays([tokens, decoded], names=["ids", "text"])
+                yield pa.StructArray.from_arrays([_id_lists(ids), decoded], names=["ids", "text"])
 
         return both(text)

@@ -4,7 +4,12 @@ By the q-gram lemma, a passage of n characters with at most k edits still
 shares n - q + 1 - k * q runs of q characters with the original, all in a
 narrow band of diagonals (place in the document less place in the passage).
 Shared runs are counted in overlapping bands; bands that reach the bound are
-aligned with the passage."""
+aligned with the passage.
+
+Runs that recur within one passage, as in a row of equal letters, would match
+almost everywhere. They are left out of the counts, and the bound is lowered by
+their number. Passages whose bound this uses up are searched for in the whole
+stretch of a document that holds runs of theirs."""
 
 from __future__ import annotations
 
@@ -16,13 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from feedlake.llm.edits import best_match
+from feedlake.llm.edits import banded_match, best_match, match_start
 from feedlake.llm.rows import document_key, named, packed, stored, unpacked
 from feedlake.session import ship_package
 
 GRAM = 8
 #: Characters of benchmark text that are searched for in one pass.
 BLOCK_CHARS = 1_000_000
+#: Runs that occur more often in one passage don't tell places apart.
+RECURS = 8
+#: Shared runs that are listed at once.
+LISTED = 1 << 21
 
 
 def normal(text: str | None) -> str:
@@ -44,49 +53,81 @@ class Passages:
         self.texts = texts
         self.edits = np.array([int(max_edits * len(t)) for t in texts], dtype=np.int64)
         sizes = np.array([len(t) for t in texts], dtype=np.int64)
-        self.bound = np.maximum(1, sizes - GRAM + 1 - self.edits * GRAM)
+        shared = sizes - GRAM + 1 - self.edits * GRAM
         grams = [gram_hashes(t) for t in texts]
         item = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
         every = np.concatenate(grams)
-        order = np.argsort(every, kind="stable")
-        self.item, self.place = item[order], place[order]
-        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
+        order = np.lexsort((place, item, every))
+        item, place, every = item[order], place[order], every[order]
+        new = np.concatenate(([True], (every[1:] != every[:-1]) | (item[1:] != item[:-1])))[:len(every)]
+        group = np.cumsum(new) - 1
+        recurs = np.bincount(group)[group] > RECURS
+        self.bound = shared - np.bincount(item[recurs], minlength=len(texts))
+        self.unbounded = {i: (int(shared[i]), np.unique(grams[i])) for i in np.flatnonzero(self.bound <= 0).tolist()}
+        indexed = ~recurs & (self.bound[item] > 0)
+        self.item, self.place = item[indexed], place[indexed]
+        self.grams, self.first, self.count = np.unique(every[indexed], return_index=True, return_counts=True)
         self.shift = np.uint64(64 - max(12, int(len(every) * 16).bit_length()))
         self.seen = np.zeros(1 << 64 - int(self.shift), dtype=bool)
         self.seen[self.grams >> self.shift] = True
 
-    def search(self, text: str) -> list[dict]:
-        grams = gram_hashes(text)
+    def _bands(self, grams: np.ndarray, low: int) -> np.ndarray:
+        """Passages and bands that share enough runs with a text, each as one
+        number: passage * 2 * low + band + low."""
         at = np.flatnonzero(self.seen[grams >> self.shift])
         known = np.searchsorted(self.grams, grams[at])
         known[known == len(self.grams)] = 0
         right = self.grams[known] == grams[at]
         at, known = at[right], known[right]
-        if len(at) < self.bound.min():
-            return []
+        if not len(at):
+            return at
         count = self.count[known]
-        offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        entry = np.repeat(self.first[known], count) + offset
-        item = self.item[entry]
-        diagonal = np.repeat(at, count) - self.place[entry]
+        total = np.cumsum(count)
+        cuts = np.searchsorted(total, np.arange(LISTED, total[-1], LISTED))
+        codes, hits = [], []
+        for a, k, c in zip(np.split(at, cuts), np.split(known, cuts), np.split(count, cuts)):
+            entry = np.repeat(self.first[k] - np.cumsum(c) + c, c) + np.arange(c.sum())
+            item = self.item[entry]
+            band = (np.repeat(a, c) - self.place[entry]) // (self.edits[item] + 1)
+            code, n = np.unique(item * (2 * low) + band + low, return_counts=True)
+            codes.append(code)
+            hits.append(n)
+        code, place = np.unique(np.concatenate(codes), return_inverse=True)
+        hits = np.bincount(place, np.concatenate(hits)).astype(np.int64)
         # Bands of one width side by side; two neighbours form an overlapping
         # band that holds every match with so few edits.
-        width = self.edits[item] + 1
-        low = len(text) + 2
-        code, hits = np.unique(item * (2 * low) + diagonal // width + low, return_counts=True)
-        follows = np.concatenate((code[1:] == code[:-1] + 1, [False]))
-        total = hits + np.where(follows, np.concatenate((hits[1:], [0])), 0)
-        found: dict[int, dict] = {}
-        for c in code[total >= self.bound[code // (2 * low)]].tolist():
+        follows = code[1:] == code[:-1] + 1
+        total = hits + np.append(np.where(follows, hits[1:], 0), 0)
+        found = code[total >= self.bound[code // (2 * low)]]
+        # The band before may hold the first part of a match.
+        alone = np.isin(found - 1, code, invert=True) & (hits[np.searchsorted(code, found)] >= self.bound[found // (2 * low)])
+        return np.union1d(found, found[alone] - 1)
+
+    def search(self, text: str) -> list[dict]:
+        """The best place of each passage in ``text``: fewest edits first, then
+        the first to end."""
+        grams = gram_hashes(text)
+        low = len(text) + max(map(len, self.texts)) + 2
+        found: dict[int, tuple[int, int]] = {}
+        for c in self._bands(grams, low).tolist():
             i, band = c // (2 * low), c % (2 * low) - low
-            k, passage = int(self.edits[i]), self.texts[i]
-            start = max(0, band * (k + 1) - k)
-            region = text[start:(band + 2) * (k + 1) + len(passage) + k]
-            edits, end = best_match(passage, region)
-            if edits <= k and (i not in found or edits < found[i]["edits"]):
-                found[i] = {"item": i, "start": max(0, start + end - len(passage)), "end": start + end, "edits": edits}
-        return list(found.values())
+            if i in found and found[i][0] == 0:
+                continue
+            k = int(self.edits[i])
+            match = banded_match(self.texts[i], text, band * (k + 1), 2 * k + 2, k)
+            if match and (i not in found or match < found[i]):
+                found[i] = match
+        for i, (shared, own) in self.unbounded.items():
+            at = np.flatnonzero(np.isin(grams, own))
+            if len(at) >= shared:
+                reach = len(self.texts[i]) + int(self.edits[i]) + GRAM
+                first, last = (max(0, int(at[0]) - reach), int(at[-1]) + reach) if shared > 0 else (0, len(text))
+                edits, end = best_match(self.texts[i], text[first:last])
+                if edits <= self.edits[i]:
+                    found[i] = edits, first + end
+        return [{"item": i, "start": match_start(self.texts[i], text, end, edits), "end": end, "edits": edits}
+                for i, (edits, end) in found.items()]
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, min_chars: int) -> Iterator[list[tuple]]:

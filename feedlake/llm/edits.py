@@ -51,3 +51,42 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
         if distance < best:
             best, end = distance, j
     return best, end
+
+
+def banded_match(pattern: str, text: str, low: int, width: int, limit: int, start: int | None = None) -> tuple[int, int] | None:
+    """The least number of edits, up to ``limit``, between ``pattern`` and a
+    part of ``text``, and where the first such part ends; None if there is none.
+
+    Only cells are computed whose place in the text less that in the pattern is
+    one of the ``width`` numbers from ``low`` on. The part begins at ``start``,
+    or anywhere if that is None."""
+    band = (1 << width) - 1
+    places: dict[str, int] = {}
+    first = max(0, low)
+    for j, c in enumerate(text[first:max(0, low + width + len(pattern))], first - low):
+        places[c] = places.get(c, 0) | 1 << j
+    # Most matches have few edits: look for those before allowing them all.
+    for most in sorted({min(2, limit), limit}):
+        reach = [band if start is None else 1 << start - low]
+        for e in range(most):
+            reach.append((reach[e] | reach[e] << 1) & band)
+        for i, c in enumerate(pattern):
+            same = places.get(c, 0) >> i & band
+            before = reach
+            reach = [before[0] & same]
+            for e in range(1, most + 1):
+                reach.append((before[e] & same | before[e - 1] | before[e - 1] >> 1 | reach[e - 1] << 1) & band)
+            if not reach[most]:
+                break
+        for e, ends in enumerate(reach):
+            if ends:
+                return e, min(len(text), len(pattern) + low + (ends & -ends).bit_length() - 1)
+    return None
+
+
+def match_start(pattern: str, text: str, end: int, edits: int) -> int:
+    """Where the shortest part of ``text`` starts that ends at ``end`` and is
+    ``edits`` edits away from ``pattern``, the least number for that end."""
+    before = text[max(0, end - len(pattern) - edits):end][::-1]
+    found = banded_match(pattern[::-1], before, -edits, 2 * edits + 1, edits, 0)
+    return end - (found[1] if found else len(pattern))

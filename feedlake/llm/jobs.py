@@ -4,6 +4,7 @@ a session and the folder and returns the result for all rows."""
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +83,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("type").alias("record_type"), page(F.col("refers_to")).alias("refers_to"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "feedlake") -> DataFrame:
-    """Documents with pseudonyms in place of personal data."""
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Documents with pseudonyms in place of personal data. Equal values get
+    equal pseudonyms under one secret ``key``, by default that in PSEUDONYM_KEY.
+    Without either, a new key is made that links values within this run only."""
+    key = key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
 
 

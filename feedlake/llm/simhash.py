@@ -1,16 +1,19 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-Fingerprints that differ in few bits are found by multi-index hashing: each
-fingerprint is entered under every member of a small Hamming ball within each
-of its segments, and fingerprints that meet under one entry are compared in
-full. The rest of the fingerprint is part of the entry's key. Fingerprints of
-one large family of near copies share most segments; with the segment alone
-as key they would all meet in one entry, while here an entry holds at most as
-many different fingerprints as a ball has members."""
+Fingerprints that differ in few bits are found by multi-index hashing. Each
+segment of the fingerprints has a table from the segment's value to the
+fingerprints that hold it. A fingerprint looks up all values in a small Hamming
+ball around its own segments, and what it meets there is compared in full.
+
+Large families of near copies share whole segments. A table entry with very
+many fingerprints is therefore not compared pair by pair: those who meet there
+are linked through the values between them instead, which takes a fixed number
+of rows for each fingerprint and loses no link."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,8 @@ from feedlake.llm.rows import document_key, named, packed, stored, unpacked
 from feedlake.session import ship_package
 
 BITS = 64
+#: Fingerprints of one table entry that are compared pair by pair.
+COMPARED = 64
 UPPER_TO_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -56,28 +61,66 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return of(text)
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int, segments: int = 4) -> DataFrame:
-    """Links ``a``, ``b`` between different values of ``prints.fingerprint``
-    that connect all fingerprints at most ``max_bits`` (1 or 2) bits apart.
+def _signed(bits: int) -> int:
+    """A 64-bit pattern as the signed number that a long column holds."""
+    return bits - (1 << BITS) if bits >> BITS - 1 else bits
 
-    Two fingerprints that differ in two bits both have the value between them
-    in their balls of radius 1, so each entry's members are linked to its
-    least one. For one bit, only an entry's own fingerprint is linked."""
-    if max_bits not in (1, 2):
-        raise ValueError("max_bits must be 1 or 2")
-    width = BITS // segments
+
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def _segment_values(segments: list[tuple[int, int, int]]) -> Column:
+    """For each segment (first bit, end, radius): its number, and every value
+    up to ``radius`` flipped bits from that of ``fingerprint``."""
+    found = []
+    for number, (first, end, radius) in enumerate(segments):
+        value = F.col("fingerprint").bitwiseAND(F.lit(_signed((1 << end) - (1 << first))))
+        flips = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(first, end), r)]
+        found += [F.struct(F.lit(number).alias("segment"), value.bitwiseXOR(F.lit(_signed(f)).cast("long")).alias("value"))
+                  for f in flips]
+    return F.inline(F.array(*found))
+
+
+def _links_between(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links that connect all fingerprints at most ``max_bits`` (1 or 2) bits
+    apart, however many are close to one another.
+
+    Two fingerprints that differ in two bits both have the values between them
+    one bit away, so all that meet at a value are linked to the least of them."""
     value = F.col("fingerprint")
-    balls = [value.bitwiseXOR(F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long"))
-             for segment in range(segments) for bit in range(segment * width, (segment + 1) * width)]
-    entries = (prints.select("fingerprint").distinct()
-               .select("fingerprint", F.explode(F.array(value, *balls)).alias("entry")))
+    near = [value.bitwiseXOR(F.lit(_signed(1 << bit)).cast("long")) for bit in range(BITS)]
+    entries = prints.select("fingerprint", F.explode(F.array(value, *near)).alias("entry"))
     if max_bits == 1:
-        met = entries.where("entry <> fingerprint").join(
-            prints.select(value.alias("hub")).distinct(), F.col("entry") == F.col("hub"), "inner")
+        met = entries.where("entry <> fingerprint").join(prints.select(value.alias("hub")), F.col("entry") == F.col("hub"))
     else:
         met = entries.withColumn("hub", F.min("fingerprint").over(Window.partitionBy("entry")))
-    distance = F.bit_count(value.bitwiseXOR(F.col("hub")))
-    return met.where((distance > 0) & (distance <= max_bits)).select(value.alias("a"), F.col("hub").alias("b")).distinct()
+    return met.where(_distance("fingerprint", "hub").between(1, max_bits)).select(value.alias("a"), F.col("hub").alias("b"))
+
+
+def close_fingerprints(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFrame:
+    """Links ``a``, ``b`` between different values of ``prints.fingerprint``
+    that connect all fingerprints at most ``max_bits`` (1 or 2) bits apart.
+
+    ``max_bits`` + 1 differences are shared out among the segments. Close
+    fingerprints differ in less than its share in at least one segment, which
+    sets the radius of the ball to look up there. Segments without a share need
+    no table. The number of segments changes the work, not the links."""
+    if max_bits not in (1, 2):
+        raise ValueError("max_bits must be 1 or 2")
+    shares = [len(range(i, max_bits + 1, segments)) for i in range(segments)]
+    balls = [(BITS * i // segments, BITS * (i + 1) // segments, share - 1) for i, share in enumerate(shares) if share]
+    distinct = prints.select("fingerprint").distinct()
+    key = ["segment", "value"]
+    table = distinct.select("fingerprint", _segment_values([(first, end, 0) for first, end, _ in balls]))
+    crowded = table.groupBy(*key).count().where(F.col("count") > COMPARED).select(*key)
+    entries = (table.join(crowded, key, "left_anti").withColumnRenamed("fingerprint", "other")
+               .unionByName(crowded.withColumn("other", F.lit(None).cast("long"))))
+    met = stored(distinct.select("fingerprint", _segment_values(balls)).join(entries, key)
+                 .where(F.col("other").isNull() | (F.col("fingerprint") < F.col("other")) & (_distance("fingerprint", "other") <= max_bits))
+                 .select("fingerprint", "other").distinct(), "met")
+    compared = met.where("other is not null").select(F.col("fingerprint").alias("a"), F.col("other").alias("b"))
+    return compared.unionByName(_links_between(met.where("other is null").select("fingerprint"), max_bits)).distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

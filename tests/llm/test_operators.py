@@ -17,9 +17,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontaminate, language, lines, pseudonyms, quality, sharding, simhash, toxicity, warc
+from feedlake.llm import decontaminate, jobs, language, lines, pseudonyms, quality, sharding, simhash, toxicity, warc
 from feedlake.llm.bpe import BytePairCoder, Codec
-from feedlake.llm.edits import best_match, within
+from feedlake.llm.edits import banded_match, best_match, match_start, within
 
 WORDS = "river stone amber quiet lantern meadow copper signal winter harbor velvet timber orchid falcon ember canyon".split()
 #: Ids may repeat or be null, texts may be null, empty or blank; further
@@ -63,7 +63,14 @@ def test_edit_distances():
             assert within(a, b, limit) == (distance(a, b) <= limit), (a, b, limit)
         if a:
             parts = [b[i:j] for i in range(len(b) + 1) for j in range(i, len(b) + 1)]
-            assert best_match(a, b)[0] == min(distance(a, p) for p in parts)
+            least = min(distance(a, p) for p in parts)
+            assert best_match(a, b)[0] == least
+            end = min(j for j in range(len(b) + 1) for i in range(j + 1) if distance(a, b[i:j]) == least)
+            start = max(i for i in range(end + 1) if distance(a, b[i:end]) == least)
+            width = len(a) + len(b) + 1
+            assert banded_match(a, b, -len(a), width, len(a)) == (least, end), (a, b)
+            assert match_start(a, b, end, least) == start, (a, b)
+            assert least == 0 or banded_match(a, b, -len(a), width, least - 1) is None
 
 
 def test_quality_measures_match_plain_counts(spark):
@@ -219,14 +226,15 @@ def test_simhash_groups_match_brute_force(spark):
     assert sorted(kept) == sorted(set(least))
 
 
-@pytest.mark.parametrize("max_bits", [1, 2])
-def test_close_fingerprints_connect_all_links(spark, max_bits):
+@pytest.mark.parametrize("max_bits, segments, compared", [(1, 2, 64), (2, 2, 64), (2, 2, 1), (1, 2, 1), (2, 3, 2), (2, 4, 64), (2, 5, 1), (2, 8, 64)])
+def test_close_fingerprints_connect_all_links(spark, monkeypatch, max_bits, segments, compared):
+    monkeypatch.setattr(simhash, "COMPARED", compared)
     rng = random.Random(4)
     values = {0, -1, -(1 << 63)}
     for _ in range(40):
         v = rng.getrandbits(64) - (1 << 63)
         values |= {v, v ^ 1 << rng.randrange(63), v ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63)}
-    links = simhash.close_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long"), max_bits).collect()
+    links = simhash.close_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long"), max_bits, segments).collect()
     root = {v: v for v in values}
 
     def find(x):
@@ -310,6 +318,39 @@ def test_benchmark_passages(spark):
     assert decontaminate.benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_places_of_passages_match_brute_force():
+    rng = random.Random(9)
+    for turn in range(60):
+        item = " ".join(rng.choice(["a", "b", "aaaaaaaaaaaaaaaa", *WORDS]) for _ in range(9))[:70]
+        if len(item) < 40:
+            continue
+        k = len(item) // 10
+        text = prose(turn, 8, 1) + " " + edited(item, rng.randrange(k + 2), rng) + (" " + edited(item, k, rng) if turn % 3 else "") + " end"
+        found = decontaminate.Passages(["x" * 45, item], 0.1).search(text)
+        edits, end = best_match(item, text)
+        assert [(f["item"], f["edits"], f["end"]) for f in found] == ([(1, edits, end)] if edits <= k else []), (item, text)
+        for f in found:
+            assert distance(item, text[f["start"]:f["end"]]) == edits
+
+
+def test_passages_with_deletions_start_where_they_stand():
+    item = "the quick amber falcon left the quiet harbor before winter came"
+    text = "prefix x " + item.replace("quick ", "")
+    assert decontaminate.Passages([item], 0.1).search(text) == [{"item": 0, "start": 9, "end": len(text), "edits": 6}]
+
+
+def test_one_letter_over_and_over():
+    found = decontaminate.Passages(["a" * 5000, "ab" * 300], 0.1).search("b" + "a" * 300_000)
+    assert found == [{"item": 0, "start": 1, "end": 5001, "edits": 0}]
+
+
+def test_pseudonyms_need_a_key_to_link_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    table(spark, ["pay 4227025300029028"]).write.parquet(f"{tmp_path}/documents.parquet")  # a made-up card
+    texts = [jobs.pseudonymised_documents(spark, str(tmp_path), key).first().text for key in (None, None, "k", "k")]
+    assert len(set(texts)) == 3 and texts[2] == texts[3]
+
+
 def test_shards_are_even_and_keep_groups(spark):
     texts = [f"text {i // 3}" for i in range(300)] + ["hot"] * 150 + [f"alone {i}" for i in range(153)] + ODD
     rows = sharding.assign_shards(table(spark, texts)).collect()
