@@ -20,23 +20,32 @@ from feedlake.sources.tables import read_table
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """``docs`` with the number of characters brought up to date."""
+    """``docs`` with the number of characters, if it has such a column,
+    brought up to date."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove lines common to many documents of a source, and drop documents
+    that fail the rules or lose too much by it. Null and empty texts fail."""
     return _recounted(quality.apply_quality_rules(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove lines that stand earlier in the corpus, small edits aside."""
     return _recounted(lines.drop_repeated_lines(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near copies. Null and empty texts
+    form one group."""
     return simhash.drop_near_copies(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that contain a passage of the benchmark."""
     return decontaminate.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
