@@ -66,6 +66,8 @@ class Passages:
         self.bound = shared - np.bincount(item[recurs], minlength=len(texts))
         self.unbounded = {i: (int(shared[i]), np.unique(grams[i])) for i in np.flatnonzero(self.bound <= 0).tolist()}
         indexed = ~recurs & (self.bound[item] > 0)
+        self.least = self.bound[self.bound > 0].min(initial=1 << 40)
+        self.longest = int(sizes.max())
         self.item, self.place = item[indexed], place[indexed]
         self.grams, self.first, self.count = np.unique(every[indexed], return_index=True, return_counts=True)
         self.shift = np.uint64(64 - max(12, int(len(every) * 16).bit_length()))
@@ -80,8 +82,8 @@ class Passages:
         known[known == len(self.grams)] = 0
         right = self.grams[known] == grams[at]
         at, known = at[right], known[right]
-        if not len(at):
-            return at
+        if len(at) < self.least:
+            return at[:0]
         count = self.count[known]
         total = np.cumsum(count)
         cuts = np.searchsorted(total, np.arange(LISTED, total[-1], LISTED))
@@ -99,23 +101,23 @@ class Passages:
         # band that holds every match with so few edits.
         follows = code[1:] == code[:-1] + 1
         total = hits + np.append(np.where(follows, hits[1:], 0), 0)
-        found = code[total >= self.bound[code // (2 * low)]]
-        # The band before may hold the first part of a match.
-        alone = np.isin(found - 1, code, invert=True) & (hits[np.searchsorted(code, found)] >= self.bound[found // (2 * low)])
-        return np.union1d(found, found[alone] - 1)
+        return code[total >= self.bound[code // (2 * low)]]
 
     def search(self, text: str) -> list[dict]:
         """The best place of each passage in ``text``: fewest edits first, then
         the first to end."""
         grams = gram_hashes(text)
-        low = len(text) + max(map(len, self.texts)) + 2
+        low = len(text) + self.longest + 2
         found: dict[int, tuple[int, int]] = {}
-        for c in self._bands(grams, low).tolist():
-            i, band = c // (2 * low), c % (2 * low) - low
+        bands = self._bands(grams, low)
+        # Neighbours are aligned together, with the band on either side, where
+        # a match may lie in part without sharing a run there.
+        for c in np.split(bands, np.flatnonzero(np.diff(bands) > 1) + 1) if len(bands) else ():
+            i, band = int(c[0]) // (2 * low), int(c[0]) % (2 * low) - low
             if i in found and found[i][0] == 0:
                 continue
             k = int(self.edits[i])
-            match = banded_match(self.texts[i], text, band * (k + 1), 2 * k + 2, k)
+            match = banded_match(self.texts[i], text, (band - 1) * (k + 1), (len(c) + 2) * (k + 1), k)
             if match and (i not in found or match < found[i]):
                 found[i] = match
         for i, (shared, own) in self.unbounded.items():
