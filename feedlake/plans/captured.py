@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import bili, dy, ks, search, wb, xhs, zhihu
-from feedlake.sources import sinks
+from feedlake.sources import buckets, sinks
 from feedlake.sources.captures import classify
 from feedlake.sources.tables import Tables
 
@@ -121,11 +121,12 @@ def follow_graph_build(spark, root):
 def run_follow_graph(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Upsert the captured follow edges into the table kept at ``table``,
     which the first run creates, and return it."""
-    edges = follow_graph_build(spark, root)
+    edges, key = follow_graph_build(spark, root), ["up_id", "fan_id"]
     if sinks.versions(spark, table):
-        edges = bili.upsert_edges(sinks.read_current(spark, table), edges)
-    sinks.write_version(edges, table)
-    return sinks.read_current(spark, table)
+        buckets.upsert(edges, table, key, bili.upsert_edges)
+    else:
+        buckets.create(edges, table, key)
+    return buckets.read(spark, table)
 
 
 def wb_notes(spark, root):

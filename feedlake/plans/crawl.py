@@ -16,7 +16,7 @@ from feedlake.functions.values import parse_local_time
 from feedlake.operators import bili, dy, ks, merge, search, selection, threads, tieba, unify, wb, xhs, zhihu
 from feedlake.operators.common import earliest_per_key, latest_per_key, ordinal
 from feedlake.session import cut_lineage
-from feedlake.sources import sinks
+from feedlake.sources import buckets, sinks
 from feedlake.sources.captures import classify
 from feedlake.sources.tables import Tables
 
@@ -89,11 +89,16 @@ def run_search_crawl(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def store_posts(note_store: DataFrame, posts: DataFrame, out: str) -> None:
-    """Write the stored post table with ``posts`` upserted as a new version
-    under ``out``."""
-    supplied = [c for c in note_store_columns() if c not in ("post_id", "platform")] + ["last_modify_ts"]
-    stored = merge.upsert_rows(note_store, posts_as_stored(posts), supplied, key=["platform", "post_id"], keep_known=True)
-    sinks.write_version(stored, f"{out}/note_store")
+    """Upsert ``posts`` into the post table kept under ``out``, which starts as
+    a copy of ``note_store``."""
+    _upsert(note_store, posts_as_stored(posts), f"{out}/note_store", ["platform", "post_id"], list(note_store_columns()))
+
+
+def _upsert(start: DataFrame, writes: DataFrame, table: str, key: list[str], columns: list[str]) -> None:
+    supplied = [c for c in columns if c not in key] + ["last_modify_ts"]
+    if not sinks.versions(start.sparkSession, table):
+        buckets.create(start, table, key)
+    buckets.upsert(writes, table, key, lambda rows, new: merge.upsert_rows(rows, new, supplied, key=key, keep_known=True))
 
 
 def unified_posts_with_order(captures: DataFrame) -> DataFrame:
@@ -246,16 +251,31 @@ def collected_comments(captures: DataFrame, posts: DataFrame, budget: int = 500)
     return c.join(kept.unionByName(replies.drop("root_id")).distinct(), [*post, "comment_id"], "left_semi")
 
 
+def comments_as_stored(comments: DataFrame) -> DataFrame:
+    """Unified comments in the stored comment table's columns, with a write
+    order (``capture_id``) and time (``_at``) for upserts."""
+    return comments.select(*[c.alias(n) for n, c in comment_store_columns().items()], "capture_id", "_at",
+                           F.col("_at").alias("last_modify_ts"))
+
+
 def store_comments(comment_store: DataFrame, comments: DataFrame) -> DataFrame:
     """The stored comment table with collected ``comments`` upserted by
     (platform, comment_id)."""
-    cols = comment_store_columns()
-    writes = comments.select(*[c.alias(n) for n, c in cols.items()], "capture_id", "_at", F.col("_at").alias("last_modify_ts"))
-    supplied = [n for n in cols if n not in ("comment_id", "platform")] + ["last_modify_ts"]
-    return merge.upsert_rows(comment_store, writes, supplied, key=["platform", "comment_id"], keep_known=True)
+    supplied = [n for n in comment_store_columns() if n not in ("comment_id", "platform")] + ["last_modify_ts"]
+    return merge.upsert_rows(comment_store, comments_as_stored(comments), supplied, key=["platform", "comment_id"], keep_known=True)
 
 
 def comment_crawl_store(spark: SparkSession, root: str) -> DataFrame:
     """The stored comment table after a crawl of the stored posts' comments."""
     t = Tables(spark, root)
     return store_comments(t.comment_store, collected_comments(t.captures, t.note_store))
+
+
+def run_comment_crawl(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Collect the comments of the stored posts and upsert them into the comment
+    table kept under ``out``, which starts as a copy of the stored one. Returns
+    the collected comments."""
+    t = Tables(spark, root)
+    comments = collected_comments(t.captures, t.note_store)
+    _upsert(t.comment_store, comments_as_stored(comments), f"{out}/comment_store", ["platform", "comment_id"], list(comment_store_columns()))
+    return comments

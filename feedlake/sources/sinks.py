@@ -64,12 +64,12 @@ def write_json_array(df: DataFrame, out: str, order: str, ts: str | None = None)
     arrays.write.mode("append").partitionBy(*keys, "_shard").text(out)
 
 
-def write_version(df: DataFrame, base: str) -> str:
+def write_version(df: DataFrame, base: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version folder of a table and return it. Readers
     see it once it is complete; until then, and after a failed write, the
     version before stays the current one."""
     path = f"{base.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from feedlake.operators import threads, tieba
 from feedlake.plans import crawl, pages as page_jobs
-from feedlake.sources import jdbc, sinks
+from feedlake.sources import buckets, jdbc
 from tests.test_pages import THREAD
 
 PAGES = "page_id long, platform string, kind string, url string, status int, captured_at timestamp, html string"
@@ -70,7 +70,7 @@ def test_modes_store_what_they_found(spark, tiny, tmp_path):
     for run in (crawl.run_search_crawl, crawl.run_detail_crawl, crawl.run_creator_crawl):
         out = str(tmp_path / run.__name__)
         found = run(spark, tiny, out).select("platform", "post_id").distinct()
-        stored = sinks.read_current(spark, f"{out}/note_store")
+        stored = buckets.read(spark, f"{out}/note_store")
         assert stored.groupBy("platform", "post_id").count().where("count > 1").count() == 0
         if run is crawl.run_detail_crawl:
             assert found.join(stored, ["platform", "post_id"], "left_anti").count() == 0
@@ -95,7 +95,7 @@ def test_posts_keep_counters_and_names_as_given(spark, tiny, tmp_path):
     store = store.unionByName(old, allowMissingColumns=True)
     posts = crawl.unified_posts_with_order(capture(spark, xhs_note("a", liked_count="1.2万"), xhs_note("b", liked_count="10+")))
     crawl.store_posts(store, posts, str(tmp_path))
-    got = sinks.read_current(spark, f"{tmp_path}/note_store").orderBy("post_id")
+    got = buckets.read(spark, f"{tmp_path}/note_store").orderBy("post_id")
     assert [tuple(r) for r in got.select("post_id", "nickname", "liked_count", "comment_count", "create_time").collect()] == [
         ("a", "new name", "1.2万", "5", 1714521600000), ("b", "new name", "10+", None, 1714521600000)]
 
@@ -118,6 +118,13 @@ def test_comments_keep_counters_and_replies_to_replies(spark, tiny):
         ("r", "nr", "1.2万", "3"), ("s1", "ns1", "4", None), ("s2", "ns2", None, None), ("s3", "ns3", None, None), ("s4", "ns4", None, None)]
 
 
+def test_comment_crawl_keeps_its_table_current(spark, tiny, tmp_path):
+    expected = {tuple(r) for r in crawl.comment_crawl_store(spark, tiny).collect()}
+    for _ in range(2):
+        crawl.run_comment_crawl(spark, tiny, str(tmp_path))
+        assert {tuple(r) for r in buckets.read(spark, f"{tmp_path}/comment_store").collect()} == expected
+
+
 def test_pages_without_an_offset_do_not_end_a_chain(spark):
     links = [None, "/x?limit=5", "/x?offset=1", "/x?offset=2", "/x?offset=2", "/x?offset=3"]
     rows = [(i, 1, "zhihu", "detail", "comment_page", None, "p", None, i, "/", 200, NOW,

@@ -9,11 +9,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlake.operators import bili
 from feedlake.plans import captured, exports
-from feedlake.sources import files, sinks
+from feedlake.sources import buckets, exports as export_files, files, sinks
 
 SCHEMA = "comment_id STRING, content STRING, likes BIGINT"
 
@@ -33,6 +34,24 @@ def test_jsonl_records_and_invalid_lines(spark):
     assert [r.invalid for r in invalid.collect()] == [3]
 
 
+def test_line_numbers_across_splits(spark):
+    d = tempfile.mkdtemp()
+    texts = {"a": [f'{{"n": {i}}}' * (i % 4) for i in range(3000)], "b": ["", "x\r", "", "é" * 9000, "", "last"], "c": ["one"], "d": []}
+    for name, lines in texts.items():
+        _write(f"{d}/{name}.jsonl", "\n".join(lines) + ("\n" if name == "a" else ""))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "10")
+        got = export_files.read_jsonl(spark, f"{d}/*.jsonl").collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert {(r.path[-7], r.line_no): r.line for r in got} == {
+        (name, i): line.rstrip("\r") for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+    assert len(got) == sum(map(len, texts.values()))
+
+
 def test_history_reads_dated_files_of_one_entity(spark):
     d = tempfile.mkdtemp()
     _write(f"{d}/douyin/jsonl/search_comments_2024-01-02.jsonl", '{"a": 1}\n')
@@ -120,5 +139,58 @@ def test_follow_edges_are_upserted(spark, tiny, tmp_path):
 def test_merged_export_is_written_in_order(spark, tmp_path):
     merged = spark.createDataFrame([(i, f'{{"n": {i}}}') for i in range(50)], "ord long, rec string")
     exports.write_merged(merged.repartition(5), str(tmp_path / "merged"))
-    lines = [line for part in sorted(glob.glob(f"{tmp_path}/merged/part-*")) for line in open(part, encoding="utf-8")]
+    lines = [line for part in sorted(glob.glob(f"{tmp_path}/merged/version=*/part-*")) for line in open(part, encoding="utf-8")]
     assert [json.loads(line)["n"] for line in lines] == list(range(50))
+
+
+def test_merged_file_is_replaced_by_each_run(spark, tmp_path):
+    def lines(name, *ids):
+        return [(f"/data/douyin/jsonl/{name}.jsonl", i, json.dumps({"comment_id": c, "from": name})) for i, c in enumerate(ids, 1)]
+
+    def merge(*rows):
+        frame = spark.createDataFrame([r for part in rows for r in part], "path string, line_no long, line string")
+        got = exports.run_merge(frame, str(tmp_path / "merged")).orderBy("path", "line_no").collect()
+        return [tuple(json.loads(r.line).values()) for r in got]
+
+    first = [("9", "merged_comments"), ("1", "merged_comments"), ("2", "search_comments_1"), ("3", "search_comments_1")]
+    assert merge(lines("merged_comments", "9", "1"), lines("search_comments_1", "1", "2", "3", "2")) == first
+    assert merge(lines("search_comments_2", "4", "3")) == first + [("4", "search_comments_2")]
+    assert len(sinks.versions(spark, str(tmp_path / "merged"))) == 2
+
+
+def last_wins(rows, new):
+    return rows.join(new, "k", "left_anti").unionByName(new.select(*rows.columns))
+
+
+def test_writes_touch_only_their_buckets(spark, tmp_path):
+    base = str(tmp_path / "table")
+    buckets.create(spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v")), base, ["k"], 16)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{base}/data-*/bucket=*/*.parquet")}
+    writes = spark.createDataFrame([(5, "new"), (2000, "new")], "k int, v string")
+    touched = buckets.upsert(writes, base, ["k"], last_wins)
+    assert 1 <= len(touched) <= 2
+    written = {int(p.split("bucket=")[1].split("/")[0]) for p in glob.glob(f"{base}/data-*/bucket=*/*.parquet") if p not in before}
+    assert written == set(touched)
+    rows = {r.k: r.v for r in buckets.read(spark, base).collect()}
+    assert rows == {k: "old" for k in range(1000)} | {5: "new", 2000: "new"} and buckets.read(spark, base).count() == 1001
+    assert buckets.upsert(writes.limit(0), base, ["k"], last_wins) == []
+
+
+def test_failed_and_competing_writes_change_nothing(spark, tmp_path):
+    base = str(tmp_path / "table")
+    buckets.create(spark.createDataFrame([], "k long, v string"), base, ["k"], 4)
+    one = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert buckets.read(spark, base).columns == ["k", "v"]
+
+    def overtaken(rows, new):
+        buckets.upsert(one, base, ["k"], last_wins)
+        return last_wins(rows, new.withColumn("v", F.lit("b")))
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        buckets.upsert(one, base, ["k"], overtaken)
+    with pytest.raises(ZeroDivisionError):
+        buckets.upsert(one, base, ["k"], lambda rows, new: 1 / 0)
+    assert [tuple(r) for r in buckets.read(spark, base).collect()] == [(1, "a")]
+    # Rows that a merge drops are gone, even if that leaves a bucket empty.
+    buckets.upsert(one, base, ["k"], lambda rows, new: rows.join(new, "k", "left_anti"))
+    assert buckets.read(spark, base).count() == 0
