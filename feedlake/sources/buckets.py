@@ -46,8 +46,9 @@ def _current(spark: SparkSession, base: str) -> tuple[str, dict[int, str], int,
     return found[-1], folders, rows[0].buckets, StructType.fromJson(json.loads(rows[0].schema))
 
 
-def _write(rows: DataFrame, base: str, keys: list[str], buckets: int, others: dict[int, str]) -> None:
-    """Write the buckets of ``rows`` and a list of them and the ``others``."""
+def _write(rows: DataFrame, base: str, keys: list[str], buckets: int, others: dict[int, str], after: str | None = None) -> None:
+    """Write the buckets of ``rows`` and a list of them and the ``others``,
+    which have to be those of the newest list, ``after``."""
     spark, folder = rows.sparkSession, f"data-{uuid.uuid4().hex}"
     data = rows.withColumn("bucket", bucket(keys, buckets)).hint("rebalance", "bucket")
     data.write.partitionBy("bucket").parquet(f"{base}/{folder}")
@@ -55,6 +56,8 @@ def _write(rows: DataFrame, base: str, keys: list[str], buckets: int, others: di
     folders = others | {n: f"{folder}/bucket={n}" for n in written}
     entries = [(None, None), *sorted(folders.items())]
     schema = rows.schema.json()
+    if after and sinks.versions(spark, base)[-1] != after:
+        raise RuntimeError(f"another writer changed {base}")
     sinks.write_version(spark.createDataFrame([(*e, buckets, schema) for e in entries], LIST).coalesce(1), base)
 
 
@@ -89,7 +92,5 @@ def upsert(writes: DataFrame, base: str, keys: list[str], merge: Callable[[DataF
     if not touched:
         return []
     merged = merge(_rows(spark, base, [folders[n] for n in touched if n in folders], schema), writes)
-    if sinks.versions(spark, base)[-1] != version:
-        raise RuntimeError(f"another writer changed {base}")
-    _write(merged, base, keys, buckets, {n: f for n, f in folders.items() if n not in touched})
+    _write(merged, base, keys, buckets, {n: f for n, f in folders.items() if n not in touched}, version)
     return touched
