@@ -25,6 +25,8 @@ LETTER = re.compile(r"[^\W\d_]")
 LEVEL = 3
 #: Parts in which the texts of a language are ranked.
 PARTS = 16
+#: Characters of a passage that a dictionary takes from a text.
+PASSAGE = 256
 
 
 def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -32,27 +34,32 @@ def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str
     """A dictionary of raw lower-case text for each language of ``docs``.
 
     Per language, the ``texts_per_language`` texts with the least hashes are
-    taken, and each gives an equal share of ``dictionary_bytes``. The two
-    bound what reaches the driver, whatever the size of ``docs``. Rows
-    without text or language are passed over; a repeated text counts once."""
-    share = -(-dictionary_bytes // texts_per_language)
+    cut into passages. Those with the least hashes, from anywhere in the texts,
+    fill the dictionary up to ``dictionary_bytes``. The two numbers bound the
+    sample, whatever the size of ``docs``. Rows without text or language are
+    passed over; a repeated text or passage counts once."""
     text, lang = named(text_col), named(lang_col)
 
     def least(hashes: DataFrame, *keys: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy("ord"))
         return hashes.withColumn("rank", rank).where(F.col("rank") <= texts_per_language).drop("rank")
 
-    rows = (docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
-            .select(lang.alias("lang"), F.xxhash64(text).alias("ord"), F.substring(text, 1, 4 * share).alias("text")))
+    rows = docs.where(lang.isNotNull() & text.rlike(r"\p{L}")).select(lang.alias("lang"), F.xxhash64(text).alias("ord"), text.alias("text"))
     # Chosen in parts first, so that no task ranks all texts of a language.
     hashes = rows.select("lang", "ord").distinct().withColumn("part", F.pmod("ord", F.lit(PARTS)))
     chosen = least(least(hashes, "lang", "part"), "lang").drop("part")
     # At most texts_per_language rows for each language.
     sample = rows.join(F.broadcast(chosen), ["lang", "ord"]).dropDuplicates(["lang", "ord"])
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(PASSAGE))
+    passages = (sample.select("lang", F.explode(F.transform(starts, lambda at: F.substring("text", at, F.lit(PASSAGE)))).alias("text"))
+                .distinct().withColumn("ord", F.xxhash64("text")))
+    before = F.sum(F.octet_length("text")).over(Window.partitionBy("lang").orderBy("ord", "text").rowsBetween(Window.unboundedPreceding, -1))
+    # Marks and digits are left out below, hence twice the bytes.
+    taken = passages.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < 2 * dictionary_bytes)
     found: dict[str, list[bytes]] = {}
-    for row in sample.orderBy("lang", "ord").collect():
-        found.setdefault(row.lang, []).append(plain(row.text)[:share])
-    return {lang: b"\n".join(texts) for lang, texts in found.items()}
+    for row in taken.orderBy("lang", "ord", "text").collect():
+        found.setdefault(row.lang, []).append(plain(row.text))
+    return {lang: b"\n".join(texts)[:dictionary_bytes] for lang, texts in found.items()}
 
 
 def plain(text: str) -> bytes:

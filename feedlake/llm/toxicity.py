@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,19 +64,25 @@ def text_features(text: str | None, words: frozenset[str], stems: frozenset[str]
             len(odd) / n, revealed / n * 100]
 
 
-def learned_lexicon(texts: list[str], toxic: list[int], min_texts: int = 5,
-                    ratio: float = 8.0) -> tuple[frozenset[str], frozenset[str]]:
-    """Words and word beginnings that occur in at least ``min_texts`` toxic
-    texts and, relative to the number of texts, ``ratio`` times as often in
-    toxic texts as in others."""
-    seen = ({0: Counter(), 1: Counter()}, {0: Counter(), 1: Counter()})
-    for text, label in zip(texts, toxic):
-        low = {w.lower() for w in WORD.findall(text)}
-        seen[0][label].update(low)
-        seen[1][label].update({w[:STEM] for w in low if len(w) >= STEM})
-    n_toxic, n_other = max(sum(toxic), 1), max(len(toxic) - sum(toxic), 1)
-    return tuple(frozenset(w for w, n in kind[1].items()
-                           if n >= min_texts and n / n_toxic >= ratio * (kind[0][w] + 0.5) / n_other) for kind in seen)
+def learned_lexicon(texts: DataFrame, min_texts: int = 5, ratio: float = 8.0) -> tuple[frozenset[str], frozenset[str]]:
+    """Words and word beginnings of ``texts`` (``text``, ``label``) that occur
+    in at least ``min_texts`` toxic texts and, relative to the number of texts,
+    ``ratio`` times as often in toxic texts as in others."""
+    ship_package(texts.sparkSession)
+
+    @F.pandas_udf("array<string>")
+    def distinct_words(found: pd.Series) -> pd.Series:
+        return pd.Series([sorted({w.lower() for w in WORD.findall(t)}) for t in found], dtype=object)
+
+    size = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    n_toxic, n_other = max(size.get(1, 0), 1), max(size.get(0, 0), 1)
+    stems = F.array_distinct(F.transform(F.filter("words", lambda w: F.length(w) >= STEM), lambda w: F.substring(w, 1, STEM)))
+    terms = (F.transform("words", lambda w: F.struct(F.lit(False).alias("stem"), w.alias("term"))),
+             F.transform(stems, lambda w: F.struct(F.lit(True).alias("stem"), w.alias("term"))))
+    counts = (texts.select("label", distinct_words("text").alias("words")).select("label", F.inline(F.concat(*terms)))
+              .groupBy("stem", "term").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other")))
+    telling = counts.where((F.col("toxic") >= min_texts) & (F.col("toxic") / n_toxic >= ratio * (F.col("other") + 0.5) / n_other)).collect()
+    return tuple(frozenset(r.term for r in telling if r.stem == stem) for stem in (False, True))
 
 
 @dataclass
@@ -126,32 +131,32 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
         trees: int = 20, depth: int = 4) -> ToxicityModel:
     """Learn from labelled texts.
 
-    At most about ``max_rows`` rows are used, chosen by the hash of their
-    text, so the choice depends neither on the order nor on the partitioning
-    of the rows. Of these, a half teaches the lexicon, a third the trees and
-    the rest the calibration, so that no part is judged on what it has seen.
-    Rows without label or text are passed over. When only one label occurs,
-    every text gets the share of that label."""
+    About ``max_rows`` different texts are used, chosen by their hash, so the
+    choice depends neither on the order nor on the partitioning of the rows. A
+    repeated text is one row that weighs as much as its copies. Of the texts, a
+    half teaches the lexicon, a third the trees and the rest the calibration,
+    so that no part is judged on what it has seen. Rows without label or text
+    are passed over. When only one label occurs, every text gets the share of
+    that label."""
     spark = labelled.sparkSession
     text, label = named(text_col), named(label_col).cast("int")
     rows = (labelled.where(text.isNotNull() & label.isin(0, 1))
             .select(text.alias("text"), label.alias("label"), F.xxhash64(text).alias("ord")))
-    total = rows.count()
-    bucket = F.pmod("ord", F.lit(1_000_003))
-    part = max(1.0, total / max_rows)
-    picked = rows.where(bucket < int(1_000_003 / part) + 1).withColumn("use", F.pmod(F.shiftright("ord", 20), F.lit(6)))
-    teach = picked.where("use < 3").select("text", "label").limit(max_rows).collect()
-    model = ToxicityModel(*learned_lexicon([r.text for r in teach], [r.label for r in teach]), None, [(0.0, 0.0)])
-    table = stored(picked.where("use >= 3").select("use", F.col("label").cast("double").alias("label"),
-                                             array_to_vector(model.features(spark, F.col("text"))).alias("features")), "toxicity-features")
+    part = max(1.0, rows.select("ord").distinct().count() / max_rows)
+    picked = stored(rows.where(F.pmod("ord", F.lit(1_000_003)) < int(1_000_003 / part) + 1)
+                    .groupBy("ord", "label").agg(F.any_value("text").alias("text"), F.count("*").cast("double").alias("weight"))
+                    .withColumn("use", F.pmod(F.shiftright("ord", 20), F.lit(6))), "toxicity-texts")
+    model = ToxicityModel(*learned_lexicon(picked.where("use < 3")), None, [(0.0, 0.0)])
+    table = stored(picked.where("use >= 3").select("use", "weight", F.col("label").cast("double").alias("label"),
+                                                   array_to_vector(model.features(spark, F.col("text"))).alias("features")), "toxicity-features")
     counts = {r.label: r["count"] for r in table.where("use < 5").groupBy("label").count().collect()}
     if len(counts) < 2:
         model.steps = [(0.0, 1.0 if 1.0 in counts else 0.0)]
         return model
-    model.trees = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7).fit(table.where("use < 5"))
-    held = model.trees.transform(table.where("use = 5")).select(vector_to_array("rawPrediction")[1].alias("margin"), "label")
-    curve = IsotonicRegression(featuresCol="margin").fit(held.unionByName(
+    model.trees = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, weightCol="weight").fit(table.where("use < 5"))
+    held = model.trees.transform(table.where("use = 5")).select(vector_to_array("rawPrediction")[1].alias("margin"), "label", "weight")
+    curve = IsotonicRegression(featuresCol="margin", weightCol="weight").fit(held.unionByName(
         # One row of either kind at the ends keeps the scores within reach of 0 and 1.
-        spark.createDataFrame([(-3.0, 0.0), (3.0, 1.0)], held.schema)))
+        spark.createDataFrame([(-3.0, 0.0, 1.0), (3.0, 1.0, 1.0)], held.schema)))
     model.steps = list(zip(map(float, curve.boundaries), map(float, curve.predictions)))
     return model

@@ -7,8 +7,8 @@ the chunked transfer framing of the response."""
 
 from __future__ import annotations
 
-import gzip
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +18,13 @@ from feedlake.llm.rows import named, stored
 from feedlake.session import ship_package
 
 CRLF = "\r\n"
+BLANK = b"\r\n\r\n"
 #: Characters of a record before it continues in another, and of a chunk.
 SEGMENT, CHUNK = 16_384, 4_096
 #: Records of an archive file; with SEGMENT this bounds its size.
 FILE_RECORDS = 2_048
+#: Bytes of records that are handed on at once.
+BATCH_BYTES = 8 << 20
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("record_id string, type string, refers_to string, digest string, origin string, segment int, "
@@ -111,23 +114,32 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
      .option("lineSep", CRLF * 2).option("compression", "gzip").text(path))
 
 
-def parse_records(data: bytes) -> Iterator[tuple]:
-    """The records of an uncompressed archive as tuples of ``RECORD``."""
-    at = 0
-    while (end := data.find(b"\r\n\r\n", at)) >= 0:
-        lines = data[at:end].decode("utf-8", "replace").split(CRLF)
+def parse_records(runs: Iterable[bytes]) -> Iterator[tuple]:
+    """The records of an uncompressed archive as tuples of ``RECORD``. The
+    archive comes as the runs of bytes between its blank lines, and only one
+    record is held at a time."""
+    runs = iter(runs)
+    head = next(runs, None)
+    while head is not None:
+        lines = head.decode("utf-8", "replace").split(CRLF)
         if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
+            raise ValueError(f"no record at {head[:40]!r}")
         fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-        start, length = end + 4, int(fields["content-length"])
-        block = data[start:start + length]
-        if len(block) < length:
-            raise ValueError(f"record at byte {at} is cut off")
+        name, length = fields["warc-record-id"], int(fields["content-length"])
+        held, size = [], -len(BLANK)
+        while size < length:
+            run = next(runs, None)
+            if run is None:
+                raise ValueError(f"record {name} is cut off")
+            held.append(run)
+            size += len(BLANK) + len(run)
+        data = BLANK.join(held)
         number = {k: int(v) if (v := fields.get(f"warc-segment-{k}")) else None for k in ("number", "total-length")}
-        name = fields["warc-record-id"]
         yield (name, fields["warc-type"], fields.get("warc-refers-to"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-               fields.get("warc-segment-origin-id", name), number["number"], number["total-length"], block)
-        at = start + length + 4
+               fields.get("warc-segment-origin-id", name), number["number"], number["total-length"], data[:length])
+        # After a block that ends in a line break, the blank line is found one
+        # break early, and the next header is in the same run.
+        head = data[length + len(BLANK):] or next(runs, None)
 
 
 def http_payload(message: bytes) -> tuple[bytes, int]:
@@ -162,22 +174,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [x.split()[0] for x in RECORD.split(", ")]
-        for batch in batches:
-            for content in batch["content"]:
-                rows = []
-                for record in parse_records(gzip.decompress(content)):
-                    rows.append(record)
-                    if len(rows) == 500:
-                        yield pd.DataFrame(rows, columns=names).astype({"segment": "Int32", "total_length": "Int64"})
-                        rows = []
-                yield pd.DataFrame(rows, columns=names).astype({"segment": "Int32", "total_length": "Int64"})
+
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=names).astype({"segment": "Int32", "total_length": "Int64"})
+
+        runs = (run for batch in batches for run in zip(batch["file"], batch["value"]))
+        for _, archive in itertools.groupby(runs, lambda run: run[0]):
+            rows, size = [], 0
+            for record in parse_records(value for _, value in archive):
+                rows.append(record)
+                size += len(record[-1])
+                if len(rows) == 500 or size > BATCH_BYTES:
+                    yield frame(rows)
+                    rows, size = [], 0
+            yield frame(rows)
 
     @F.pandas_udf("struct<payload:binary,payload_length:long>")
     def payload(blocks: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([http_payload(b"".join(b)) for b in blocks], columns=["payload", "payload_length"])
 
-    records = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-               .mapInPandas(parse, RECORD))
+    # Spark unpacks a file as it goes and hands over its runs in order.
+    records = (spark.read.option("pathGlobFilter", "*.gz").text(path, lineSep=CRLF * 2)
+               .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary")).mapInPandas(parse, RECORD))
     whole = records.where("segment is null").select("record_id", "type", "refers_to", "digest", F.array("block").alias("blocks"))
     parts = F.array_sort(F.collect_set(F.struct("segment", "block")))
     joined = (records.where("segment is not null").groupBy("origin").agg(

@@ -4,6 +4,7 @@ up for the tests, odd ones included."""
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import itertools
 import os
@@ -195,6 +196,15 @@ def test_language_prediction(spark):
     assert language.language_dictionaries(docs.limit(0)) == {}
 
 
+def test_dictionaries_come_from_whole_texts(spark):
+    texts = [" ".join(["opening"] * 100 + [f"{prose(i, 400, 1)}", "ending"]) for i in range(40)]
+    docs = spark.createDataFrame([(t, "aa", "x", 0) for t in texts * 2], "text string, lang string, ord string, rank int")
+    found = language.language_dictionaries(docs, dictionary_bytes=50_000)["aa"]
+    assert len(found) == 50_000 and found.count(b"ending") >= 5
+    whole = language.language_dictionaries(docs.limit(1), dictionary_bytes=50_000)["aa"]
+    assert len(whole) > 0.95 * len(texts[0]) - 700  # repeated passages count once
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -275,6 +285,22 @@ def test_archives_of_repeated_and_missing_ids(spark, tmp_path):
     assert warc.read_archives(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_archives_of_others(spark, tmp_path):
+    # Each record is a gzip member of its own; blocks end in all kinds of line breaks.
+    blocks = [b"", b"\r\n", b"\r\n\r\n", b"a\r\n\r\n\r\n", b"\xff\x00\r\r\n\n", bytes(range(256)) * 9000, b"\r\n\r\nWARC/1.1\r\n\r\n", b"end\r"]
+    heads = [f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <{i}>\r\nContent-Length: {len(b)}\r\n\r\n".encode() for i, b in enumerate(blocks)]
+    members = [gzip.compress(h + b + b"\r\n\r\n") for h, b in zip(heads, blocks)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "b.warc.gz").write_bytes(members[2])
+    for order in (range(8), reversed(range(8))):
+        stream = b"".join(heads[i] + blocks[i] + b"\r\n\r\n" for i in order)
+        runs = stream.removesuffix(b"\r\n\r\n").split(b"\r\n\r\n")
+        assert {r[0]: r[-1] for r in warc.parse_records(runs)} == {f"<{i}>": b for i, b in enumerate(blocks)}
+    assert sorted(r.record_id for r in warc.read_archives(spark, str(tmp_path)).select("record_id").collect()) == sorted([f"<{i}>" for i in range(8)] + ["<2>"])
+    with pytest.raises(ValueError, match="cut off"):
+        list(warc.parse_records([heads[5][:-4], blocks[5][:-1]]))
+
+
 def luhn(digits: str) -> bool:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
@@ -386,6 +412,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity.fit(docs.limit(0)).score(asked).collect()} == {0.0}
 
 
+def test_a_common_text_is_one_weighted_row(spark, monkeypatch):
+    rows = [(prose(i, 20, 1) + (" blorp" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(600)]  # a made-up insult
+    docs = spark.createDataFrame(rows + [("the very same text", 0)] * 4000, "text string, toxic int")
+    kept = {}
+
+    def stored(frame, name):
+        kept[name] = frame.persist()
+        return kept[name]
+
+    monkeypatch.setattr(toxicity, "stored", stored)
+    toxicity.fit(docs, max_rows=300)
+    texts = kept["toxicity-texts"]
+    assert 200 < texts.count() < 400
+    assert {r.weight for r in texts.where("text = 'the very same text'").collect()} <= {4000.0}
+    assert {r.weight for r in texts.where("text <> 'the very same text'").collect()} == {1.0}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for frame in (quality.apply_quality_rules(none), lines.drop_repeated_lines(none), simhash.drop_near_copies(none),
