@@ -42,3 +42,8 @@ def stream_cap_per_parent(spark: SparkSession, root: str) -> DataFrame:
 def stream_capture_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "ingest")
     return streams.stream_capture_ingest(spark, _path(root, "captures"), f"{base}/out", f"{base}/ckpt")
+
+
+def stream_crawl_health(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "crawl-health")
+    return streams.stream_crawl_health(spark, _path(root, "captures"), f"{base}/out", f"{base}/ckpt")

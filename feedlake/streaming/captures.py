@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from feedlake.functions.text import log_level, trim_ws
 from feedlake.operators import dy, unify
 from feedlake.session import ship_package
-from feedlake.sources.captures import audit_ms
+from feedlake.sources.captures import audit_ms, classify
 
 
 def file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -88,6 +88,28 @@ def stream_log_levels(spark: SparkSession, logs_path: str, out: str, checkpoint:
     return spark.read.parquet(out)
 
 
+# ---- failures per hour -----------------------------------------------------------------
+
+def stream_crawl_health(spark: SparkSession, captures_path: str, out: str, checkpoint: str,
+                        max_files: int | None = None) -> DataFrame:
+    """Requests, failed ones and captchas per run, platform and hour (UTC).
+
+    Each batch writes the counts of the captures that it brings, and reading
+    adds them up. A capture delivered again counts once, and a late one in the
+    hour it was captured in. Only the capture ids are kept as state."""
+    c = classify(file_stream(spark, captures_path, max_files))
+    slim = c.select("capture_id", "run_id", "platform", F.date_trunc("hour", "captured_at").alias("hour"),
+                    (~F.col("ok")).alias("failed"), F.col("status").isin(461, 471).alias("captcha")).dropDuplicates(["capture_id"])
+    key, counts = ["run_id", "platform", "hour"], ["requests", "failed", "captchas"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(*key).agg(F.count("*").alias("requests"), F.count_if("failed").alias("failed"), F.count_if("captcha").alias("captchas"))
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+
+    run_to_completion(spark, slim.writeStream.foreachBatch(write), checkpoint)
+    return spark.read.parquet(out).groupBy(*key).agg(*(F.sum(n).alias(n) for n in counts))
+
+
 # ---- new comment ids ---------------------------------------------------------------------
 
 def dy_comment_records(batch: DataFrame) -> DataFrame:
