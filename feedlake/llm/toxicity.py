@@ -142,9 +142,16 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
     text, label = named(text_col), named(label_col).cast("int")
     rows = (labelled.where(text.isNotNull() & label.isin(0, 1))
             .select(text.alias("text"), label.alias("label"), F.xxhash64(text).alias("ord")))
-    part = max(1.0, rows.select("ord").distinct().count() / max_rows)
-    picked = stored(rows.where(F.pmod("ord", F.lit(1_000_003)) < int(1_000_003 / part) + 1)
-                    .groupBy("ord", "label").agg(F.any_value("text").alias("text"), F.count("*").cast("double").alias("weight"))
+
+    def sample(share: float) -> DataFrame:
+        return rows.where(F.pmod("ord", F.lit(1_000_003)) < int(1_000_003 * share) + 1)
+
+    share = min(1.0, max_rows / max(rows.count(), 1))
+    if share < 1:
+        # Texts are fewer than rows where some are repeated. How many there are
+        # is told by a part of the hashes, which needs no other texts.
+        share = min(1.0, share * max_rows / max(sample(share).select("ord").distinct().count(), 1))
+    picked = stored(sample(share).groupBy("ord", "label").agg(F.any_value("text").alias("text"), F.count("*").cast("double").alias("weight"))
                     .withColumn("use", F.pmod(F.shiftright("ord", 20), F.lit(6))), "toxicity-texts")
     model = ToxicityModel(*learned_lexicon(picked.where("use < 3")), None, [(0.0, 0.0)])
     table = stored(picked.where("use >= 3").select("use", "weight", F.col("label").cast("double").alias("label"),
