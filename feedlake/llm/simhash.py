@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.graph import components
 from feedlake.llm.rows import document_key, named, packed, stored, unpacked
-from feedlake.session import ship_package
+from feedlake.session import many_rows, ship_package
 
 BITS = 64
 #: Fingerprints of one table entry that are compared pair by pair.
@@ -90,7 +90,7 @@ def _links_between(prints: DataFrame, max_bits: int) -> DataFrame:
     one bit away, so all that meet at a value are linked to the least of them."""
     value = F.col("fingerprint")
     near = [value.bitwiseXOR(F.lit(_signed(1 << bit)).cast("long")) for bit in range(BITS)]
-    entries = prints.select("fingerprint", F.explode(F.array(value, *near)).alias("entry"))
+    entries = many_rows(prints.select("fingerprint", F.explode(F.array(value, *near)).alias("entry")))
     if max_bits == 1:
         met = entries.where("entry <> fingerprint").join(prints.select(value.alias("hub")), F.col("entry") == F.col("hub"))
     else:
@@ -116,7 +116,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int, segments: int = 2) -> D
     crowded = table.groupBy(*key).count().where(F.col("count") > COMPARED).select(*key)
     entries = (table.join(crowded, key, "left_anti").withColumnRenamed("fingerprint", "other")
                .unionByName(crowded.withColumn("other", F.lit(None).cast("long"))))
-    met = stored(distinct.select("fingerprint", _segment_values(balls)).join(entries, key)
+    lookups = many_rows(distinct.select("fingerprint", _segment_values(balls)))
+    met = stored(lookups.join(entries, key)
                  .where(F.col("other").isNull() | (F.col("fingerprint") < F.col("other")) & (_distance("fingerprint", "other") <= max_bits))
                  .select("fingerprint", "other").distinct(), "met")
     compared = met.where("other is not null").select(F.col("fingerprint").alias("a"), F.col("other").alias("b"))

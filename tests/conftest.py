@@ -39,3 +39,11 @@ def sf(data_dir) -> str:
 @pytest.fixture(scope="session")
 def tiny(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Joins fail that send over 100 MB to every executor."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "100m")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")

@@ -260,6 +260,13 @@ def test_close_fingerprints_connect_all_links(spark, monkeypatch, max_bits, segm
             assert find(a) == find(b)
 
 
+def test_fingerprint_lookups_are_not_broadcast(spark, small_broadcasts):
+    prints = spark.range(200_000).select(F.xxhash64("id").alias("fingerprint"))
+    close = prints.limit(10).select(F.col("fingerprint").bitwiseXOR(F.lit(5)).alias("fingerprint"))
+    assert simhash.close_fingerprints(prints.unionByName(close), 2).count() == 10
+
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = ["<p>été</p>" * 9000, "x", None, "", "WARC/1.1\r\n\r\nWARC-Type: x\r\n\r\n", "<p>été</p>" * 9000, "x", "x" * 16384, "0\r\n\r\n"]
     rows = [(i, "http://a.example/ü b\n", html, "c") for i, html in enumerate(pages)] + [(50, None, "lone", None)]
