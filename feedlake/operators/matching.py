@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.session import many_rows, stored
+
 
 def _pairs(text: Column) -> Column:
     """Every two neighbouring characters."""
@@ -29,9 +31,12 @@ def containing(texts: DataFrame, keys: list[str], text: str, words: DataFrame, w
     pieces = texts.where(F.col(text).isNotNull()).select(*keys, F.explode(F.array_distinct(runs)).alias("_run"))
     counts = pieces.groupBy("_run").agg(F.count(F.lit(1)).alias("_n"))
     own = F.when(F.char_length(word) > 1, _pairs(F.col(word))).otherwise(F.array(word))
-    rarest = (words.select(word, F.explode(own).alias("_run")).join(counts, "_run")
+    rarest = (many_rows(words.select(word, F.explode(own).alias("_run"))).join(counts, "_run")
               .groupBy(word).agg(F.count(F.lit(1)).alias("_known"), F.min_by("_run", F.struct("_n", "_run")).alias("_run"))
               # A word with a run that no text has is in no text either.
-              .where(F.col("_known") >= F.greatest(F.char_length(word) - 1, F.lit(1))).drop("_known"))
-    return (pieces.join(rarest, "_run").drop("_run").join(texts.select(*keys, text), keys)
+              .where(F.col("_known") >= F.greatest(F.char_length(word) - 1, F.lit(1))))
+    sought = stored(rarest.groupBy("_run").agg(F.collect_list(word).alias("_words")), "sought")
+    # Of a left join, Spark sends the words to all executors if they are few, but never the pieces of all texts.
+    met = pieces.join(sought, "_run", "left").select(*keys, F.explode_outer("_words").alias(word)).where(F.col(word).isNotNull())
+    return (many_rows(met).join(texts.select(*keys, text), keys)
             .where(F.contains(F.col(text), F.col(word))).select(*keys, word))
