@@ -266,6 +266,12 @@ def test_fingerprint_lookups_are_not_broadcast(spark, small_broadcasts):
     assert simhash.close_fingerprints(prints.unionByName(close), 2).count() == 10
 
 
+def test_near_copies_of_many_documents_are_dropped_without_large_broadcasts(spark, small_broadcasts):
+    ids = spark.range(60_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    copies = ids.limit(50).select(F.col("doc_id") + 1_000_000, "text")
+    assert simhash.drop_near_copies(ids.union(copies)).count() == 60_000
+
+
 
 def test_archives_round_trip(spark, tmp_path):
     pages = ["<p>été</p>" * 9000, "x", None, "", "WARC/1.1\r\n\r\nWARC-Type: x\r\n\r\n", "<p>été</p>" * 9000, "x", "x" * 16384, "0\r\n\r\n"]
