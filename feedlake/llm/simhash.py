@@ -137,11 +137,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                 fingerprint(named(text_col), shingle_words).alias("fingerprint")), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc").alias("first"))
     roots = components(close_fingerprints(prints, max_bits))
-    rooted = (firsts.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    rooted = (many_rows(firsts).join(roots, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first").alias("least"))
-    groups = rooted.join(least, "root").select("fingerprint", F.col("least").alias("first"))
-    return prints.join(groups, "fingerprint")
+    groups = many_rows(rooted).join(least, "root").select("fingerprint", F.col("least").alias("first"))
+    return many_rows(prints).join(groups, "fingerprint")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

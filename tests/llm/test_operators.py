@@ -272,6 +272,14 @@ def test_near_copies_of_many_documents_are_dropped_without_large_broadcasts(spar
     assert simhash.drop_near_copies(ids.union(copies)).count() == 60_000
 
 
+def test_near_copies_send_no_table_with_a_row_for_each_document(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "3m")
+    try:
+        assert simhash.near_copy_groups(docs).where("doc = first").count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
 
 def test_archives_round_trip(spark, tmp_path):
     pages = ["<p>été</p>" * 9000, "x", None, "", "WARC/1.1\r\n\r\nWARC-Type: x\r\n\r\n", "<p>été</p>" * 9000, "x", "x" * 16384, "0\r\n\r\n"]
