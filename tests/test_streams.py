@@ -47,6 +47,16 @@ def test_new_ids_over_batches(spark, arriving):
     assert sorted(found.select("comment_id", "first_capture_id").collect()) == sorted(first.collect())
 
 
+def test_new_ids_are_told_apart_without_python(spark, arriving, monkeypatch):
+    queries, run = [], streams.run_to_completion
+    monkeypatch.setattr(streams, "run_to_completion", lambda *a: queries.append(run(*a)))
+    out = scratch_path(spark, "native-ids").removeprefix("file:")
+    history = spark.createDataFrame([], "comment_id string")
+    assert streams.stream_new_records(spark, arriving[0], history, f"{out}/rows", f"{out}/progress").count() > 0
+    states = {s["operatorName"] for q in queries for p in q.recentProgress for s in p["stateOperators"]}
+    assert states == {"stateStoreSave"}
+
+
 def test_ingest_without_comments_and_with_repeats(spark, tiny):
     posts = Tables(spark, tiny).captures.where("platform = 'dy' AND kind = 'detail'").limit(4)
     out = scratch_path(spark, "ingest-repeats").removeprefix("file:")
