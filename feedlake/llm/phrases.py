@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.filters import HashFilter
 from feedlake.llm.rows import named, stored
 from feedlake.llm.wordindex import WordIndex, mixed, split_words, text_blocks
-from feedlake.session import ship_package
+from feedlake.session import many_rows, ship_package
 
 #: Characters that no phrase reaches across.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -212,7 +212,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     frequent = spark.sparkContext.broadcast(HashFilter(often, "code", often.count()))
     counts = stored(texts.mapInArrow(lambda b: _count_phrases(b, most_words, frequent), "lang string, phrase string, words int, count long")
                     .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count), "phrases")
-    totals = counts.select("lang").distinct().withColumn("code", F.xxhash64("lang")).join(often, "code")
+    totals = counts.select("lang").distinct().withColumn("code", F.xxhash64("lang")).join(many_rows(often), "code")
     return counts, totals.select("lang", F.col("count").alias("n"))
 
 
@@ -235,11 +235,11 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     # one around it by a single word.
     shorter = F.explode(F.array(part(F.lit(1), F.col("words") - 1), part(F.lit(2), F.col("words") - 1)))
     around = found.where("words > 2").select("lang", shorter.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    whole = found.join(around, ["lang", "phrase"], "left").where(F.expr(f"longer is null or 100 * longer < {inside} * a"))
+    whole = many_rows(found).join(around, ["lang", "phrase"], "left").where(F.expr(f"longer is null or 100 * longer < {inside} * a"))
     cuts = (whole.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
             .select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"), part(F.col("k") + 1, F.col("words") - F.col("k")).alias("right")))
     for side, name in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("count").alias(name)), ["lang", side])
+        cuts = cuts.join(many_rows(counts.select("lang", F.col("phrase").alias(side), F.col("count").alias(name))), ["lang", side])
     big = lambda c: F.col(c).cast("decimal(19,0)")
     cuts = cuts.withColumns({"over": big("a") * big("a") * F.lit(1_000_000), "under": big("l") * big("r")}).withColumn("score", F.expr("over div under"))
     scored = (cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
